@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from waymark.runtime import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, MIN_SLICE_ROWS
 from waymark.schemas import SCHEMAS
 
 INPUT_TABLES = (
@@ -37,6 +38,15 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
 }
 
+# Settings under which a few hundred rows are sliced, shuffled and iterated over like billions.
+AS_IF_HUGE = {
+    MIN_SLICE_ROWS.key: 1,
+    MAX_TASK_ROWS.key: 50,
+    MAX_BROADCAST_ROWS.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 17,
+}
+
 NOON = datetime(2008, 6, 1, 12)
 
 

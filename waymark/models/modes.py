@@ -57,7 +57,7 @@ def infer_unlabeled_activities(
     labels = activities.withColumn("mode_no", mode_no()).where(F.col("mode_no") >= 0)
     labels = labels.select(F.col("id").alias("activity_id"), "mode_no", "start_date_time", "end_date_time")
     inside = (F.col("start_date_time") <= F.col("date_time")) & (F.col("date_time") < F.col("end_date_time"))
-    labelled_tracks = activity_tracks(points.where(is_on_earth()), labels).where(inside)
+    labelled_tracks = activity_tracks(points.where(is_on_earth())).join(labels).where(inside)
     examples = _frames(labelled_tracks, ["activity_id", "mode_no"], frame_s).where(F.isnotnull("median_kmh"))
     model = fit_mode_classifier(examples, ["activity_id", "frame_no"])
     if model is None:
@@ -65,7 +65,7 @@ def infer_unlabeled_activities(
 
     unflagged = users.where(~F.col("has_labels").eqNullSafe(True)).select(F.col("id").alias("user_id"))
     unlabelled = unflagged.join(activities.select("user_id").distinct(), "user_id", "left_anti")
-    frames = model.transform(_frames(user_tracks(points, unlabelled), ["user_id"], frame_s))
+    frames = model.transform(_frames(user_tracks(points).join(unlabelled), ["user_id"], frame_s))
     last_id = activities.agg(F.max("id")).first()[0]
     return assign_ids(materialize(_legs(frames, model.numClasses)), ["user_id", "start_date_time"], last_id)
 

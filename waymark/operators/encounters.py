@@ -7,6 +7,7 @@ are within reach, so a user who logs every second is never compared with themsel
 
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +18,7 @@ from waymark.functions.clock import DAY_S, epoch_seconds, from_epoch_seconds
 from waymark.functions.geo import AXES, cartesian_km, chord_km, haversine_km
 from waymark.functions.readings import is_fix
 from waymark.primitives.components import connected_components
-from waymark.runtime import materialize
+from waymark.runtime import broadcast_if_small, materialize
 
 _DIMENSIONS = (*AXES, "second")
 _SLACK_KM = 1e-6
@@ -48,12 +49,19 @@ class Reach:
 def user_encounters(points: DataFrame, max_km: float = 0.1, max_s: int = 60) -> DataFrame:
     """The pairs of users with meeting fixes. A meeting's time is the earlier of its two times."""
     reach = Reach(max_km, max_s)
-    cell = [reach.cell(F.col(name), name) for name in _DIMENSIONS]
-    fixes = _placed(points).withColumn("packet", F.struct("user_id", *cell))
+
+    def own_cell(user: Column, position: Column) -> Column:
+        return F.struct(user.alias("user_id"), *(reach.cell(position[name], name) for name in _DIMENSIONS))
+
     met_s = F.least("fix_a.second", "fix_b.second")
     days = (
-        _meetings(fixes, _bounding_boxes(fixes), reach, "inner")
-        .groupBy("user_a", "user_b", F.floor(met_s / DAY_S))
+        _Packets.of(points, own_cell)
+        .meetings(reach, "inner")
+        .groupBy(
+            F.least("owner_a", "owner_b").alias("user_a"),
+            F.greatest("owner_a", "owner_b").alias("user_b"),
+            F.floor(met_s / DAY_S).alias("day_no"),
+        )
         .agg(
             F.sum(F.col("fix_a.copies") * F.col("fix_b.copies")).alias("point_pairs"),
             F.min(met_s).alias("first_s"),
@@ -75,69 +83,89 @@ def companion_groups(points: DataFrame, max_km: float = 0.1, max_s: int = 60) ->
     user, who stands for all of them towards the huddles nearby. A crowd costs as many links as it has people.
     """
     reach = Reach(max_km, max_s)
-    huddle = F.struct(*(F.floor(F.col(name) / reach.huddle_side(name)).alias(name) for name in _DIMENSIONS))
-    fixes = _placed(points).withColumn("packet", huddle)
-    boxes = _bounding_boxes(fixes)
-    shared = boxes.where("is_shared").select("packet", "owner")
-    within = fixes.join(shared, "packet").select("user_id", "owner")
-    between = _meetings(fixes, boxes, reach, "left_semi").select("user_a", "user_b")
+
+    def huddle(_: Column, position: Column) -> Column:
+        return F.struct(*(F.floor(position[name] / reach.huddle_side(name)).alias(name) for name in _DIMENSIONS))
+
+    huddles = _Packets.of(points, huddle)
+    shared = huddles.boxes.where("is_shared").select(huddle(F.col("owner"), F.col("low")).alias("packet"), "owner")
+    within = huddles.fixes.join(broadcast_if_small(shared), "packet").select("user_id", "owner")
+    between = huddles.meetings(reach, "left_semi").select("owner_a", "owner_b")
     return connected_components(within.union(between).toDF("a", "b")).toDF("user_id", "group_id", "group_size")
 
 
-def _placed(points: DataFrame) -> DataFrame:
-    fixes = points.where(is_fix()).select("user_id", "lat", "lon", epoch_seconds("date_time").alias("second"))
-    return fixes.withColumns(cartesian_km())
+@dataclass(frozen=True)
+class _Packets:
+    """Fixes bundled by ``packet_of`` their user and position, which must not span cells of the search grid.
+
+    ``boxes`` has a row per packet: its lowest user as ``owner``, whether it has others, and two corners.
+    """
 
+    packet_of: Callable[[Column, Column], Column]
+    fixes: DataFrame
+    boxes: DataFrame
 
-def _bounding_boxes(fixes: DataFrame) -> DataFrame:
-    """Per packet: its lowest user as ``owner``, whether it has others, and the corners ``low`` and ``high``."""
-    return materialize(
-        fixes.groupBy("packet").agg(
+    @classmethod
+    def of(cls, points: DataFrame, packet_of: Callable[[Column, Column], Column]) -> "_Packets":
+        fixes = (
+            points.where(is_fix())
+            .withColumns({**cartesian_km(), "second": epoch_seconds("date_time")})
+            .withColumn("packet", packet_of(F.col("user_id"), F.struct(*_DIMENSIONS)))
+        )
+        boxes = fixes.groupBy("packet").agg(
             F.min("user_id").alias("owner"),
             (F.min("user_id") != F.max("user_id")).alias("is_shared"),
             F.struct(*(F.min(name).alias(name) for name in _DIMENSIONS)).alias("low"),
             F.struct(*(F.max(name).alias(name) for name in _DIMENSIONS)).alias("high"),
         )
-    )
-
-
-def _nearby_packets(boxes: DataFrame, reach: Reach) -> DataFrame:
-    """Each pair of packets with different owners whose boxes are within reach, once, the lower owner first."""
-    box = F.struct("packet", "owner", "low", "high")
-    seekers = boxes.select(box.alias("a"))
-    for name in _DIMENSIONS:
-        first = reach.cell(F.col("a.low")[name] - reach.along(name), name)
-        last = reach.cell(F.col("a.high")[name] + reach.along(name), name)
-        seekers = seekers.withColumn(name, F.explode(F.sequence(first, last)))
-    residents = boxes.select(box.alias("b"), *(reach.cell(F.col("low")[name], name) for name in _DIMENSIONS))
-    pairs = seekers.join(residents, list(_DIMENSIONS)).where(F.col("a.owner") < F.col("b.owner"))
-    return pairs.where(_within_reach("a.low", "a.high", "b.low", "b.high", reach)).select(
-        *(F.col(f"{side}.packet").alias(f"packet_{side}") for side in "ab"),
-        *(F.col(f"{side}.owner").alias(f"user_{side}") for side in "ab"),
-        "b.low",
-        "b.high",
-    )
+        return cls(packet_of, fixes, materialize(boxes.drop("packet")))
+
+    def meetings(self, reach: Reach, how: str) -> DataFrame:
+        """Join the fixes of nearby packets that meet. Equal fixes are merged first and counted as ``copies``."""
+        nearby = materialize(self._nearby(reach))
+        involved = broadcast_if_small(nearby.select(F.explode(F.array("packet_a", "packet_b")).alias("packet")))
+        fields = ["lat", "lon", *_DIMENSIONS]
+        merged = materialize(
+            self.fixes.join(involved, "packet", "left_semi")
+            .groupBy("user_id", *fields)
+            .agg(F.struct(*fields, F.count("*").alias("copies")).alias("fix"))
+            .select(self.packet_of(F.col("user_id"), F.col("fix")).alias("packet"), "fix")
+        )
+        hopeful = nearby.join(merged.toDF("packet_a", "fix_a"), "packet_a")
+        hopeful = hopeful.where(_within_reach("fix_a", "fix_a", "low_b", "high_b", reach))
+        meet = (
+            (F.col("packet") == F.col("packet_b"))
+            & _within_reach("fix_a", "fix_a", "fix_b", "fix_b", reach)
+            & (haversine_km("fix_a.lat", "fix_a.lon", "fix_b.lat", "fix_b.lon") <= reach.km)
+        )
+        return hopeful.join(merged.toDF("packet", "fix_b"), meet, how)
 
+    def _nearby(self, reach: Reach) -> DataFrame:
+        """Each pair of packets with different owners whose boxes are within reach, once.
 
-def _meetings(fixes: DataFrame, boxes: DataFrame, reach: Reach, how: str) -> DataFrame:
-    """Join the fixes of nearby packets that meet. Equal fixes are merged first and counted as ``copies``."""
-    nearby = materialize(_nearby_packets(boxes, reach))
-    involved = nearby.select(F.explode(F.array("packet_a", "packet_b")).alias("packet"))
-    fields = ["lat", "lon", *_DIMENSIONS]
-    merged = materialize(
-        fixes.join(involved, "packet", "left_semi")
-        .groupBy("packet", *fields)
-        .agg(F.struct(*fields, F.count("*").alias("copies")).alias("fix"))
-        .select("packet", "fix")
-    )
-    hopeful = nearby.join(merged.toDF("packet_a", "fix_a"), "packet_a")
-    hopeful = hopeful.where(_within_reach("fix_a", "fix_a", "low", "high", reach))
-    meet = (
-        (F.col("packet") == F.col("packet_b"))
-        & _within_reach("fix_a", "fix_a", "fix_b", "fix_b", reach)
-        & (haversine_km("fix_a.lat", "fix_a.lon", "fix_b.lat", "fix_b.lon") <= reach.km)
-    )
-    return hopeful.join(merged.toDF("packet", "fix_b"), meet, how)
+        A pair is found from the side of its lower cell, so a packet is sent to only half of the cells around it.
+        """
+        seekers, residents = (
+            self.boxes.select(*(F.col(name).alias(f"{name}_{side}") for name in ("owner", "low", "high")))
+            for side in "ab"
+        )
+        for name in _DIMENSIONS:
+            first = reach.cell(F.col("low_a")[name] - reach.along(name), name)
+            last = reach.cell(F.col("high_a")[name] + reach.along(name), name)
+            seekers = seekers.withColumn(name, F.explode(F.sequence(first, last)))
+            residents = residents.withColumn(name, reach.cell(F.col("low_b")[name], name))
+        home = F.array(*(reach.cell(F.col("low_a")[name], name) for name in _DIMENSIONS))
+        seekers = seekers.where(F.array(*_DIMENSIONS) >= home).withColumn("is_away", F.array(*_DIMENSIONS) > home)
+
+        owner_a, owner_b = F.col("owner_a"), F.col("owner_b")
+        packets = {f"packet_{side}": self.packet_of(F.col(f"owner_{side}"), F.col(f"low_{side}")) for side in "ab"}
+        return (
+            seekers.join(residents, list(_DIMENSIONS))
+            .where((owner_a < owner_b) | (F.col("is_away") & (owner_a > owner_b)))
+            .where(_within_reach("low_a", "high_a", "low_b", "high_b", reach))
+            .withColumns(packets)
+            .select(*packets, owner_a, owner_b, "low_b", "high_b")
+        )
 
 
 def _within_reach(low_a: str, high_a: str, low_b: str, high_b: str, reach: Reach) -> Column:

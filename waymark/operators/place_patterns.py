@@ -1,12 +1,16 @@
 """What visits say about places: which ones matter, and which are visited together."""
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.places import place_days
-from waymark.runtime import broadcast_if_small, materialize
+from waymark.runtime import MAX_TASK_ROWS, broadcast_if_small, materialize, shuffle_partitions, splittable
 
 # Scaling commutes with the weighted sums, so scores are rescaled only this often, which still rules out overflow.
 _STEPS_PER_RESCALING = 5
@@ -15,22 +19,14 @@ _STEPS_PER_RESCALING = 5
 def rank_places_and_users(points: DataFrame, places: DataFrame, steps: int = 20) -> DataFrame:
     """Score places by their visitors and users by their places, as authorities and hubs. Each kind sums to 1.
 
-    The weight between a user and a place is the number of days on which the user was there.
+    The weight between a user and a place is the number of days on which the user was there. Users start out equal.
     """
     weights = materialize(place_days(points, places).groupBy("user_id", "place_id").agg(F.count("*").alias("weight")))
-    node_counts = weights.agg(*(F.count_distinct(key).alias(key) for key in ("user_id", "place_id"))).first()
-
-    def passed_on(scores: DataFrame, giver: str, taker: str) -> DataFrame:
-        given = weights.join(broadcast_if_small(scores, node_counts[giver]), giver)
-        return given.groupBy(taker).agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
-
-    place_scores = weights.groupBy("place_id").agg(F.sum("weight").cast("double").alias("score"))
-    for step in range(1, steps):
-        place_scores = passed_on(passed_on(place_scores, "place_id", "user_id"), "user_id", "place_id")
-        if step % _STEPS_PER_RESCALING == 0:
-            place_scores = _scaled_to_one(place_scores)
-    place_scores = _scaled_to_one(place_scores)
-    user_scores = _scaled_to_one(passed_on(place_scores, "place_id", "user_id"))
+    first_scores = materialize(weights.groupBy("place_id").agg(F.sum("weight").cast("double").alias("score")))
+    place_count = first_scores.count()
+    iterate = _iterate_on_matrix if place_count**2 <= MAX_TASK_ROWS.get(points.sparkSession) else _iterate_by_joins
+    place_scores = iterate(weights, first_scores, steps - 1) if place_count else first_scores
+    user_scores = _scaled_to_one(_passed_on(weights, broadcast_if_small(place_scores, place_count), "user_id"))
     nodes = user_scores.withColumn("node_kind", F.lit("user")).unionByName(
         place_scores.withColumn("node_kind", F.lit("place")), allowMissingColumns=True
     )
@@ -49,16 +45,18 @@ def frequent_place_sets(
     outing_count = visits.select("user_id", "day").distinct().count()
     is_frequent = F.col("outing_count") >= max(min_outings, outing_count / one_outing_in)
     frequent_places = visits.groupBy("place_id").agg(F.count("*").alias("outing_count")).where(is_frequent)
-    # Equal outings are merged. Each row is a set found so far, and the later places that outings can add to it.
-    growing = materialize(
+    distinct_outings = materialize(
         visits.join(broadcast_if_small(frequent_places), "place_id", "left_semi")
         .groupBy("user_id", "day")
         .agg(F.sort_array(F.collect_list("place_id")).alias("later_ids"))
         .groupBy("later_ids")
         .agg(F.count("*").alias("outing_count"))
-    ).withColumn("place_ids", F.array().cast("array<long>"))
+    )
 
-    found = []
+    # Each row is a set found so far, and the later places that its outings can add to it. Rows multiply, so even a
+    # small table of them is spread over all tasks.
+    growing = distinct_outings.repartition(shuffle_partitions(points.sparkSession), "later_ids")
+    growing, found = growing.withColumn("place_ids", F.array().cast("array<long>")), []
     for size in range(1, max_size + 1):
         growing = growing.select("*", F.posexplode("later_ids").alias("index", "place_id")).select(
             F.array_append("place_ids", F.col("place_id")).alias("place_ids"),
@@ -72,6 +70,48 @@ def frequent_place_sets(
     return reduce(DataFrame.unionByName, found).withColumn("support", F.col("outing_count") / max(outing_count, 1))
 
 
+def _iterate_by_joins(weights: DataFrame, scores: DataFrame, steps: int) -> DataFrame:
+    """Pass the places' scores to the users and back, with two joins per step."""
+    for step in range(steps):
+        if step % _STEPS_PER_RESCALING == 0:
+            scores = _scaled_to_one(scores)
+        user_scores = _passed_on(weights, splittable(scores), "user_id")
+        scores = _passed_on(weights, splittable(user_scores), "place_id")
+    return _scaled_to_one(scores)
+
+
+def _iterate_on_matrix(weights: DataFrame, scores: DataFrame, steps: int) -> DataFrame:
+    """For few places: sum the way from place to place over all users in one pass, and step with that small matrix."""
+    first = scores.toPandas().set_index("place_id")["score"].sort_index()
+    users = weights.groupBy("user_id").agg(F.collect_list(F.struct("place_id", "weight")).alias("places"))
+    parts = users.select("places.place_id", "places.weight").mapInPandas(
+        partial(_place_to_place, place_ids=first.index), "entry LONG, total DOUBLE"
+    )
+    entries = parts.groupBy("entry").agg(F.sum("total").alias("total")).toArrow()
+    matrix, vector = np.zeros((len(first), len(first))), first.to_numpy() / first.sum()
+    matrix.flat[entries["entry"].to_numpy()] = entries["total"].to_numpy()
+    for _ in range(steps):
+        vector = matrix @ vector
+        vector /= vector.sum()
+    return weights.sparkSession.createDataFrame(pa.table({"place_id": first.index, "score": vector}))
+
+
+def _place_to_place(batches: Iterator[pd.DataFrame], place_ids: pd.Index) -> Iterator[pd.DataFrame]:
+    matrix = np.zeros((len(place_ids), len(place_ids)))
+    for users in batches:
+        visits = users.reset_index(drop=True).explode(["place_id", "weight"])
+        weights = np.zeros((len(users), len(place_ids)))
+        weights[visits.index, place_ids.get_indexer(visits["place_id"])] = visits["weight"]
+        matrix += weights.T @ weights
+    entries = np.flatnonzero(matrix)
+    yield pd.DataFrame({"entry": entries, "total": matrix.flat[entries]})
+
+
+def _passed_on(weights: DataFrame, scores: DataFrame, taker: str) -> DataFrame:
+    given = weights.join(scores, scores.columns[0])
+    return given.groupBy(taker).agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+
+
 def _scaled_to_one(scores: DataFrame) -> DataFrame:
     scores = materialize(scores)
     return scores.withColumn("score", F.col("score") / (scores.agg(F.sum("score")).first()[0] or 1.0))

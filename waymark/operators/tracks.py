@@ -13,28 +13,20 @@ from waymark.functions.readings import (
     step_km,
 )
 from waymark.primitives.ordered import OrderedGroups, ordered_groups
-from waymark.runtime import splittable
 from waymark.schemas import LINE_KEY
 
 # Several points can share a second. Ids follow the order of a log's lines and settle such ties.
 POINT_ORDER = ("date_time", "id")
 
 
-def activity_tracks(points: DataFrame, activities: DataFrame | None = None) -> OrderedGroups:
-    """Group the tagged, timed points by activity.
+def activity_tracks(points: DataFrame) -> OrderedGroups:
+    """Group the tagged, timed points by activity."""
+    return ordered_groups(points.where(is_tagged() & is_timed()), ["activity_id"], POINT_ORDER)
 
-    If ``activities`` is given, with the key ``activity_id``, only their points are kept and get their columns.
-    """
-    usable = points.where(is_tagged() & is_timed())
-    chosen = usable if activities is None else usable.join(activities, "activity_id")
-    return ordered_groups(chosen, ["activity_id"], POINT_ORDER, sized_by=usable)
 
-
-def user_tracks(points: DataFrame, user_ids: DataFrame | None = None) -> OrderedGroups:
-    """Group the points that have a time and a position in range by user, for all users or some ``user_id`` values."""
-    fixes = points.where(is_fix())
-    chosen = fixes if user_ids is None else fixes.join(splittable(user_ids), "user_id", "left_semi")
-    return ordered_groups(chosen, ["user_id"], POINT_ORDER, sized_by=fixes)
+def user_tracks(points: DataFrame) -> OrderedGroups:
+    """Group the points that have a time and a position in range by user, whatever their tags."""
+    return ordered_groups(points.where(is_fix()), ["user_id"], POINT_ORDER)
 
 
 def distinct_lines(staged_points: DataFrame) -> DataFrame:

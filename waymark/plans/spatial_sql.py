@@ -112,11 +112,12 @@ SELECT place_ids, count(*) AS outing_count, count(*) / total AS support
 FROM subsets, outings WHERE len(place_ids) >= 2 GROUP BY place_ids, total HAVING count(*) >= greatest(3, total / 200)"""
 
 USER_ENCOUNTERS = f"""
-WITH fixes AS MATERIALIZED (FROM trackpoints WHERE {IS_FIX}),
+WITH fixes AS MATERIALIZED (SELECT *, floor(epoch(date_time) / 60) AS minute FROM trackpoints WHERE {IS_FIX}),
 meetings AS (
     SELECT a.user_id AS user_a, b.user_id AS user_b, least(a.date_time, b.date_time) AS met_at
-    FROM fixes a JOIN fixes b ON b.date_time BETWEEN a.date_time - INTERVAL 1 MINUTE AND a.date_time + INTERVAL 1 MINUTE
-    WHERE if(a.user_id < b.user_id, {haversine("a.lat", "a.lon", "b.lat", "b.lon")} <= 0.1, false))
+    FROM fixes a JOIN (SELECT *, minute + unnest([-1, 0, 1]) AS near FROM fixes) b ON a.minute = b.near
+    WHERE a.user_id < b.user_id AND abs({seconds("a.date_time", "b.date_time")}) <= 60
+      AND {haversine("a.lat", "a.lon", "b.lat", "b.lon")} <= 0.1)
 SELECT user_a, user_b, count(*) AS point_pairs, count(DISTINCT met_at::DATE) AS day_count,
        min(met_at) AS first_time, max(met_at) AS last_time
 FROM meetings GROUP BY ALL"""

@@ -39,7 +39,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, slicing: Slicing) -> "OrderedGroups":
         """Group rows by a slicing that is already planned."""
-        return cls(rows.withColumn(SLICE, slicing.slice_no), slicing)
+        return cls(slicing.assign(rows), slicing)
 
     @property
     def rows(self) -> DataFrame:
@@ -53,13 +53,17 @@ class OrderedGroups:
         """Add columns that are computed row by row."""
         return replace(self, _rows=self._rows.withColumns(columns))
 
+    def join(self, groups: DataFrame) -> "OrderedGroups":
+        """Keep the groups that have a row in a table of groups, and add its columns. The slices salt the join."""
+        repeated = self.slicing.repeat(groups) if self.slicing.cuts else groups
+        return replace(self, _rows=self._rows.join(repeated, self._part))
+
     def regroup(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """Put rows derived from these into the same groups in another order. Only large groups are sampled again."""
-        keys, is_large = self.slicing.keys, self.slicing.is_large
-        if is_large is None:
-            return OrderedGroups.of(rows, Slicing.whole(keys, order))
+        if not self.slicing.cuts:
+            return OrderedGroups.of(rows, Slicing(self.slicing.keys, order))
         rows = materialize(rows)
-        return ordered_groups(rows, keys, order, sized_by=rows.where(is_large))
+        return ordered_groups(rows, self.slicing.keys, order, sized_by=rows.where(self.slicing.is_large()))
 
     def previous(self, *columns: str) -> "OrderedGroups":
         """Add ``prev_<column>``: the nearest non-null value in an earlier row."""
@@ -89,6 +93,10 @@ class OrderedGroups:
         """Number each group's rows from 1. Unlike ``row_number`` this counts in 64 bits."""
         return self.running_sum(**{name: F.lit(1)})
 
+    @property
+    def _part(self) -> list[str]:
+        return [*self.slicing.keys, SLICE] if self.slicing.cuts else list(self.slicing.keys)
+
     def _add(
         self,
         values: dict[str, Column],
@@ -98,20 +106,18 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
         """Add a column per value, by combining a window over the slice's rows with one over the slices' summaries."""
-        keys, is_large = self.slicing.keys, self.slicing.is_large
-        part = keys if is_large is None else [*keys, SLICE]
-        rows = self._rows
-        if is_large is not None and not self._is_shuffled:
+        rows, part = self._rows, self._part
+        if self.slicing.cuts and not self._is_shuffled:
             # Rows that are already partitioned by the keys alone would satisfy the window and stay together.
             rows = rows.repartition(*part)
         in_order = Window.partitionBy(*part).orderBy(*self.slicing.order)
         rows = rows.withColumns(values).withColumns({name: within_slice(name, in_order) for name in values})
-        if is_large is None:
+        if not self.slicing.cuts:
             return replace(self, _rows=rows)
 
-        slices = self._rows.where(is_large).groupBy(*part)
+        slices = self._rows.where(self.slicing.is_large()).groupBy(*part)
         summaries = slices.agg(*(summarise(value).alias(name) for name, value in values.items()))
-        by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+        by_slice = Window.partitionBy(*self.slicing.keys).orderBy(SLICE)
         carried = F.struct(*(across_slices(name, by_slice).alias(name) for name in values))
         carries = summaries.select(F.struct(*part).alias("_part"), carried.alias("_carried"))
         rows = rows.join(F.broadcast(carries), F.struct(*part) == F.col("_part"), "left")

@@ -6,14 +6,16 @@ They enter the plan as constants: a row's slice depends on nothing but its own v
 the same slices again. The sample decides only how even the work is, never what the result is.
 """
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from waymark.runtime import MIN_SLICE_ROWS
+from waymark.runtime import MIN_SLICE_ROWS, shuffle_partitions
 
 SLICE = "slice_no"
 
@@ -28,53 +30,67 @@ _SEED = 17
 class Slicing:
     """How the groups of a table are cut.
 
-    ``slice_no`` never decreases along a group's order and is constant in a group that is not large. ``is_large``
-    picks the rows of large groups, and is None if there are none. All large groups together have about as many
-    slices as the sample has rows at most, so a table with one row per such slice is safe to broadcast.
+    ``cuts`` are in ascending order, each a group's hash and a position as JSON. Without any, all groups stay whole.
+    Their number is bounded by the sample's, so a table with one row per slice of the large groups can be broadcast.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column
-    is_large: Column | None
-
-    @classmethod
-    def whole(cls, keys: Sequence[str], order: Sequence[str]) -> "Slicing":
-        """The slicing that leaves every group in one piece."""
-        return cls(keys, order, F.lit(0), None)
+    cuts: Sequence[tuple[int, str]] = ()
+
+    def is_large(self) -> Column:
+        """Whether a row's group is cut."""
+        return _group(self.keys).isin(sorted({group for group, _ in self.cuts}))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number, which is 0 in whole groups and never decreases along a large group's order.
+
+        It is the number of cuts at or before the row, found by a binary search with one projection per step, which
+        unlike a loop stays within generated code.
+        """
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not self.cuts:
+            return rows
+        rows = rows.withColumn("_position", F.when(self.is_large(), _position(self.keys, self.order)))
+        cuts_type = ArrayType(rows.schema["_position"].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            stride = 2**bit
+            midpoints = ",".join(position for _, position in self.cuts[stride - 1 :: 2 * stride])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type), F.shiftright(SLICE, bit + 1))
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(midpoint <= F.col("_position"), stride).otherwise(0))
+        return rows.drop("_position")
+
+    def repeat(self, groups: DataFrame) -> DataFrame:
+        """Repeat rows that describe a whole group for each of its slices, so that a join can include the slice."""
+        hashes = F.from_json(F.lit(json.dumps([group for group, _ in self.cuts])), "array<long>")
+        first = F.array_position(hashes, _group(self.keys)) - 1
+        last = len(self.cuts) + 1 - F.array_position(F.reverse(hashes), _group(self.keys))
+        slices = F.when(self.is_large(), F.sequence(first, last)).otherwise(F.lit([0]))
+        return groups.withColumn(SLICE, F.explode(slices.cast("array<int>")))
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
     """Count and sample the rows now, and choose the cuts. The ``order`` columns should tell a group's rows apart."""
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), *order)
-    sample = _sample(rows.select(group.alias("group"), position.alias("position")))
-    sizes = Counter(row.group for row in sample)
-    large = {name for name, size in sizes.items() if size >= _LARGE_GROUP_SAMPLES}
-    if not large:
-        return Slicing.whole(keys, order)
-    cuts = [row.position for row in sample if row.group in large]
-    cut_type = rows.select(F.array(position)).schema[0].dataType
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-    is_large = group.isin(sorted(large))
-    return Slicing(keys, order, F.when(is_large, _cuts_passed(sorted_cuts, len(cuts), position)).otherwise(0), is_large)
-
-
-def _sample(positions: DataFrame) -> list:
-    spark = positions.sparkSession
-    row_count, min_slice_rows = positions.count(), MIN_SLICE_ROWS.get(spark)
+    spark = rows.sparkSession
+    row_count, min_slice_rows = rows.count(), MIN_SLICE_ROWS.get(spark)
     if row_count < _LARGE_GROUP_SAMPLES * min_slice_rows:
-        return []
-    wanted = min(_SAMPLES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SAMPLES)
-    sample = positions.sample(min(wanted / row_count, 1 / min_slice_rows), _SEED)
-    return sample.withColumn("position", F.to_json("position")).collect()
-
-
-def _cuts_passed(sorted_cuts: Column, cut_count: int, position: Column) -> Column:
-    """Count the cuts at or before a position, by binary search."""
-
-    def try_stride(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    strides = F.lit([2**bit for bit in reversed(range(cut_count.bit_length()))])
-    return F.aggregate(strides, F.lit(0), try_stride)
+        return Slicing(keys, order)
+    wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES)
+    sample = (
+        rows.select(_position(keys, order).alias("position"))
+        .sample(min(wanted / row_count, 1 / min_slice_rows), _SEED)
+        .orderBy("position")
+        .limit(2 * wanted)
+        .select("position.group", F.to_json("position"))
+        .collect()
+    )
+    sizes = Counter(group for group, _ in sample)
+    return Slicing(keys, order, [cut for cut in sample if sizes[cut.group] >= _LARGE_GROUP_SAMPLES])
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_group(keys).alias("group"), *order)

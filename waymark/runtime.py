@@ -34,6 +34,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts until the application exits."""
     return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
