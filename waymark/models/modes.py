@@ -1,4 +1,4 @@
-"""Recognise transport modes from motion: to predict labels, to supply missing ones and to doubt written ones."""
+"""Recognise transport modes from motion, to predict labels and to supply missing ones."""
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import period_no, seconds_between
-from waymark.functions.labels import folded_mode, has_mode, has_start
+from waymark.functions.labels import folded_mode, has_start
 from waymark.functions.readings import GAP_S, is_on_earth
 from waymark.models.motion import MOTION_FEATURES, activity_motion, motion_features
 from waymark.models.training import SEED, feature_vector, is_held_out, mode_name, mode_no, training_set
 from waymark.operators.ids import assign_ids
 from waymark.operators.tracks import activity_tracks, user_tracks
 from waymark.primitives.ordered import OrderedGroups
-from waymark.runtime import broadcast_if_small, materialize
+from waymark.runtime import materialize
 
 _INFERRED_SCHEMA = (
     "id LONG, user_id STRING, transportation_mode STRING, start_date_time TIMESTAMP_NTZ, "
     "end_date_time TIMESTAMP_NTZ, point_count LONG, confidence DOUBLE"
 )
-# The interquartile range of a normal distribution, in standard deviations.
-_IQR_SIGMAS = 1.349
-# No mode's speeds are taken to vary by less than this, on a logarithmic scale.
-_MIN_SPREAD = 0.2
 
 
 def fit_mode_classifier(examples: DataFrame, keys: list[str]) -> RandomForestClassificationModel | None:
@@ -70,45 +66,6 @@ def infer_unlabeled_activities(
     return assign_ids(materialize(_legs(frames, model.numClasses)), ["user_id", "start_date_time"], last_id)
 
 
-def flag_mislabeled_activities(
-    activities: DataFrame, points: DataFrame, max_deviation: float = 3.5, min_examples: int = 5
-) -> DataFrame:
-    """The activities whose cruising speed is far from what is usual for their written mode.
-
-    Each mode with ``min_examples`` is modelled as a log-normal distribution of speeds, fitted by its quartiles so
-    that the wrong labels themselves do not bend it. ``deviation`` is in standard deviations, negative if too slow.
-    ``likelier_mode`` is the common mode that explains the speed best, or null if none comes within the limit.
-    """
-    moving = activity_motion(activities.where(has_mode()), points).where(F.isnotnull("cruise_kmh"))
-    speeds = materialize(moving.select("activity_id", "user_id", folded_mode(), "cruise_kmh"))
-    log_speed = F.log1p("cruise_kmh")
-    quartiles = F.percentile_approx(log_speed, [0.25, 0.5, 0.75])
-    profiles = materialize(
-        speeds.groupBy("transportation_mode")
-        .agg(
-            quartiles[1].alias("centre"),
-            F.greatest((quartiles[2] - quartiles[0]) / _IQR_SIGMAS, F.lit(_MIN_SPREAD)).alias("spread"),
-            F.count("*").alias("examples"),
-        )
-        .where(F.col("examples") >= min_examples)
-    )
-
-    explanations = []
-    for mode in profiles.where(mode_no() >= 0).collect():
-        deviation = (log_speed - mode.centre) / mode.spread
-        log_odds = F.log(F.lit(mode.examples / mode.spread)) - deviation**2 / 2
-        explanations.append(F.when(F.abs(deviation) <= max_deviation, F.struct(log_odds, F.lit(mode[0]))))
-    likeliest = F.array_max(F.array(*explanations).cast("array<struct<log_odds: double, mode: string>>"))
-
-    judged = speeds.join(broadcast_if_small(profiles), "transportation_mode").select(
-        *speeds.columns,
-        F.expm1("centre").alias("usual_kmh"),
-        ((log_speed - F.col("centre")) / F.col("spread")).alias("deviation"),
-        likeliest["mode"].alias("likelier_mode"),
-    )
-    return judged.where(F.abs("deviation") > max_deviation)
-
-
 def _frames(tracks: OrderedGroups, keys: list[str], frame_s: int) -> DataFrame:
     framed = tracks.with_columns(frame_no=period_no("date_time", frame_s))
     times = [F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time")]

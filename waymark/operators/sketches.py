@@ -62,13 +62,13 @@ def approx_busiest_cells(points: DataFrame, cells_per_degree: int = 1000, one_po
     lots = cells.groupBy("lot").agg(
         F.expr(f"approx_top_k_accumulate(cell, {counters})").alias("sketch"), F.count("*").alias("points")
     )
-    merged = lots.agg(
+    # Grouping by a constant gives no row for no points, where a plain aggregate would have no sketch to read.
+    merged = lots.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("points").alias("total_points")
     )
     busiest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1.5 * one_point_in)})"))
     return (
-        merged.where(F.col("total_points") > 0)
-        .select(busiest, "total_points")
+        merged.select(busiest, "total_points")
         .where(F.col("count") * one_point_in >= F.col("total_points"))
         .select(*unpack_cell("item"), F.col("count").alias("approx_points"), "total_points")
     )

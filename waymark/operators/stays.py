@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import HOUR_S, epoch_seconds, from_epoch_seconds, seconds_between
@@ -52,16 +52,15 @@ def stay_points(
 
     def walk(rows: DataFrame) -> DataFrame:
         in_order = rows.repartition("user_id", SLICE).sortWithinPartitions("user_id", SLICE, *POINT_ORDER)
-        entry = [F.col(ENTRY)[index].alias(f"entry_{name}") for index, name in enumerate((*AXES, "s"))]
-        placed = in_order.withColumns({"second": epoch_seconds("date_time"), **cartesian_km()})
-        return placed.select("user_id", SLICE, "second", "lat", "lon", *AXES, *entry).mapInPandas(
-            cut_pieces, _PIECE_SCHEMA
-        )
+        entry = {f"entry_{axis}": F.col(ENTRY)["anchor"][index] for index, axis in enumerate(AXES)}
+        numbers = {"second": epoch_seconds("date_time"), **cartesian_km(), **entry, "entry_s": F.col(ENTRY)["last_s"]}
+        return in_order.withColumns(numbers).drop(*POINT_ORDER, ENTRY).mapInPandas(cut_pieces, _PIECE_SCHEMA)
 
-    # The state is the anchor and the latest second. The Earth's centre is near no fix, so a first fix opens a run.
-    initial_state = F.lit([0.0, 0.0, 0.0, 0.0])
-    exit_state = F.max_by(F.array_append("anchor", F.col("last_s").cast("double")), "piece_no")
-    pieces = walk_in_relay(fixes, plan_slices(fixes, ["user_id"], POINT_ORDER), walk, initial_state, exit_state)
+    # The Earth's centre is near no fix, so a user's first fix opens a run.
+    initial_state = _state(F.lit([0.0, 0.0, 0.0]), F.lit(0).cast("long"))
+    exit_state = _state(F.max_by("anchor", F.when(F.col("opens_run"), F.col("piece_no"))), F.max("last_s"))
+    slicing = plan_slices(fixes, ["user_id"], POINT_ORDER)
+    pieces = walk_in_relay(fixes, slicing, walk, initial_state, exit_state, _hand_over)
 
     run_no = F.count_if("opens_run").over(Window.partitionBy("user_id").orderBy(SLICE, "piece_no"))
     runs = pieces.withColumn("run_no", run_no).groupBy("user_id", "run_no")
@@ -74,6 +73,15 @@ def stay_points(
     return measured.where(seconds_between("arrived_at", "left_at") >= min_stay_s).drop("run_no")
 
 
+def _state(anchor: Column, last_s: Column) -> Column:
+    return F.struct(anchor.alias("anchor"), last_s.alias("last_s"))
+
+
+def _hand_over(exits: Column, earlier: WindowSpec) -> Column:
+    """A slice in which no run opened has no anchor of its own, and passes on the one before."""
+    return _state(F.last(exits["anchor"], ignorenulls=True).over(earlier), F.last(exits["last_s"]).over(earlier))
+
+
 def _cut_pieces(
     batches: Iterator[pd.DataFrame], reach_km: float, min_stay_s: int, max_pause_s: int
 ) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.models import duration, modes, next_cell, recommendations, segments
+from waymark.models import duration, mislabels, modes, next_cell, recommendations, segments
 from waymark.schemas import CORE_TABLES
 from waymark.sources.tables import read_table, read_tables
 
@@ -19,7 +19,7 @@ def infer_unlabeled_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_mislabeled_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The activities whose speed does not fit their written mode."""
-    return modes.flag_mislabeled_activities(*read_tables(spark, folder, "activities", "trackpoints"))
+    return mislabels.flag_mislabeled_activities(*read_tables(spark, folder, "activities", "trackpoints"))
 
 
 def predict_activity_duration(spark: SparkSession, folder: str) -> DataFrame:

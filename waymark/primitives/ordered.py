@@ -78,7 +78,7 @@ class OrderedGroups:
     def first(self, column: str) -> "OrderedGroups":
         """Add ``first_<column>``: the first non-null value up to and including this row."""
         values = {f"first_{column}": F.col(column)}
-        return self._add(values, _first_so_far, self._first_value, _first_so_far, lambda own, rest: F.nvl(rest, own))
+        return self._add(values, _first_so_far, self._first_value, _first_before, lambda own, rest: F.nvl(rest, own))
 
     def max_before(self, **values: Column) -> "OrderedGroups":
         """Add the greatest value of all earlier rows, which is null for a first row."""
@@ -143,6 +143,10 @@ def _first_so_far(name: str, window: WindowSpec) -> Column:
     return F.first(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def _first_before(name: str, window: WindowSpec) -> Column:
+    return F.first(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _max_before(name: str, window: WindowSpec) -> Column:
     return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -37,7 +38,7 @@ class Store:
             raise ValueError(f"{database!r} is not a valid database name")
         placement = "" if location is None else f"LOCATION {_quoted(location)}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {placement}")
-        return cls(spark, database, spark.catalog.getDatabase(database).locationUri)
+        return cls(spark, database, unquote(spark.catalog.getDatabase(database).locationUri))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":

@@ -33,18 +33,16 @@ class AppendTable:
         self._write_once(range(batch_id, batch_id + 1), rows.select(self.schema.names).to(self.schema))
         merged = _parts_before(batch_id + 1)[-1]
         if len(merged) > 1:
-            parts = [part for part in _parts_before(batch_id) if part.start >= merged.start]
-            self._write_once(merged, self._read_parts([*parts, range(batch_id, batch_id + 1)]))
+            parts = [part for part in _parts_through(batch_id) if part.start >= merged.start]
+            self._write_once(merged, self._read_parts(parts).hint("rebalance"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the batches before a given one, by default of all."""
-        if before is None:
-            written = glob_paths(self.spark, f"{self.folder}/batches-*/*/_SUCCESS")
-            singles = {int(stop) for _, start, stop in map(_part_name, written) if int(stop) - int(start) == 1}
-            # The last batch is read alone, as the merge that follows it may be unfinished.
-            last = max(singles, default=0) - 1
-            return self._read_parts([*_parts_before(last), range(last, last + 1)] if singles else [])
-        return self._read_parts(_parts_before(before))
+        if before is not None:
+            return self._read_parts(_parts_before(before))
+        markers = glob_paths(self.spark, f"{self.folder}/batches-*/*/_SUCCESS")
+        parts = [range(*map(int, marker.split("/")[-3].split("-")[1:])) for marker in markers]
+        return self._read_parts(_parts_through(max(part[-1] for part in parts)) if parts else [])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -119,5 +117,6 @@ def _parts_before(batch_id: int) -> list[range]:
     return parts[::-1]
 
 
-def _part_name(marker: str) -> list[str]:
-    return marker.split("/")[-3].split("-")
+def _parts_through(batch_id: int) -> list[range]:
+    """The parts up to and including a batch, without the merge that follows it, which may be unfinished."""
+    return [*_parts_before(batch_id), range(batch_id, batch_id + 1)]
