@@ -13,7 +13,7 @@ MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -23,12 +23,12 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Seconds since the wall clock showed 1970-01-01 00:00:00."""
-    return seconds_between(F.expr(_EPOCH), time)
+    return seconds_between(F.expr(EPOCH_SQL), time)
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """The inverse of :func:`epoch_seconds`."""
-    return F.expr(_EPOCH) + as_column(seconds).cast("interval second")
+    return F.expr(EPOCH_SQL) + as_column(seconds).cast("interval second")
 
 
 def period_no(time: ColumnOrName, period_s: int | Column) -> Column:

@@ -10,7 +10,7 @@ from waymark.functions.readings import GAP_S, is_on_earth, step_km, step_s
 from waymark.operators.tracks import activity_tracks
 from waymark.primitives.ordered import OrderedGroups
 
-MOTION_FEATURES = ("slow_kmh", "median_kmh", "cruise_kmh", "top_kmh", "speed_change_kmh", "stop_share", "sampling_s")
+MOTION_FEATURES = ("slow_kmh", "median_kmh", "cruise_kmh", "top_kmh", "stop_share", "sampling_s")
 
 # An activity with fewer fixes says too little about its mode.
 MIN_FIXES = 5
@@ -27,12 +27,11 @@ def motion_features(tracks: OrderedGroups, keys: Sequence[str], *others: Column)
     second have no speed.
     """
     speed_kmh = F.when(step_s().between(1, GAP_S - 1), step_km() * HOUR_S / step_s())
-    steps = tracks.previous("date_time", "lat", "lon").with_columns(kmh=speed_kmh).previous("kmh").rows
+    steps = tracks.previous("date_time", "lat", "lon").rows.withColumn("kmh", speed_kmh)
     speeds = F.percentile_approx("kmh", list(_SPEED_QUANTILES.values()), _QUANTILE_ACCURACY)
     return steps.groupBy(*keys).agg(
         F.count("*").alias("point_count"),
         *(speeds[index].alias(name) for index, name in enumerate(_SPEED_QUANTILES)),
-        F.percentile_approx(F.abs(F.col("kmh") - F.col("prev_kmh")), 0.5, _QUANTILE_ACCURACY).alias("speed_change_kmh"),
         F.avg((F.col("kmh") < _STOPPED_BELOW_KMH).cast("int")).alias("stop_share"),
         F.avg(F.when(F.isnotnull("kmh"), step_s())).alias("sampling_s"),
         *others,

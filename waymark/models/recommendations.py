@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waymark.operators.places import PlaceGrid
 from waymark.primitives.ranking import top_rows, top_rows_per_group
-from waymark.runtime import materialize, splittable
+from waymark.runtime import broadcast_if_small, materialize, spread
 
 # Each discovery counts this much of the one after it.
 _DECAY = 0.5
@@ -25,7 +25,8 @@ def recommend_places(points: DataFrame, places: DataFrame, limit: int = 5, min_p
     is_served = F.count("*").over(Window.partitionBy("user_id")) >= min_places
     discoveries = materialize(_with_age(firsts).withColumn("is_served", is_served))
     known = discoveries.where(~F.col("is_served") | (F.col("age") > 0))
-    return recommend(known.where("is_served"), related_places(known), _by_popularity(known, places), limit)
+    related = materialize(related_places(known))
+    return recommend(known.where("is_served"), related, _by_popularity(known, places), limit)
 
 
 def related_places(discoveries: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def related_places(discoveries: DataFrame) -> DataFrame:
 def recommend(discoveries: DataFrame, related: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
     """Each user's best ``limit`` places that they have not visited. ``popular`` ranks all places by ``rank_no``."""
     learned = (
-        _with_age(discoveries)
-        .join(splittable(related), "place_id")
+        _with_age(spread(discoveries, "user_id"))
+        .join(broadcast_if_small(related), "place_id")
         .select("user_id", "related_id", F.col("affinity") * F.pow(_DECAY, F.col("age")))
     )
     # This many popular places are sure to include enough that the user has not visited.

@@ -136,5 +136,4 @@ def _count_modes(activities: DataFrame, *keys: str) -> DataFrame:
 
 
 def _of_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    # Not a semi-join, which Spark would move in front of the aggregate that has just shrunk the hot users.
-    return rows.join(users.select(F.col("id").alias("user_id")), "user_id")
+    return rows.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")

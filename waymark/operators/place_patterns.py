@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.places import place_days
-from waymark.runtime import MAX_TASK_ROWS, broadcast_if_small, materialize, shuffle_partitions, splittable
+from waymark.runtime import MAX_TASK_ROWS, broadcast_if_small, materialize, splittable, spread
 
 # Scaling commutes with the weighted sums, so scores are rescaled only this often, which still rules out overflow.
 _STEPS_PER_RESCALING = 5
@@ -53,10 +53,9 @@ def frequent_place_sets(
         .agg(F.count("*").alias("outing_count"))
     )
 
-    # Each row is a set found so far, and the later places that its outings can add to it. Rows multiply, so even a
-    # small table of them is spread over all tasks.
-    growing = distinct_outings.repartition(shuffle_partitions(points.sparkSession), "later_ids")
-    growing, found = growing.withColumn("place_ids", F.array().cast("array<long>")), []
+    # Each row is a set found so far, and the later places that its outings can add to it.
+    growing = spread(distinct_outings, "later_ids").withColumn("place_ids", F.array().cast("array<long>"))
+    found = []
     for size in range(1, max_size + 1):
         growing = growing.select("*", F.posexplode("later_ids").alias("index", "place_id")).select(
             F.array_append("place_ids", F.col("place_id")).alias("place_ids"),

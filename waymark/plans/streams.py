@@ -22,7 +22,7 @@ def stream_tag_points(spark: SparkSession, folder: str) -> DataFrame:
     """Tag live points with their stored activity and mode, dropping resent copies."""
     job = PointTagger(spark, scratch_folder(spark, "stream"), read_table(spark, folder, "activities"))
     replay(job, ParquetFolder(spark, folder), "staged_points")
-    return job.points.read()
+    return job.points.read().drop("uploaded_at")
 
 
 def stream_late_labels(spark: SparkSession, folder: str) -> DataFrame:

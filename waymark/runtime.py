@@ -1,11 +1,13 @@
 """What jobs need from their session: size limits, shared scratch space and size-checked broadcasts."""
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,21 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions before a step that multiplies them.
+
+    Spark sizes tasks by the bytes that go in, and would leave a small table with much work ahead to a single task.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that small Spark jobs do not leave the cluster idle. Waits for all."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, on any file system that the session can reach."""
     filesystem, path = _hadoop_path(spark.sparkContext, pattern)

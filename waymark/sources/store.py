@@ -1,15 +1,14 @@
 """The store: Parquet tables in one database of Spark's catalog, which anyone can also query with SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.runtime import scratch_folder
+from waymark.runtime import scratch_folder, side_by_side
 from waymark.schemas import CORE_TABLES, SCHEMAS
 from waymark.sources.tables import conform
 
@@ -85,15 +84,12 @@ class Store:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
 
     def _write(self, tables: dict[str, DataFrame]) -> str:
-        """Write one batch of each table, side by side, so that small tables do not leave the cluster idle."""
         batch = uuid4().hex
 
         def write(name: str) -> None:
             conform(tables[name], name).write.parquet(self._folder(name, batch))
 
-        with ThreadPoolExecutor() as pool:
-            for running in [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in tables]:
-                running.result()
+        side_by_side(self.spark, *(partial(write, name) for name in tables))
         return batch
 
     def _register(self, name: str, batch: str) -> None:

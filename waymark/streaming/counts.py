@@ -9,16 +9,14 @@ from waymark.functions.labels import folded_mode
 from waymark.functions.readings import is_late, is_on_earth, is_timed
 from waymark.operators.activity_stats import most_used_mode
 from waymark.operators.places import PlaceGrid
-from waymark.operators.tracks import distinct_lines
 from waymark.schemas import INT, LINE_KEY, LONG, SCHEMAS, TEXT, TIME, schema_of
-from waymark.streaming.job import StreamJob, time_range
+from waymark.streaming.history import TimeRanges, first_arrivals
+from waymark.streaming.job import StatefulJob, StreamJob
 
 
-class ActivityCounter(StreamJob):
+class ActivityCounter(StatefulJob):
     """Keeps each user's number of activities and most used mode in ``users``, from a stream of ``activities``."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.modes = self.upsert_table(
@@ -53,37 +51,39 @@ class HourlyCellCounter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cells_per_degree: int = 100):
         super().__init__(spark, folder)
         self.cells_per_degree = cells_per_degree
-        slot = {"hour_start": TIME, "cell_y": INT, "cell_x": INT}
+        self.points = self.append_table("points", SCHEMAS["staged_points"])
         self.late_points = self.append_table("late_points", SCHEMAS["staged_points"])
-        self.presence = self.append_table("presence", schema_of(**slot, user_id=TEXT, count=LONG))
-        self.counts = self.upsert_table("counts", schema_of(**slot), schema_of(point_count=LONG, user_count=LONG))
+        self.counts = self.upsert_table(
+            "counts", schema_of(hour_start=TIME, cell_y=INT, cell_x=INT), schema_of(point_count=LONG, user_count=LONG)
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_lines(stream.where(is_timed()))
+        return stream.where(is_timed())
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        slot = self.counts.keys.names
-        hour_start = period_start("date_time", HOUR_S).alias("hour_start")
-        timely = rows.where(~is_late() & is_on_earth())
-        self.late_points.append(batch_id, rows.where(is_late()))
-        self.presence.append(batch_id, timely.groupBy(hour_start, *grid_cell(self.cells_per_degree), "user_id").count())
+        self.points.append(batch_id, first_arrivals(rows, self.points.read(before=batch_id)))
+        new_points = self.points.read_batch(batch_id)
+        self.late_points.append(batch_id, new_points.where(is_late()))
 
-        touched = self.presence.read_batch(batch_id)
+        # Distinct users do not add up, so every hour and cell that gained a point is counted again.
+        slot = self.counts.keys.names
+        touched = self._in_slots(new_points)
+        same_hours = TimeRanges.of(touched, "date_time").touch("date_time", margin_s=HOUR_S)
         counts = (
-            self.presence.read(before=batch_id + 1)
-            .where(F.col("hour_start").between(*time_range(touched, "hour_start", "hour_start")))
-            .join(touched.select(slot), slot, "left_semi")
+            self._in_slots(self.points.read(before=batch_id + 1).where(same_hours))
             .groupBy(slot)
-            .agg(F.sum("count").alias("point_count"), F.count_distinct("user_id").alias("user_count"))
+            .agg(F.count("*").alias("point_count"), F.count_distinct("user_id").alias("user_count"))
         )
-        self.counts.upsert(batch_id, counts)
+        self.counts.upsert(batch_id, counts.join(touched.select(slot).distinct(), slot, "left_semi"))
+
+    def _in_slots(self, points: DataFrame) -> DataFrame:
+        hour_start = period_start("date_time", HOUR_S).alias("hour_start")
+        return points.where(~is_late() & is_on_earth()).select("*", hour_start, *grid_cell(self.cells_per_degree))
 
 
-class PlaceWatcher(StreamJob):
+class PlaceWatcher(StatefulJob):
     """Keeps how often and when each user was inside each place in ``sightings``, from a stream of ``staged_points``."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, places: DataFrame):
         super().__init__(spark, folder)
         self.places = places

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from waymark.functions.labels import folded_mode, has_length
 from waymark.functions.readings import is_timed
 from waymark.operators.tagging import tag_by_interval
-from waymark.operators.tracks import distinct_lines
 from waymark.primitives.intervals import join_containing
 from waymark.schemas import LONG, SCHEMAS, TEXT, TIME, schema_of
 from waymark.sources.parsing import ParsedFiles, parse_logs
-from waymark.streaming.job import StreamJob, time_range
-
-_TIMED_LINE = {"user_id": TEXT, "source_file": TEXT, "line_no": LONG, "date_time": TIME}
+from waymark.streaming.history import SENT_LINE, TimeRanges, first_arrivals
+from waymark.streaming.job import StreamJob
 
 
 class LogLoader(StreamJob):
     """Parses a stream of ``trajectory_files`` into ``points``, and sets malformed files aside in ``quarantine``."""
 
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.points = self.append_table("points", SCHEMAS["parsed_points"])
@@ -42,13 +42,14 @@ class PointTagger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, activities: DataFrame):
         super().__init__(spark, folder)
         self.activities = activities.withColumn("transportation_mode", folded_mode())
-        self.points = self.append_table("points", schema_of(**_TIMED_LINE, activity_id=LONG, transportation_mode=TEXT))
+        self.points = self.append_table("points", schema_of(**SENT_LINE, activity_id=LONG, transportation_mode=TEXT))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_lines(stream.select(*_TIMED_LINE))
+        return stream.select(*SENT_LINE)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        tagged = tag_by_interval(rows, _during(self.activities, rows), details=["transportation_mode"])
+        new_points = first_arrivals(rows, self.points.read(before=batch_id))
+        tagged = tag_by_interval(new_points, _during(self.activities, rows), ["transportation_mode"], sized_by=rows)
         self.points.append(batch_id, tagged)
 
 
@@ -64,21 +65,20 @@ class LabelMatcher(StreamJob):
         super().__init__(spark, folder)
         label = schema_of(activity_id=LONG, user_id=TEXT, start_date_time=TIME, end_date_time=TIME)
         self.labels = self.append_table("labels", label)
-        self.points = self.append_table("points", schema_of(**_TIMED_LINE))
-        self.matches = self.append_table("matches", schema_of(activity_id=LONG, **_TIMED_LINE))
+        self.points = self.append_table("points", schema_of(**SENT_LINE))
+        self.matches = self.append_table("matches", schema_of(activity_id=LONG, **SENT_LINE))
 
     def transform(self, points: DataFrame, activities: DataFrame) -> DataFrame:
         labels = activities.where(has_length()).withColumnRenamed("id", "activity_id").select(self.labels.schema.names)
-        lines = distinct_lines(points.where(is_timed()).select(*_TIMED_LINE))
-        return lines.unionByName(labels, allowMissingColumns=True)
+        return points.where(is_timed()).select(*SENT_LINE).unionByName(labels, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        seen = self.points.read(before=batch_id)
         self.labels.append(batch_id, rows.where(F.isnotnull("activity_id")))
-        self.points.append(batch_id, rows.where(F.isnull("activity_id")))
+        self.points.append(batch_id, first_arrivals(rows.where(F.isnull("activity_id")), seen))
         new_labels, new_points = self.labels.read_batch(batch_id), self.points.read_batch(batch_id)
         all_labels = _during(self.labels.read(before=batch_id + 1), new_points)
-        labelled_times = time_range(new_labels, "start_date_time", "end_date_time")
-        old_points = self.points.read(before=batch_id).where(F.col("date_time").between(*labelled_times))
+        old_points = seen.where(TimeRanges.of(new_labels, "start_date_time", "end_date_time").touch("date_time"))
         self.matches.append(batch_id, _matches(new_points, all_labels).unionByName(_matches(old_points, new_labels)))
 
     def coverage(self) -> DataFrame:
@@ -87,8 +87,7 @@ class LabelMatcher(StreamJob):
 
 
 def _during(activities: DataFrame, points: DataFrame) -> DataFrame:
-    earliest, latest = time_range(points)
-    return activities.where((F.col("start_date_time") <= latest) & (F.col("end_date_time") > earliest))
+    return activities.where(TimeRanges.of(points, "date_time").touch("start_date_time", "end_date_time"))
 
 
 def _matches(points: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from waymark.functions.clock import epoch_seconds, from_epoch_seconds
 from waymark.streaming.sinks import AppendTable, UpsertTable
 
 # Rows may be resent or arrive late without limit, so state is never dropped and must live on disk, not on the heap.
@@ -28,6 +26,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    caches_batches = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -55,25 +54,22 @@ class StreamJob(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", keys, values)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # State is saved only as the batch is read, which must happen even if a replay has nothing left to write.
-        with cached(rows):
+        try:
+            if self.caches_batches:
+                rows.persist().write.format("noop").mode("append").save()
             self.write_batch(rows, batch_id)
+        finally:
+            rows.unpersist()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows now and keep them for the length of a block."""
-    try:
-        rows.persist().write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
+class StatefulJob(StreamJob):
+    """A job whose stream ends in an aggregation, so that each batch holds the groups that changed.
 
+    Spark saves the state as the batch is computed. That must happen once, even if a replay has nothing to write.
+    """
 
-def time_range(rows: DataFrame, first: str = "date_time", last: str = "date_time") -> list[Column]:
-    """A batch's earliest and latest time as constants, which let scans of stored tables skip the rest of history."""
-    seconds = rows.agg(epoch_seconds(F.min(first)), epoch_seconds(F.max(last))).first()
-    return [from_epoch_seconds(F.lit(second).cast("long")) for second in seconds]
+    output_mode = "update"
+    caches_batches = True
 
 
 @contextmanager

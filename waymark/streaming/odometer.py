@@ -12,17 +12,15 @@ from waymark.functions.geo import haversine_km
 from waymark.functions.readings import is_fix
 from waymark.primitives.ordered import ordered_groups
 from waymark.schemas import DOUBLE, LOG_KEY, LONG, TEXT, TIME, schema_of
-from waymark.streaming.job import StreamJob
+from waymark.streaming.job import StatefulJob
 
 _LINES_PER_BLOCK = 512
 _FIX = schema_of(line_no=LONG, date_time=TIME, lat=DOUBLE, lon=DOUBLE)
 
 
-class Odometer(StreamJob):
+class Odometer(StatefulJob):
     """Keeps each user's points, distance and latest fix in ``users``, from a stream of ``staged_points``."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.blocks = self.upsert_table(

@@ -10,30 +10,32 @@ from pyspark.sql import functions as F
 
 from waymark.functions.clock import MINUTE_S, seconds_between
 from waymark.functions.readings import GAP_S, is_late, is_timed
-from waymark.operators.tracks import distinct_lines
 from waymark.primitives.sessions import gapless_spans, merge_spans
-from waymark.schemas import LINE_KEY, LOG_KEY, LONG, TEXT, TIME, schema_of
-from waymark.streaming.job import StreamJob, time_range
+from waymark.schemas import LOG_KEY, LONG, TEXT, TIME, schema_of
+from waymark.streaming.history import SENT_LINE, TimeRanges, first_arrivals
+from waymark.streaming.job import StreamJob
 
 
 class TripTracker(StreamJob):
-    """Keeps every user's ``trips``, open ones included, from a stream of ``staged_points``. Late points are left out."""
+    """Keeps every user's ``trips``, open ones included, from the ``staged_points`` of a stream that are not late."""
 
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = GAP_S):
         super().__init__(spark, folder)
         self.gap_s = gap_s
+        self.points = self.append_table("points", schema_of(**SENT_LINE))
         self.trips = self.upsert_table(
             "trips", schema_of(user_id=TEXT, first_time=TIME), schema_of(last_time=TIME, point_count=LONG)
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return distinct_lines(stream.where(is_timed() & ~is_late()).select(*LINE_KEY, "date_time"))
+        return stream.where(is_timed() & ~is_late()).select(self.points.schema.names)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        earliest, _ = time_range(rows)
-        within_reach = F.col("last_time") > earliest - F.lit(self.gap_s).cast("interval second")
-        stored = self.trips.read(before=batch_id, among=rows.select("user_id"), since=within_reach)
-        spans = gapless_spans(rows, ["user_id"], self.gap_s, point_count=F.lit(1))
+        self.points.append(batch_id, first_arrivals(rows, self.points.read(before=batch_id)))
+        new_points = self.points.read_batch(batch_id)
+        within_reach = TimeRanges.of(new_points, "date_time").touch("first_time", "last_time", self.gap_s)
+        stored = self.trips.read(before=batch_id, among=new_points.select("user_id"), since=within_reach)
+        spans = gapless_spans(new_points, ["user_id"], self.gap_s, point_count=F.lit(1))
         self.trips.revise(batch_id, stored, merge_spans(stored.unionByName(spans), ["user_id"], self.gap_s))
 
 
