@@ -123,10 +123,10 @@ class _Packets:
     def meetings(self, reach: Reach, how: str) -> DataFrame:
         """Join the fixes of nearby packets that meet. Equal fixes are merged first and counted as ``copies``."""
         nearby = materialize(self._nearby(reach))
-        involved = broadcast_if_small(nearby.select(F.explode(F.array("packet_a", "packet_b")).alias("packet")))
+        involved = nearby.select(F.explode(F.array("packet_a", "packet_b")).alias("packet")).distinct()
         fields = ["lat", "lon", *_DIMENSIONS]
         merged = materialize(
-            self.fixes.join(involved, "packet", "left_semi")
+            self.fixes.join(broadcast_if_small(involved), "packet", "left_semi")
             .groupBy("user_id", *fields)
             .agg(F.struct(*fields, F.count("*").alias("copies")).alias("fix"))
             .select(self.packet_of(F.col("user_id"), F.col("fix")).alias("packet"), "fix")

@@ -1,102 +1,90 @@
 """Thin tracks to the points that keep their shape (Douglas and Peucker, 1973).
 
-A span is the part of a track between two kept points. It is split at its farthest point until no point is farther
-from the straight line than the tolerance. Spans that fit a task are finished in NumPy, many at a time. Longer ones
-are first split by the same rule with Spark aggregations, so the size of a track never changes the result.
+A span is the part of a track between two kept points. It is cut at its farthest point until no point is farther from
+the straight line than the tolerance. Spans that fit a task are finished in NumPy, many at a time.
+
+A longer track is first cut into such spans with the help of a few guide points, at first only its ends. Every block
+of the track makes the long cuts on its own points and the guides together, and any of its points that take part
+become guides too. Once no block has one to add, the guides alone give the very cuts that the whole track would. That
+takes a handful of passes, where making one cut per pass would take as many as the recursion is deep.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import clamp
 from waymark.functions.readings import is_fix, is_tagged
 from waymark.operators.tracks import activity_tracks
 from waymark.runtime import MAX_TASK_ROWS, broadcast_if_small, materialize
-from waymark.schemas import LONG, schema_of
+from waymark.schemas import DOUBLE, LONG, schema_of
 
 _METRES_PER_DEGREE = 111195.0
 # Points whose distance is within this many metres of the greatest are tied, and the earliest wins.
 _TIE_M = 1e-6
 _SPAN = ["activity_id", "span_no"]
-_KEPT = schema_of(activity_id=LONG, point_no=LONG, id=LONG)
-_BLOCKS_PER_TASK = 64
+_POINT = schema_of(activity_id=LONG, span_no=LONG, point_no=LONG, id=LONG, x=DOUBLE, y=DOUBLE)
 
 
 def simplify_tracks(points: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
     """The fixes that each activity keeps, numbered by ``seq_no``. Distances are taken in a plane at its first fix."""
     fixes = points.where(is_tagged() & is_fix())
     tracks = activity_tracks(fixes).numbered("point_no").first("lat")
-    spans = tracks.rows.select(
-        *_KEPT.names,
-        (_METRES_PER_DEGREE * F.col("lon") * F.cos(F.radians("first_lat"))).alias("x"),
-        (_METRES_PER_DEGREE * F.col("lat")).alias("y"),
-        F.lit(1).cast(LONG).alias("span_no"),
-    )
+    x, y = _METRES_PER_DEGREE * F.col("lon") * F.cos(F.radians("first_lat")), _METRES_PER_DEGREE * F.col("lat")
+    spans = tracks.rows.withColumns({"span_no": F.lit(1).cast(LONG), "x": x, "y": y}).select(_POINT.names)
+
     max_rows = MAX_TASK_ROWS.get(points.sparkSession)
     long_tracks = fixes.groupBy("activity_id").count().where(F.col("count") > max_rows)
     if long_count := long_tracks.count():
-        spans, long_tracks = materialize(spans), broadcast_if_small(long_tracks, long_count)
-        long_plane = materialize(spans.join(long_tracks, "activity_id", "left_semi").drop("span_no"))
-        short_spans = spans.join(long_tracks, "activity_id", "left_anti")
-        spans = short_spans.unionByName(_split_long_tracks(long_plane, tolerance_m, max_rows))
+        spans = materialize(spans.join(broadcast_if_small(long_tracks, long_count), "activity_id", "left"))
+        pieces = _cut_long_tracks(spans.where(F.isnotnull("count")), tolerance_m, max_rows)
+        spans = spans.where(F.isnull("count")).select(_POINT.names).union(pieces)
 
     in_order = spans.repartition(*_SPAN).sortWithinPartitions(*_SPAN, "point_no")
-    kept = in_order.mapInPandas(partial(_simplify_spans, tolerance_m=tolerance_m), _KEPT)
+    kept = in_order.mapInPandas(partial(_simplify_spans, tolerance_m=tolerance_m), _POINT).drop("span_no", "x", "y")
     # Neighbouring spans share an end.
     numbered = tracks.regroup(kept.distinct() if long_count else kept, ["point_no"]).numbered("seq_no")
     return numbered.rows.select("id", "activity_id", "seq_no")
 
 
-def _split_long_tracks(plane: DataFrame, tolerance_m: float, max_rows: int) -> DataFrame:
-    """The points of long tracks in spans that fit a task. A long span that needs no split keeps only its ends."""
-    span = ["activity_id", "first", "last"]
-    corner = F.struct("point_no", "id", "x", "y")
-    halves = F.array(F.struct("first", F.col("cut").alias("last")), F.struct(F.col("cut").alias("first"), "last"))
-    is_long = F.col("last.point_no") - F.col("first.point_no") > max_rows
-    was_cut = F.col("cut").isNotNull()
-
-    spans = plane.groupBy("activity_id").agg(F.min(corner).alias("first"), F.max(corner).alias("last"))
-    spans = materialize(spans.withColumn("is_open", is_long))
-    while open_count := spans.where("is_open").count():
-        inside = _points_in(spans.where("is_open"), plane, max_rows).withColumn("offset_m", _offset_m())
-        farthest = inside.groupBy(span).agg(F.max("offset_m").alias("farthest_m"))
-        cuts = (
-            inside.join(broadcast_if_small(farthest.where(F.col("farthest_m") > tolerance_m), open_count), span)
-            .where(F.col("offset_m") >= F.col("farthest_m") - _TIE_M)
-            .groupBy(span)
-            .agg(F.min(corner).alias("cut"))
+def _cut_long_tracks(plane: DataFrame, tolerance_m: float, max_rows: int) -> DataFrame:
+    """Put the points of tracks with a ``count`` above ``max_rows`` into spans of at most that many."""
+
+    def with_guides(guides: DataFrame, step: Callable[..., pd.DataFrame]) -> DataFrame:
+        own = plane.withColumns({"block": F.floor(F.col("point_no") / max_rows), "is_guide": F.lit(False)})
+        every_block = F.explode(F.sequence(F.lit(0), F.floor(F.col("count") / max_rows)))
+        blocks = own.unionByName(guides.withColumn("block", every_block).withColumn("is_guide", F.lit(True)))
+        return blocks.groupBy("activity_id", "block").applyInPandas(
+            lambda rows: step(_with_long_cuts(rows, tolerance_m, max_rows))[[*_POINT.names, "count"]], plane.schema
         )
-        parts = F.when(was_cut, halves).otherwise(F.array(F.struct("first", "last")))
-        spans = spans.join(cuts, span, "left").select("activity_id", "cut", F.inline(parts))
-        spans = materialize(spans.select(*span, (was_cut & is_long).alias("is_open")))
 
-    span_no = F.col("first.point_no").alias("span_no")
-    ends = spans.select("activity_id", span_no, F.inline(F.array("first", "last")))
-    return ends.unionByName(_points_in(spans.where(~is_long), plane, max_rows).select(*plane.columns, span_no))
+    guides = materialize(plane.where((F.col("point_no") == 1) | (F.col("point_no") == F.col("count"))))
+    while not (found := materialize(with_guides(guides, _new_guides))).isEmpty():
+        guides = guides.union(found)
+    return with_guides(guides, partial(_own_points_in_spans, max_rows=max_rows)).select(_POINT.names)
 
 
-def _points_in(spans: DataFrame, plane: DataFrame, max_rows: int) -> DataFrame:
-    """Pair spans with the points strictly between their ends, by way of blocks of consecutive points."""
+def _with_long_cuts(rows: pd.DataFrame, tolerance_m: float, max_rows: int) -> pd.DataFrame:
+    rows = rows.sort_values(["point_no", "is_guide"]).drop_duplicates("point_no", keep="last")
+    is_kept, is_farthest = _cut(rows, np.array([0]), tolerance_m, max_rows)
+    return rows.assign(is_kept=is_kept, is_farthest=is_farthest)
 
-    def block(point_no: str) -> Column:
-        return F.floor(F.col(point_no) / max(max_rows // _BLOCKS_PER_TASK, 1))
 
-    blocks = spans.withColumn("block", F.explode(F.sequence(block("first.point_no"), block("last.point_no"))))
-    candidates = plane.withColumn("block", block("point_no")).join(blocks, ["activity_id", "block"])
-    return candidates.where(F.col("point_no").between(F.col("first.point_no") + 1, F.col("last.point_no") - 1))
+def _new_guides(rows: pd.DataFrame) -> pd.DataFrame:
+    # A farthest point that loses a tie still decides which points are tied.
+    return rows[(rows["is_kept"] | rows["is_farthest"]) & ~rows["is_guide"]]
 
 
-def _offset_m() -> Column:
-    """The distance of ``x``, ``y`` from the segment between ``first`` and ``last``."""
-    x, y = (F.col(axis) - F.col("first")[axis] for axis in "xy")
-    run_x, run_y = (F.col("last")[axis] - F.col("first")[axis] for axis in "xy")
-    along = clamp(F.try_divide(x * run_x + y * run_y, run_x * run_x + run_y * run_y), 0.0, 1.0)
-    return F.hypot(x - along * run_x, y - along * run_y)
+def _own_points_in_spans(rows: pd.DataFrame, max_rows: int) -> pd.DataFrame:
+    """A cut goes to the spans on both its sides. A span that is still long is straight, and loses its inside."""
+    cuts = rows.loc[rows["is_kept"], "point_no"].to_numpy()
+    rows = rows.assign(span_no=rows["is_kept"].cumsum())[rows["point_no"] // max_rows == rows["block"]]
+    is_short = np.diff(cuts, append=cuts[-1])[rows["span_no"] - 1] <= max_rows
+    ends = rows[rows["is_kept"]]
+    return pd.concat([rows[is_short | rows["is_kept"]], ends.assign(span_no=ends["span_no"] - 1)])
 
 
 def _simplify_spans(batches: Iterator[pd.DataFrame], tolerance_m: float) -> Iterator[pd.DataFrame]:
@@ -104,9 +92,8 @@ def _simplify_spans(batches: Iterator[pd.DataFrame], tolerance_m: float) -> Iter
 
     def simplified(parts: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(parts, ignore_index=True)
-        firsts = np.flatnonzero(~rows.duplicated(_SPAN))
-        is_kept = _keep(rows["x"].to_numpy() + 1j * rows["y"].to_numpy(), firsts, tolerance_m)
-        return rows.loc[is_kept, _KEPT.names]
+        is_kept, _ = _cut(rows, np.flatnonzero(~rows.duplicated(_SPAN)), tolerance_m, longest_left=1)
+        return rows[is_kept]
 
     held = []
     for batch in batches:
@@ -120,13 +107,17 @@ def _simplify_spans(batches: Iterator[pd.DataFrame], tolerance_m: float) -> Iter
         yield simplified(held)
 
 
-def _keep(positions: np.ndarray, firsts: np.ndarray, tolerance_m: float) -> np.ndarray:
-    """Mark the kept points of consecutive spans, given as complex numbers. Each pass splits every open span."""
-    lasts = np.append(firsts[1:], len(positions)) - 1
-    is_kept = np.zeros(len(positions), dtype=bool)
+def _cut(rows: pd.DataFrame, firsts: np.ndarray, tolerance_m: float, longest_left: int) -> np.ndarray:
+    """Cut consecutive spans, all at once level by level, leaving alone those of at most ``longest_left`` steps.
+
+    Returns two masks: the kept points, and the farthest point of each span that was cut.
+    """
+    positions, point_nos = rows["x"].to_numpy() + 1j * rows["y"].to_numpy(), rows["point_no"].to_numpy()
+    lasts = np.append(firsts[1:], len(rows)) - 1
+    is_kept, is_farthest = masks = np.zeros((2, len(rows)), dtype=bool)
     is_kept[firsts] = is_kept[lasts] = True
-    while (has_inside := lasts - firsts > 1).any():
-        firsts, lasts = firsts[has_inside], lasts[has_inside]
+    while (is_open := (lasts - firsts > 1) & (point_nos[lasts] - point_nos[firsts] > longest_left)).any():
+        firsts, lasts = firsts[is_open], lasts[is_open]
         sizes = lasts - firsts - 1
         starts = np.cumsum(sizes) - sizes
         inside = np.arange(sizes.sum()) + np.repeat(firsts + 1 - starts, sizes)
@@ -136,10 +127,10 @@ def _keep(positions: np.ndarray, firsts: np.ndarray, tolerance_m: float) -> np.n
         along = np.divide(relative, run, out=np.zeros_like(run), where=run != 0).real.clip(0, 1)
         offsets = np.abs(relative - along * run)
 
-        farthest = np.maximum.reduceat(offsets, starts)
-        tied = np.where(offsets >= np.repeat(farthest, sizes) - _TIE_M, inside, len(positions))
-        is_split = farthest > tolerance_m
-        cuts = np.minimum.reduceat(tied, starts)[is_split]
+        greatest = np.maximum.reduceat(offsets, starts)
+        shortfall, is_cut = np.repeat(greatest, sizes) - offsets, greatest > tolerance_m
+        cuts = np.minimum.reduceat(np.where(shortfall <= _TIE_M, inside, len(rows)), starts)[is_cut]
         is_kept[cuts] = True
-        firsts, lasts = np.append(firsts[is_split], cuts), np.append(cuts, lasts[is_split])
-    return is_kept
+        is_farthest[np.minimum.reduceat(np.where(shortfall == 0, inside, len(rows)), starts)[is_cut]] = True
+        firsts, lasts = np.append(firsts[is_cut], cuts), np.append(cuts, lasts[is_cut])
+    return masks

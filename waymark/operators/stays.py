@@ -5,7 +5,7 @@ the anchor and follows its predecessor without a long pause. A run that lasts lo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +29,7 @@ class _Piece:
     slice_no: int
     piece_no: int
     opens_run: bool
-    anchor: tuple[float, float, float]
+    anchor: Sequence[float]
     lat: float
     lon: float
     first_s: int
@@ -86,23 +86,22 @@ def _cut_pieces(
     batches: Iterator[pd.DataFrame], reach_km: float, min_stay_s: int, max_pause_s: int
 ) -> Iterator[pd.DataFrame]:
     """Stream sorted fixes into pieces. Short ones are kept only at a slice's edges, where their run may go on."""
-    piece = None
+    piece, part = None, None
     for batch in batches:
         kept = []
-        for fix in batch.itertuples(index=False):
-            is_first = piece is None or fix.slice_no != piece.slice_no or fix.user_id != piece.user_id
-            if is_first:
-                anchor, last_s, piece_no = (fix.entry_x, fix.entry_y, fix.entry_z), fix.entry_s, 0
-            else:
-                anchor, last_s, piece_no = piece.anchor, piece.last_s, piece.piece_no + 1
-            position = (fix.x, fix.y, fix.z)
-            opens_run = fix.second - last_s >= max_pause_s or math.dist(anchor, position) > reach_km
+        entries, places = batch[[f"entry_{name}" for name in (*AXES, "s")]].to_numpy(), batch[["lat", "lon"]].to_numpy()
+        parts = zip(batch["user_id"].tolist(), batch[SLICE].tolist())
+        positions = zip(*(batch[axis].tolist() for axis in AXES))
+        for index, (own_part, second, position) in enumerate(zip(parts, batch["second"].tolist(), positions)):
+            if is_first := own_part != part:
+                part, piece_no, (*anchor, last_s) = own_part, 0, entries[index].tolist()
+            opens_run = second - last_s >= max_pause_s or math.dist(anchor, position) > reach_km
             if is_first or opens_run:
                 if piece and (is_first or not piece.opens_run or piece.last_s - piece.first_s >= min_stay_s):
                     kept.append(vars(piece))
-                anchor = position if opens_run else anchor
-                piece = _Piece(fix.user_id, fix.slice_no, piece_no, opens_run, anchor, fix.lat, fix.lon, fix.second)
-            piece.last_s = fix.second
+                anchor, piece_no = position if opens_run else anchor, piece_no + 1
+                piece = _Piece(*part, piece_no, opens_run, anchor, *places[index].tolist(), second)
+            piece.last_s = last_s = second
             piece.point_count += 1
         if kept:
             yield pd.DataFrame(kept)
