@@ -36,11 +36,18 @@ def test_a_store_can_live_at_a_path_with_odd_characters(spark, tmp_path):
     location = tmp_path / "it's 100% here"
     store = Store.open(spark, "odd_location", str(location))
     for user in ("first", "second"):
-        store.replace(users=table(spark, "users", [(user, True)]).coalesce(1))
+        store.replace(users=table(spark, "users", [(user, True)]))
     assert_rows(store.read("users"), [("second", True)])
-    assert len(list(tmp_path.rglob("*.parquet"))) == len(list(location.rglob("*.parquet"))) == 1
+    assert list(tmp_path.iterdir()) == [location]
+
+
+def test_replacing_and_dropping_delete_no_files_but_report_them_as_unused(spark, store):
+    for write, user in [(store.append, "a"), (store.append, "b"), (store.replace, "c"), (store.append, "d")]:
+        write(users=table(spark, "users", [(user, True)]))
+    assert_rows(store.read("users").select("id"), "cd")
+    assert_rows(spark.read.parquet(*store.unused_folders()).select("id"), "ab")
     store.drop()
-    assert not list(tmp_path.rglob("*.parquet"))
+    assert_rows(spark.read.parquet(*store.unused_folders()).select("id"), "abcd")
 
 
 def test_a_database_name_must_be_an_identifier(spark):

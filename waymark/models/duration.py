@@ -4,7 +4,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import haversine_km
+from waymark.functions.geo import clamp, haversine_km
 from waymark.functions.labels import duration_s, folded_mode, has_length, has_mode
 from waymark.models.training import SEED, feature_vector, is_held_out, training_set
 from waymark.operators.tracks import track_ends
@@ -12,14 +12,16 @@ from waymark.runtime import broadcast_if_small, materialize
 
 # Added to distances before their logarithm is taken, for journeys that end where they began.
 _MIN_KM = 0.01
+# Errors count as no more than this in training, so that labels left running for days do not drag the means.
+_MAX_ERROR = 0.7
 
 
 def predict_activity_duration(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Learn durations from the activities that are not held out, and predict those that are.
 
-    A first guess is the straight distance at the mode's median pace. A random forest refines it from the guess, the
-    pace, the distance and the time of the start. Both work on logarithms, so errors are relative, a label that was
-    left running for days does little harm, and predictions are positive.
+    A first guess is the straight distance at the mode's median pace. A random forest learns by what factor that is
+    off, from the pace, the distance and the hour. Both work on logarithms, so errors are relative and predictions
+    are positive.
     """
     distance_km = haversine_km("origin.lat", "origin.lon", "destination.lat", "destination.lon")
     usable = activities.where(has_mode() & has_length()).withColumnRenamed("id", "activity_id")
@@ -41,14 +43,17 @@ def predict_activity_duration(activities: DataFrame, points: DataFrame) -> DataF
         return held_out.select("activity_id", "actual_s", F.lit(None).cast("double").alias("predicted_s"))
     paces = broadcast_if_small(materialize(known.groupBy("transportation_mode").agg(median_pace)))
 
+    pace = F.coalesce("pace", F.lit(overall_pace))
+    guess = pace + F.col("log_km")
+
     def with_features(rows: DataFrame) -> DataFrame:
-        pace = F.coalesce("pace", F.lit(overall_pace))
-        features = [pace + F.col("log_km"), pace, "log_km", F.hour("start_date_time"), F.weekday("start_date_time")]
+        features = [guess, pace, "log_km", F.hour("start_date_time")]
         return rows.join(paces, "transportation_mode", "left").withColumn("features", feature_vector(features))
 
     forest = RandomForestRegressor(
-        labelCol="log_s", numTrees=20, maxDepth=6, minInstancesPerNode=3, featureSubsetStrategy="all", seed=SEED
+        labelCol="error", numTrees=20, maxDepth=4, minInstancesPerNode=20, featureSubsetStrategy="all", seed=SEED
     )
-    model = forest.fit(training_set(with_features(known), ["activity_id"]))
+    examples = with_features(known).withColumn("error", clamp(F.col("log_s") - guess, -_MAX_ERROR, _MAX_ERROR))
+    model = forest.fit(training_set(examples, ["activity_id"]))
     predicted = model.transform(with_features(held_out))
-    return predicted.select("activity_id", "actual_s", F.exp("prediction").alias("predicted_s"))
+    return predicted.select("activity_id", "actual_s", F.exp(guess + F.col("prediction")).alias("predicted_s"))

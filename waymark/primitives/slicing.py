@@ -10,6 +10,7 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +27,31 @@ _LARGE_GROUP_SAMPLES = 8
 _SEED = 17
 
 
+class Cut(NamedTuple):
+    """A sampled row: the hash of its group, the group's first key, and its position as JSON."""
+
+    group: int
+    first_key: object
+    position: str
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How the groups of a table are cut.
 
-    ``cuts`` are in ascending order, each a group's hash and a position as JSON. Without any, all groups stay whole.
-    Their number is bounded by the sample's, so a table with one row per slice of the large groups can be broadcast.
+    ``cuts`` are in ascending order. Without any, all groups stay whole. Their number is bounded by the sample's, so
+    a table with one row per slice of the large groups can be broadcast.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[tuple[int, str]] = ()
+    cuts: Sequence[Cut] = ()
 
     def is_large(self) -> Column:
-        """Whether a row's group is cut."""
-        return _group(self.keys).isin(sorted({group for group, _ in self.cuts}))
+        """Whether a row's group is cut. The test of the first key is redundant, but reaches the Parquet reader."""
+        has_cuts = _group(self.keys).isin(sorted({cut.group for cut in self.cuts}))
+        first_keys = {cut.first_key for cut in self.cuts}
+        return has_cuts if None in first_keys else F.col(self.keys[0]).isin(sorted(first_keys)) & has_cuts
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which is 0 in whole groups and never decreases along a large group's order.
@@ -55,14 +66,14 @@ class Slicing:
         cuts_type = ArrayType(rows.schema["_position"].dataType)
         for bit in reversed(range(len(self.cuts).bit_length())):
             stride = 2**bit
-            midpoints = ",".join(position for _, position in self.cuts[stride - 1 :: 2 * stride])
+            midpoints = ",".join(cut.position for cut in self.cuts[stride - 1 :: 2 * stride])
             midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type), F.shiftright(SLICE, bit + 1))
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(midpoint <= F.col("_position"), stride).otherwise(0))
         return rows.drop("_position")
 
     def repeat(self, groups: DataFrame) -> DataFrame:
         """Repeat rows that describe a whole group for each of its slices, so that a join can include the slice."""
-        hashes = F.from_json(F.lit(json.dumps([group for group, _ in self.cuts])), "array<long>")
+        hashes = F.from_json(F.lit(json.dumps([cut.group for cut in self.cuts])), "array<long>")
         first = F.array_position(hashes, _group(self.keys)) - 1
         last = len(self.cuts) + 1 - F.array_position(F.reverse(hashes), _group(self.keys))
         slices = F.when(self.is_large(), F.sequence(first, last)).otherwise(F.lit([0]))
@@ -77,15 +88,16 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         return Slicing(keys, order)
     wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES)
     sample = (
-        rows.select(_position(keys, order).alias("position"))
+        rows.select(_position(keys, order), keys[0] if keys else F.lit(None))
+        .toDF("position", "first_key")
         .sample(min(wanted / row_count, 1 / min_slice_rows), _SEED)
         .orderBy("position")
         .limit(2 * wanted)
-        .select("position.group", F.to_json("position"))
+        .select("position.group", "first_key", F.to_json("position"))
         .collect()
     )
-    sizes = Counter(group for group, _ in sample)
-    return Slicing(keys, order, [cut for cut in sample if sizes[cut.group] >= _LARGE_GROUP_SAMPLES])
+    sizes = Counter(row.group for row in sample)
+    return Slicing(keys, order, [Cut(*row) for row in sample if sizes[row.group] >= _LARGE_GROUP_SAMPLES])
 
 
 def _group(keys: Sequence[str]) -> Column:

@@ -2,19 +2,20 @@
 
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.runtime import scratch_folder, side_by_side
+from waymark.runtime import glob_paths, scratch_folder, side_by_side
 from waymark.schemas import CORE_TABLES, SCHEMAS
 from waymark.sources.tables import conform
 
 ACTIVITY_COUNT_VIEW = "user_activity_count"
 
-_BOOKKEEPING_TABLES = ("finished_logs", "logs", "quarantine", "malformed_lines")
+_CHILDREN_FIRST = ("finished_logs", "logs", "quarantine", "malformed_lines", *reversed(CORE_TABLES))
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,11 @@ class Store:
     """Tables that are written in batches, each a partition of its own.
 
     The files of a write go to new folders that the catalog does not know. Only when those of all its tables are
-    complete are the partitions registered, in the order given, so a write that fails is never seen.
-    There must be one writer at a time.
+    complete are the partitions registered, in the order given, so a write that fails is never seen. There must be
+    one writer at a time.
+
+    The tables are external: replacing or dropping one changes the catalog and deletes no file. Running readers are
+    not disturbed, a mistake can be undone, and :meth:`unused_folders` says what is safe to remove.
     """
 
     spark: SparkSession
@@ -48,7 +52,7 @@ class Store:
         return self.spark.catalog.tableExists(self._table(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._table(name)).drop("batch")
+        return self.spark.table(self._table(name)).drop("batch_no")
 
     def highest(self, name: str, column: str = "id") -> int:
         """The highest value of a column, or 0 if there is none."""
@@ -56,19 +60,18 @@ class Store:
 
     def append(self, **tables: DataFrame) -> None:
         """Add rows to tables, creating those that are missing."""
-        batch = self._write(tables)
-        for name in tables:
-            self._register(name, batch)
+        for name, folder in self._write(tables).items():
+            self._register(name, folder)
 
     def replace(self, **tables: DataFrame) -> None:
         """Give tables new contents, which may be computed from their old ones."""
-        batch = self._write(tables)
-        for name in tables:
-            partitions = self.spark.sql(f"SHOW PARTITIONS {self._table(name)}").collect() if self.exists(name) else []
-            superseded = [f"PARTITION (batch = {_quoted(row[0].removeprefix('batch='))})" for row in partitions]
-            self._register(name, batch)
-            if superseded:
-                self.spark.sql(f"ALTER TABLE {self._table(name)} DROP {', '.join(superseded)}")
+        for name, folder in self._write(tables).items():
+            if not (partitions := self._partitions(name)):
+                self._register(name, folder)
+                continue
+            self.spark.sql(f"ALTER TABLE {self._table(name)} {partitions[0]} SET LOCATION {_quoted(folder)}")
+            if partitions[1:]:
+                self.spark.sql(f"ALTER TABLE {self._table(name)} DROP {', '.join(partitions[1:])}")
 
     def create_activity_count_view(self) -> None:
         """Create the view that counts each user's activities."""
@@ -80,25 +83,36 @@ class Store:
     def drop(self) -> None:
         """Drop the view and the tables, each before those that it refers to. Missing ones are no error."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self._table(ACTIVITY_COUNT_VIEW)}")
-        for name in (*_BOOKKEEPING_TABLES, *reversed(CORE_TABLES)):
+        for name in _CHILDREN_FIRST:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
 
-    def _write(self, tables: dict[str, DataFrame]) -> str:
-        batch = uuid4().hex
-
-        def write(name: str) -> None:
-            conform(tables[name], name).write.parquet(self._folder(name, batch))
-
-        side_by_side(self.spark, *(partial(write, name) for name in tables))
-        return batch
-
-    def _register(self, name: str, batch: str) -> None:
-        table, columns, folder = self._table(name), SCHEMAS[name].toDDL(), _quoted(self._folder(name, batch))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (batch STRING)")
-        self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (batch = '{batch}') LOCATION {folder}")
+    def unused_folders(self) -> list[str]:
+        """The batch folders that no table uses: replaced, dropped or left by a failed write. Ask between writes."""
+        used = set()
+        for name in _CHILDREN_FIRST:
+            for partition in self._partitions(name):
+                details = self.spark.sql(f"DESCRIBE EXTENDED {self._table(name)} {partition}").collect()
+                used.add(next(basename(row.data_type) for row in details if row.col_name == "Location"))
+        folders = glob_paths(self.spark, f"{self.location}/{{{','.join(_CHILDREN_FIRST)}}}/batch-*")
+        return [folder for folder in folders if basename(folder) not in used]
+
+    def _write(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        folders = {name: f"{self.location}/{name}/batch-{uuid4().hex}" for name in tables}
+        writes = (partial(conform(rows, name).write.parquet, folders[name]) for name, rows in tables.items())
+        side_by_side(self.spark, *writes)
+        return folders
+
+    def _register(self, name: str, folder: str) -> None:
+        table, batch_no = self._table(name), len(self._partitions(name))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS[name].toDDL()}) USING parquet "
+            f"PARTITIONED BY (batch_no INT) LOCATION {_quoted(f'{self.location}/{name}')}"
+        )
+        self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (batch_no = {batch_no}) LOCATION {_quoted(folder)}")
 
-    def _folder(self, name: str, batch: str) -> str:
-        return f"{self.location}/batches/{name}/{batch}"
+    def _partitions(self, name: str) -> list[str]:
+        found = self.spark.sql(f"SHOW PARTITIONS {self._table(name)}").collect() if self.exists(name) else []
+        return [f"PARTITION (batch_no = {batch_no})" for batch_no in range(len(found))]
 
     def _table(self, name: str) -> str:
         return f"{self.database}.{name}"
