@@ -10,10 +10,16 @@ USERS = [BUSY_USER, "010", "10", "Zoë", "_x", "a b", "𠮷", "ｚ"]
 # Walks start at the default position, on the equator, on the 180th meridian and at the pole.
 _STARTS = [(39.916, 116.397), (39.916, 116.397), (-0.0004, 0.0003), (-16.5, 179.9995), (89.9994, 20.0)]
 # They start in an hour that daylight saving skips, in one that it repeats, before New Year and before 1970.
-_ERAS = [datetime(2008, 3, 9, 1, 30), datetime(2008, 11, 2, 0, 50), datetime(2007, 12, 31, 23), datetime(1969, 12, 31, 23)]
+_ERAS = [
+    datetime(2008, 3, 9, 1, 30),
+    datetime(2008, 11, 2, 0, 50),
+    datetime(2007, 12, 31, 23),
+    datetime(1969, 12, 31, 23),
+]
 _PAUSES_S = [0, 1, 1, 5, 20, 30, 59, 60, 60, 61, 120, 299] * 3 + [300, 301, 3599, 3600]
 _MODES = ["walk"] * 5 + ["Walk", "WALK", "taxi", "Taxi", "bus", "bike", "walk ", "táxi", "步行", "", None]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, 240.5, -1e300]
+_ID_LINES = [*USERS[:2], "10 ", "Zoë\r", "_x\r\r", "", " \t", "112", *USERS[5:], "999"]
 _FILE_NAMES = ["a.plt", "_hidden.plt", ".dot", "b c.PLT", "log.gz", "12:30 [1]*%20#?", "é", "labels.txt"]
 
 # Deliberately corrupted or unusual log lines.
@@ -65,7 +71,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "time_probes": _probes(draw, activities),
         "places": _places(draw),
         "user_folders": [(user,) for user in [*USERS[2:], "no files"]],
-        "labeled_ids": [(line,) for line in [*USERS[:2], "10 ", "Zoë\r", "_x\r\r", "", " \t", "112", *USERS[5:], "999"]],
+        "labeled_ids": [(line,) for line in _ID_LINES],
         "label_files": _label_files(draw, activities),
         "trajectory_files": _log_files(draw, logs),
     }

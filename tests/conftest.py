@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, settings, write_tables
+from tests.support import AS_IF_HUGE, write_tables
+from waymark.runtime import settings
 from waymark.sources.store import Store
 
 

@@ -1,8 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -56,9 +55,10 @@ def at(seconds: int | None) -> datetime | None:
 
 
 def arrow_table(name: str, rows: Iterable[tuple | dict]) -> pa.Table:
-    """Rows of a known table, as tuples of all its columns or as dicts of some."""
+    """Rows of a known table, as tuples of its first columns or as dicts of some."""
     schema = to_arrow_schema(SCHEMAS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -101,22 +101,6 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
         assert_rows(frame, expected.fetchall())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))

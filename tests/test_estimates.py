@@ -39,7 +39,10 @@ def test_rolling_active_users(spark, folder):
 
 def test_user_sketches_merge_when_they_are_no_longer_exact(spark):
     points = spark.range(300_000).selectExpr(
-        "string(id % 100001) AS user_id", "0d AS lat", "0d AS lon", "make_timestamp_ntz(id % 2 + 1, 1, 1, 0, 0, 0) AS date_time"
+        "string(id % 100001) AS user_id",
+        "0d AS lat",
+        "0d AS lon",
+        "make_timestamp_ntz(id % 2 + 1, 1, 1, 0, 0, 0) AS date_time",
     )
     exact = [(0, 0, 1, 150_000, 100_001), (0, 0, 2, 150_000, 100_001), (0, 0, None, 300_000, 100_001)]
     assert_close_user_counts(sketches.approx_users_per_cell(points), exact)

@@ -59,7 +59,7 @@ def test_sliced_windows_equal_plain_ones(skewed, keys):
 
 def test_a_salted_join_equals_a_plain_one(spark, skewed):
     rows = skewed.fillna("other", ["key"])
-    names = spark.createDataFrame([("hot", "a"), ("other", "b"), ("2", "c"), ("absent", "d")], "key STRING, name STRING")
+    names = spark.createDataFrame([("hot", "a"), ("other", "b"), ("2", "c"), ("absent", "d")], ["key", "name"])
     joined = ordered_groups(rows, ["key"], ["time", "id"]).join(names).rows
     assert_rows(joined, rows_of(rows.join(names, "key")))
 

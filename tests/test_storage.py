@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, rows_of, settings, table, write_tables
+from tests.support import assert_rows, at, rows_of, table, write_tables
 from waymark import runtime
 from waymark.jobs import repairs
 from waymark.operators.audits import check_foreign_keys
@@ -61,7 +61,7 @@ def test_scratch_space_is_under_the_checkpoint_folder(spark):
 
 
 def test_a_side_is_broadcast_only_up_to_the_limit(spark, capsys):
-    with settings(spark, {runtime.MAX_BROADCAST_ROWS.key: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with runtime.settings(spark, {runtime.MAX_BROADCAST_ROWS.key: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
         for size in (5, 6):
             spark.range(100).join(runtime.broadcast_if_small(spark.range(size)), "id").explain()
             assert ("Broadcast" in capsys.readouterr().out) == (size == 5)

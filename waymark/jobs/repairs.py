@@ -6,9 +6,9 @@ The input may be read from the very store that is written to. A second run chang
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.readings import is_tagged
 from waymark.operators.ids import assign_ids
 from waymark.operators.tagging import tag_by_interval
+from waymark.operators.tracks import look_up_tags
 from waymark.runtime import broadcast_if_small, materialize
 from waymark.sources.delivery import Delivery
 from waymark.sources.parsing import FILE_KEY
@@ -62,12 +62,8 @@ def undo_double_load(activities: DataFrame, points: DataFrame, store: Store) ->
     such tags count as repeats.
     """
     surplus_activities = _surplus_rows(activities)
-    moves = broadcast_if_small(surplus_activities.withColumnRenamed("id", "activity_id"))
-    # Untagged points bypass the join, which would gather them all under one key.
-    tagged = points.where(is_tagged()).join(moves, "activity_id", "left")
-    tagged = tagged.withColumn("activity_id", F.coalesce("kept_id", "activity_id")).drop("kept_id")
-    retagged = points.where(~is_tagged()).unionByName(tagged)
-
+    retagged = look_up_tags(points, broadcast_if_small(surplus_activities))
+    retagged = retagged.withColumn("activity_id", F.coalesce("kept_id", "activity_id")).drop("kept_id")
     surplus_points = _surplus_rows(retagged)
     store.replace(
         trackpoints=retagged.join(broadcast_if_small(surplus_points), "id", "left_anti"),

@@ -64,14 +64,15 @@ def fit_steps(moves: DataFrame) -> DataFrame:
     steps = moves.withColumn("step", F.col("next_cell") - F.col("cell")).where(_is_short("step"))
     counts = _in_contexts(steps).groupBy("context", "weight", "step").count()
     seen = F.sum("count").over(Window.partitionBy("context"))
-    return counts.select("context", "step", (F.col("weight") * F.col("count") / (seen + _DAMPING)).alias("score"))
+    # Whole numbers add up to the same total in any order, so ties are broken the same way on every run.
+    score = F.floor(1e6 * F.col("weight") * F.col("count") / (seen + _DAMPING))
+    return counts.select("context", "step", score.alias("score"))
 
 
 def predict_steps(model: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add ``predicted_cell``. After a jump it is the cell jumped from, and with nothing to go by the one to the east."""
-    # Decimals add up to the same total in any order, so ties are broken the same way on every run.
-    scores = _in_contexts(moves).join(splittable(model), "context").groupBy("id", "step")
-    totals = scores.agg(F.sum(F.col("score").cast("decimal(8, 6)")).alias("score"))
+    """Add ``predicted_cell``: after a jump the cell jumped from, and with nothing to go by the one to the east."""
+    scores = _in_contexts(moves).join(splittable(model), "context")
+    totals = scores.groupBy("id", "step").agg(F.sum("score").alias("score"))
     best = totals.groupBy("id").agg(F.max(F.struct("score", "step"))["step"].alias("step"))
     step = F.when(_is_short("came_by"), F.coalesce("step", F.lit(1))).otherwise(-F.col("came_by"))
     return moves.join(best, "id", "left").withColumn("predicted_cell", F.col("cell") + step)

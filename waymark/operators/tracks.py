@@ -41,16 +41,23 @@ def track_ends(points: DataFrame) -> DataFrame:
     return tracks.agg(F.count("*").alias("point_count"), F.min(fix).alias("origin"), F.max(fix).alias("destination"))
 
 
+def look_up_tags(points: DataFrame, activities: DataFrame) -> DataFrame:
+    """Add the other columns of the row whose ``id`` a point's tag names, or nulls.
+
+    Untagged points are shuffled by their own id. A plain left join would gather them all under the null key.
+    """
+    names_it = (F.coalesce("activity_id", "id") == F.col("tagged_id")) & is_tagged()
+    return points.join(activities.withColumnRenamed("id", "tagged_id"), names_it, "left").drop("tagged_id")
+
+
 def points_in_context(users: DataFrame, activities: DataFrame, points: DataFrame) -> DataFrame:
     """Every point with its user's flag and its activity's label, which are null if there is no such parent."""
+    reading = ["lat", "lon", "altitude", "date_days", "date_time"]
     label = ["transportation_mode", "start_date_time", "end_date_time"]
-    labels = activities.select(F.col("id").alias("activity_id"), *label)
-    # Untagged points bypass the join, which would gather them all under one key.
-    labelled = points.where(is_tagged()).join(labels, "activity_id", "left")
     return (
-        labelled.unionByName(points.where(~is_tagged()), allowMissingColumns=True)
+        look_up_tags(points, activities.select("id", *label))
         .join(users.withColumnRenamed("id", "user_id"), "user_id", "left")
-        .select("id", "activity_id", "user_id", "has_labels", "lat", "lon", "altitude", "date_days", "date_time", *label)
+        .select("id", "activity_id", "user_id", "has_labels", *reading, *label)
     )
 
 

@@ -28,7 +28,9 @@ SCAN_LABELED_IDS = r"""
 SELECT DISTINCT regexp_replace(line_text, '\r$', '') AS id FROM labeled_ids WHERE regexp_matches(line_text, '\S')"""
 
 SCAN_USER_DIRS = """
-SELECT user_id AS id FROM user_folders UNION SELECT user_id FROM label_files UNION SELECT user_id FROM trajectory_files"""
+SELECT user_id AS id FROM user_folders
+UNION SELECT user_id FROM label_files
+UNION SELECT user_id FROM trajectory_files"""
 
 FLAG_LABELED_USERS = f"SELECT id, id IN ({SCAN_LABELED_IDS}) AS has_labels FROM ({SCAN_USER_DIRS})"
 

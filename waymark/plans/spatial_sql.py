@@ -72,7 +72,8 @@ reached(place, travel_s) USING KEY (place) AS (
 SELECT place[1] AS cell_y, place[2] AS cell_x, travel_s FROM reached"""
 
 # Every timed point with each place that it is inside.
-SIGHTINGS = f"(SELECT place_id, user_id, date_time FROM trackpoints p JOIN places b ON {INSIDE} WHERE date_time NOTNULL)"
+SIGHTINGS = f"""
+(SELECT place_id, user_id, date_time FROM trackpoints p JOIN places b ON {INSIDE} WHERE date_time IS NOT NULL)"""
 
 PLACE_VISITS = f"""
 SELECT place_id, user_id, min(date_time) AS arrived_at, max(date_time) AS left_at, count(*) AS point_count

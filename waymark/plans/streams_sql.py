@@ -16,7 +16,8 @@ SELECT p.*, lower(transportation_mode) AS transportation_mode
 FROM ({ASSIGN_ACTIVITY}) p LEFT JOIN activities a ON a.id = p.activity_id"""
 
 STREAM_LATE_LABELS = f"""
-SELECT a.id AS activity_id, a.user_id, count(*) AS point_count, min(date_time) AS first_time, max(date_time) AS last_time
+SELECT a.id AS activity_id, a.user_id, count(*) AS point_count,
+       min(date_time) AS first_time, max(date_time) AS last_time
 FROM {DISTINCT_STAGED} p JOIN activities a ON {CONTAINS} GROUP BY ALL"""
 
 STREAM_ACTIVITY_COUNTS = """

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import epoch_seconds, period_no, seconds_between
-from waymark.runtime import splittable
 
 # Period lengths in seconds, from 10 minutes to centuries. Each is _FAN_OUT times the one before.
 _FAN_OUT = 64
@@ -24,7 +23,7 @@ def join_containing(
     """
     length_s = seconds_between(start, end)
     fitting = [F.when(length_s <= period_s * _FAN_OUT, period_s) for period_s in _PERIODS_S[:-1]]
-    sized = intervals.where(F.col(start) < F.col(end)).withColumn("period_s", F.coalesce(*fitting, F.lit(_PERIODS_S[-1])))
+    sized = intervals.where(length_s > 0).withColumn("period_s", F.coalesce(*fitting, F.lit(_PERIODS_S[-1])))
     in_use = [row.period_s for row in sized.select("period_s").distinct().collect()]
 
     period_s = F.col("period_s")
@@ -45,7 +44,7 @@ def least_covering(
 
     Thousands of intervals may cover one moment, so no pairs are formed. Each interval is tiled exactly with aligned
     blocks of 1, 2, 4, ... seconds, at most two of each size, and every block keeps only its least value. A moment
-    lies in one block of each size.
+    lies in one block of each size, and a block is asked for no more distinct moments than it has seconds.
     """
     spans = intervals.where(F.col(first) <= F.col(last)).select(
         *keys, value, epoch_seconds(first).alias("from_s"), (epoch_seconds(last) + 1).alias("until_s")
@@ -68,7 +67,7 @@ def least_covering(
     )
     lookups = moments.select(*keys, moment).distinct().withColumn("second", epoch_seconds(moment))
     lookups = lookups.withColumn("level", levels).withColumn("block_no", _block_no(F.col("second")))
-    return lookups.join(splittable(blocks), block).groupBy(*keys, moment).agg(F.min(value).alias(value))
+    return lookups.join(blocks, block).groupBy(*keys, moment).agg(F.min(value).alias(value))
 
 
 def _block_no(second: Column) -> Column:

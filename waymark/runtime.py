@@ -1,8 +1,9 @@
 """What jobs need from their session: size limits, shared scratch space and size-checked broadcasts."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from uuid import uuid4
@@ -31,6 +32,22 @@ MAX_TASK_ROWS = Limit("spark.waymark.maxTaskRows", 500_000)
 MAX_BROADCAST_ROWS = Limit("spark.waymark.maxBroadcastRows", 500_000)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

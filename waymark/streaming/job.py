@@ -1,17 +1,17 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from waymark.runtime import settings
 from waymark.streaming.sinks import AppendTable, UpsertTable
 
-# Rows may be resent or arrive late without limit, so state is never dropped and must live on disk, not on the heap.
-_STATE_SETTINGS = {
+STATE_PARTITIONS_SETTING = "spark.waymark.statePartitions"
+
+_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,9 +36,13 @@ class StreamJob(ABC):
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        with settings(self.spark, self.query_settings()):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
+    def query_settings(self) -> dict[str, object]:
+        """Session settings that hold for this query alone."""
+        return {}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any operator with state."""
         return stream
@@ -71,14 +75,11 @@ class StatefulJob(StreamJob):
     output_mode = "update"
     caches_batches = True
 
+    def query_settings(self) -> dict[str, object]:
+        """Rows may be late without limit, so state is never dropped, and by default is kept on disk.
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+        Every state partition is opened and saved in each batch, so there is one per core unless configured otherwise.
+        """
+        partitions = self.spark.conf.get(STATE_PARTITIONS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        on_disk = {key: self.spark.conf.get(key, value) for key, value in _ON_DISK.items()}
+        return {**on_disk, "spark.sql.shuffle.partitions": partitions}
