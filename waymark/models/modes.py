@@ -4,6 +4,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.functions.clock import period_no, seconds_between
 from waymark.functions.labels import folded_mode, has_start
@@ -14,11 +15,10 @@ from waymark.operators.ids import assign_ids
 from waymark.operators.tracks import activity_tracks, user_tracks
 from waymark.primitives.ordered import OrderedGroups
 from waymark.runtime import materialize
+from waymark.schemas import DOUBLE, LONG, SCHEMAS, schema_of
+from waymark.sources.tables import empty_table
 
-_INFERRED_SCHEMA = (
-    "id LONG, user_id STRING, transportation_mode STRING, start_date_time TIMESTAMP_NTZ, "
-    "end_date_time TIMESTAMP_NTZ, point_count LONG, confidence DOUBLE"
-)
+_INFERRED = StructType([*SCHEMAS["activities"], *schema_of(point_count=LONG, confidence=DOUBLE)])
 
 
 def fit_mode_classifier(examples: DataFrame, keys: list[str]) -> RandomForestClassificationModel | None:
@@ -53,11 +53,11 @@ def infer_unlabeled_activities(
     labels = activities.withColumn("mode_no", mode_no()).where(F.col("mode_no") >= 0)
     labels = labels.select(F.col("id").alias("activity_id"), "mode_no", "start_date_time", "end_date_time")
     inside = (F.col("start_date_time") <= F.col("date_time")) & (F.col("date_time") < F.col("end_date_time"))
-    labelled_tracks = activity_tracks(points.where(is_on_earth())).join(labels).where(inside)
+    labelled_tracks = activity_tracks(points).where(is_on_earth()).join(labels).where(inside)
     examples = _frames(labelled_tracks, ["activity_id", "mode_no"], frame_s).where(F.isnotnull("median_kmh"))
     model = fit_mode_classifier(examples, ["activity_id", "frame_no"])
     if model is None:
-        return users.sparkSession.createDataFrame([], _INFERRED_SCHEMA)
+        return empty_table(users.sparkSession, _INFERRED)
 
     unflagged = users.where(~F.col("has_labels").eqNullSafe(True)).select(F.col("id").alias("user_id"))
     unlabelled = unflagged.join(activities.select("user_id").distinct(), "user_id", "left_anti")

@@ -40,6 +40,6 @@ def motion_features(tracks: OrderedGroups, keys: Sequence[str], *others: Column)
 
 def activity_motion(activities: DataFrame, points: DataFrame) -> DataFrame:
     """The activities that have enough fixes, under the key ``activity_id``, with their motion features."""
-    features = motion_features(activity_tracks(points.where(is_on_earth())), ["activity_id"])
+    features = motion_features(activity_tracks(points).where(is_on_earth()), ["activity_id"])
     described = features.where(F.col("point_count") >= MIN_FIXES)
     return activities.withColumnRenamed("id", "activity_id").join(described, "activity_id")

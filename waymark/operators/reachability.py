@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.clock import seconds_between
 from waymark.functions.geo import DEFAULT_LAT, DEFAULT_LON, cell_index, grid_cell, pack_cell, unpack_cell
-from waymark.functions.readings import GAP_S, is_fix, step_s
+from waymark.functions.readings import GAP_S, step_s
 from waymark.operators.tracks import user_tracks
 from waymark.primitives.medians import middle_values
 from waymark.primitives.ordered import OrderedGroups
@@ -26,8 +26,8 @@ def cell_runs(points: DataFrame, cells_per_degree: int = 100, gap_s: int = GAP_S
     before. ``next_date_time``, ``next_cell`` and ``next_moved_in`` describe the following run, so the runs with
     ``next_moved_in`` are the moves.
     """
-    fixes = points.where(is_fix()).withColumn("cell", pack_cell(*grid_cell(cells_per_degree)))
-    steps = user_tracks(fixes).previous("date_time", "cell", "lat", "lon")
+    tracks = user_tracks(points).with_columns(cell=pack_cell(*grid_cell(cells_per_degree)))
+    steps = tracks.previous("date_time", "cell", "lat", "lon")
     steps = steps.with_columns(moved_in=(step_s() < gap_s).eqNullSafe(True))
     runs = steps.where(~F.col("moved_in") | (F.col("cell") != F.col("prev_cell")))
     return runs.following("date_time", "cell", "moved_in")

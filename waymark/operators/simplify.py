@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.readings import is_fix, is_tagged
+from waymark.functions.readings import is_fix
 from waymark.operators.tracks import activity_tracks
 from waymark.runtime import MAX_TASK_ROWS, broadcast_if_small, materialize
 from waymark.schemas import DOUBLE, LONG, schema_of
@@ -31,13 +31,13 @@ _POINT = schema_of(activity_id=LONG, span_no=LONG, point_no=LONG, id=LONG, x=DOU
 
 def simplify_tracks(points: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
     """The fixes that each activity keeps, numbered by ``seq_no``. Distances are taken in a plane at its first fix."""
-    fixes = points.where(is_tagged() & is_fix())
-    tracks = activity_tracks(fixes).numbered("point_no").first("lat")
+    tracks = activity_tracks(points).where(is_fix())
     x, y = _METRES_PER_DEGREE * F.col("lon") * F.cos(F.radians("first_lat")), _METRES_PER_DEGREE * F.col("lat")
-    spans = tracks.rows.withColumns({"span_no": F.lit(1).cast(LONG), "x": x, "y": y}).select(_POINT.names)
+    fixes = tracks.numbered("point_no").first("lat").rows
+    spans = fixes.withColumns({"span_no": F.lit(1).cast(LONG), "x": x, "y": y}).select(_POINT.names)
 
     max_rows = MAX_TASK_ROWS.get(points.sparkSession)
-    long_tracks = fixes.groupBy("activity_id").count().where(F.col("count") > max_rows)
+    long_tracks = tracks.rows.groupBy("activity_id").count().where(F.col("count") > max_rows)
     if long_count := long_tracks.count():
         spans = materialize(spans.join(broadcast_if_small(long_tracks, long_count), "activity_id", "left"))
         pieces = _cut_long_tracks(spans.where(F.isnotnull("count")), tolerance_m, max_rows)

@@ -40,7 +40,7 @@ def approx_rolling_active_users(points: DataFrame, window_days: int = 30) -> Dat
 def approx_speed_quantiles(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Per mode, the median and high percentiles of the speed between consecutive fixes that have no gap between."""
     modes = activities.where(has_mode()).select(F.col("id").alias("activity_id"), folded_mode())
-    steps = activity_tracks(points.where(is_on_earth())).join(modes).previous("date_time", "lat", "lon").rows
+    steps = activity_tracks(points).where(is_on_earth()).join(modes).previous("date_time", "lat", "lon").rows
     quantiles = {"p50_kmh": 0.5, "p90_kmh": 0.9, "p99_kmh": 0.99}
     speeds = F.percentile_approx(step_km() * HOUR_S / step_s(), list(quantiles.values()), _QUANTILE_ACCURACY)
     segments = steps.where(step_s().between(1, GAP_S - 1))

@@ -59,7 +59,7 @@ def stay_points(
     # The Earth's centre is near no fix, so a user's first fix opens a run.
     initial_state = _state(F.lit([0.0, 0.0, 0.0]), F.lit(0).cast("long"))
     exit_state = _state(F.max_by("anchor", F.when(F.col("opens_run"), F.col("piece_no"))), F.max("last_s"))
-    slicing = plan_slices(fixes, ["user_id"], POINT_ORDER)
+    slicing = plan_slices(points, ["user_id"], POINT_ORDER)
     pieces = walk_in_relay(fixes, slicing, walk, initial_state, exit_state, _hand_over)
 
     run_no = F.count_if("opens_run").over(Window.partitionBy("user_id").orderBy(SLICE, "piece_no"))

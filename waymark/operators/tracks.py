@@ -20,13 +20,16 @@ POINT_ORDER = ("date_time", "id")
 
 
 def activity_tracks(points: DataFrame) -> OrderedGroups:
-    """Group the tagged, timed points by activity."""
-    return ordered_groups(points.where(is_tagged() & is_timed()), ["activity_id"], POINT_ORDER)
+    """Group the tagged, timed points by activity.
+
+    Filter the result rather than the input, so that the search for large groups reads no column but the keys.
+    """
+    return ordered_groups(points.where(is_tagged()), ["activity_id"], POINT_ORDER).where(is_timed())
 
 
 def user_tracks(points: DataFrame) -> OrderedGroups:
     """Group the points that have a time and a position in range by user, whatever their tags."""
-    return ordered_groups(points.where(is_fix()), ["user_id"], POINT_ORDER)
+    return ordered_groups(points, ["user_id"], POINT_ORDER).where(is_fix())
 
 
 def distinct_lines(staged_points: DataFrame) -> DataFrame:
@@ -76,11 +79,11 @@ def next_point(points: DataFrame) -> DataFrame:
 
 def segment_distances(points: DataFrame) -> DataFrame:
     """Give each tagged point its distance from the one before. Points without time or position are passed over."""
-    steps = activity_tracks(points.where(has_finite_position())).previous("lat", "lon").rows
+    steps = activity_tracks(points).where(has_finite_position()).previous("lat", "lon").rows
     return steps.select("id", "user_id", "activity_id", "date_time", step_km().alias("segment_km"))
 
 
 def altitude_steps(points: DataFrame) -> DataFrame:
     """Give each tagged point its climb since the one before. Points without time or altitude are passed over."""
-    steps = activity_tracks(points.where(has_altitude())).previous("altitude").rows
+    steps = activity_tracks(points).where(has_altitude()).previous("altitude").rows
     return steps.select("id", "user_id", "activity_id", "altitude", step_climb().alias("gain"))

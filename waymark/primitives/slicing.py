@@ -6,15 +6,14 @@ They enter the plan as constants: a row's slice depends on nothing but its own v
 the same slices again. The sample decides only how even the work is, never what the result is.
 """
 
-import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from waymark.runtime import MIN_SLICE_ROWS, shuffle_partitions
 
@@ -63,17 +62,17 @@ class Slicing:
         if not self.cuts:
             return rows
         rows = rows.withColumn("_position", F.when(self.is_large(), _position(self.keys, self.order)))
-        cuts_type = ArrayType(rows.schema["_position"].dataType)
+        position_type = rows.schema["_position"].dataType
         for bit in reversed(range(len(self.cuts).bit_length())):
             stride = 2**bit
-            midpoints = ",".join(cut.position for cut in self.cuts[stride - 1 :: 2 * stride])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type), F.shiftright(SLICE, bit + 1))
+            midpoints = _constant_array((cut.position for cut in self.cuts[stride - 1 :: 2 * stride]), position_type)
+            midpoint = F.get(midpoints, F.shiftright(SLICE, bit + 1))
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(midpoint <= F.col("_position"), stride).otherwise(0))
         return rows.drop("_position")
 
     def repeat(self, groups: DataFrame) -> DataFrame:
         """Repeat rows that describe a whole group for each of its slices, so that a join can include the slice."""
-        hashes = F.from_json(F.lit(json.dumps([cut.group for cut in self.cuts])), "array<long>")
+        hashes = _constant_array((str(cut.group) for cut in self.cuts), LongType())
         first = F.array_position(hashes, _group(self.keys)) - 1
         last = len(self.cuts) + 1 - F.array_position(F.reverse(hashes), _group(self.keys))
         slices = F.when(self.is_large(), F.sequence(first, last)).otherwise(F.lit([0]))
@@ -100,6 +99,11 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slicing(keys, order, [Cut(*row) for row in sample if sizes[row.group] >= _LARGE_GROUP_SAMPLES])
 
 
+def _constant_array(json_values: Iterable[str], kind: DataType) -> Column:
+    """One literal, which Spark parses once while planning, instead of an expression per element."""
+    return F.from_json(F.lit(f"[{','.join(json_values)}]"), ArrayType(kind), {"mode": "FAILFAST"})
+
+
 def _group(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 

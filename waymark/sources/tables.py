@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.schemas import SCHEMAS
 
@@ -41,6 +42,6 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(SCHEMAS[name].names).to(SCHEMAS[name])
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table without rows."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser knows to be empty."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from waymark.runtime import glob_paths
 from waymark.schemas import FLAG, LONG, schema_of
+from waymark.sources.tables import empty_table
 
 # Every 16 batches are also written as one part, every 16 such parts again, and so on, so that readers open few.
 _PARTS_PER_MERGE = 16
@@ -55,7 +56,7 @@ class AppendTable:
 
     def _read_parts(self, parts: Sequence[range]) -> DataFrame:
         if not parts:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(min(self._complete_attempts(part)) for part in parts))
 
     def _complete_attempts(self, part: range) -> list[str]:
