@@ -1,6 +1,7 @@
 """The store, the relational copy and the repairs that rewrite tables in place."""
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,26 @@ def test_a_relational_copy_replaces_the_last_one_and_keeps_every_value(spark, tm
         assert_rows(database.read(name), rows_of(source.read(name)))
 
 
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.usefixtures("jvm_in_new_york")
+def test_a_relational_copy_keeps_wall_clock_times_around_daylight_saving(spark, tmp_path):
+    times = [datetime(2008, *day, hour, 30) for day in [(11, 2), (3, 9)] for hour in range(9)]
+    activities = [(number, "u", "walk", time, None) for number, time in enumerate(times)]
+    database = Database.configured(spark)
+    database.replace_tables(ParquetFolder(spark, write_tables(tmp_path, {"activities": activities})))
+    assert_rows(database.read("activities"), activities)
+    stored_hours = '(SELECT "id", HOUR("start_date_time") AS h FROM activities WHERE "id" < 9) hours'
+    assert_rows(spark.read.jdbc(database.url, stored_hours), enumerate(range(9)))
+
+
 def test_retagging_in_place_changes_only_tags_and_only_once(filled):
     def retag():
         return repairs.retag_trackpoints(filled.read("activities"), filled.read("trackpoints"), filled)

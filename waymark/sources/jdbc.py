@@ -1,15 +1,22 @@
-"""The three core tables in a relational database."""
+"""The three core tables in a relational database.
+
+Two kinds of value cannot travel as they are, and get an extra column that is otherwise null. Many databases have no
+NaN or infinity, so such a number is stored as null with its sign (0 for NaN) in ``<name>_infinity``. JDBC passes times
+through the JVM's time zone, so one that daylight saving skips there is stored ``<name>_shift_s`` seconds later.
+"""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from waymark.functions.clock import seconds_between
 from waymark.functions.readings import is_finite
 from waymark.runtime import is_local, scratch_folder
-from waymark.schemas import CORE_TABLES, DOUBLE, LONG, SCHEMAS
+from waymark.schemas import CORE_TABLES, DOUBLE, LONG, SCHEMAS, TIME
 from waymark.sources.tables import Tables, conform
 
 URL_SETTING = "spark.waymark.jdbc.url"
@@ -22,8 +29,7 @@ _USER_KEY_WIDTH = 30
 class Database:
     """A database that is reached over JDBC, with at most ``connections`` connections per table.
 
-    ``properties`` are passed to Spark's JDBC source, for instance ``user`` and ``password``. Many databases have no
-    NaN or infinity, so such a value is stored as null, with its sign (0 for NaN) in the column ``<name>_infinity``.
+    ``properties`` are passed to Spark's JDBC source, for instance ``user`` and ``password``.
     """
 
     spark: SparkSession
@@ -51,19 +57,12 @@ class Database:
 
         A writing task that is lost just after its commit inserts its rows again, so rows are made distinct.
         """
-        rows = self._load(name, **self._id_ranges(name))
-        for number in _numbers(name):
-            rows = rows.withColumn(number, F.coalesce(number, F.col(f"{number}_infinity") * math.inf))
-        return conform(rows, name).distinct()
+        return conform(_decoded(self._load(name, **self._id_ranges(name)), name), name).distinct()
 
     def _write(self, name: str, rows: DataFrame) -> None:
-        for number in _numbers(name):
-            sign = F.nanvl(F.signum(number), F.lit(0.0)).cast("int")
-            rows = rows.withColumn(f"{number}_infinity", F.when(~is_finite(number), sign))
-            rows = rows.withColumn(number, F.when(is_finite(number), F.col(number)))
         user_key = "id" if name == "users" else "user_id"
         width = rows.agg(F.greatest(F.max(F.octet_length(user_key)), F.lit(_USER_KEY_WIDTH))).first()[0]
-        rows.write.format("jdbc").mode("overwrite").options(
+        _encoded(rows, name).write.format("jdbc").mode("overwrite").options(
             **self._options(name), createTableColumnTypes=f"{user_key} VARCHAR({width})", numPartitions=self.connections
         ).save()
 
@@ -84,5 +83,32 @@ class Database:
         return {**batching, **self.properties, "url": self.url, "dbtable": table, "preferTimestampNTZ": True}
 
 
-def _numbers(table: str) -> list[str]:
-    return [column.name for column in SCHEMAS[table] if column.dataType == DOUBLE]
+def _encoded(rows: DataFrame, table: str) -> DataFrame:
+    for name in _columns(table, DOUBLE):
+        sign = F.nanvl(F.signum(name), F.lit(0.0)).cast("int")
+        rows = rows.withColumn(f"{name}_infinity", F.when(~is_finite(name), sign))
+        rows = rows.withColumn(name, F.when(is_finite(name), F.col(name)))
+    for name in _columns(table, TIME):
+        # Spark takes a wall-clock time for UTC, and the database stores that instant's time in the JVM's zone.
+        as_utc = F.convert_timezone(_jvm_zone(), F.lit("UTC"), name)
+        shift_s = seconds_between(name, F.convert_timezone(F.lit("UTC"), _jvm_zone(), as_utc))
+        rows = rows.withColumn(f"{name}_shift_s", F.nullifzero(shift_s)).withColumn(name, as_utc)
+    return rows
+
+
+def _decoded(rows: DataFrame, table: str) -> DataFrame:
+    for name in _columns(table, DOUBLE):
+        rows = rows.withColumn(name, F.coalesce(name, F.col(f"{name}_infinity") * math.inf))
+    for name in _columns(table, TIME):
+        shift = F.zeroifnull(f"{name}_shift_s").cast("interval second")
+        rows = rows.withColumn(name, F.convert_timezone(F.lit("UTC"), _jvm_zone(), name) - shift)
+    return rows
+
+
+def _columns(table: str, kind: DataType) -> list[str]:
+    return [column.name for column in SCHEMAS[table] if column.dataType == kind]
+
+
+def _jvm_zone() -> Column:
+    """The zone of whichever executor evaluates it."""
+    return F.java_method(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
