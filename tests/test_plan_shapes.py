@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.awkward import BUSY_ACTIVITY
 from waymark.plans import activities, maintenance, questions, spatial, tracks
 
 
@@ -58,3 +59,8 @@ def test_without_large_groups_the_points_are_shuffled_once(plan_of, sample_folde
 @pytest.mark.usefixtures("as_if_huge")
 def test_large_groups_are_shuffled_by_slice(plan_of, awkward_folder, query):
     assert re.search(r"hashpartitioning\(\w+#\w+, slice_no#", plan_of(query, awkward_folder))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_summaries_of_slices_read_only_the_large_groups(plan_of, awkward_folder):
+    assert f"EqualTo(activity_id,{BUSY_ACTIVITY})" in plan_of(tracks.labeled_points, awkward_folder)

@@ -15,6 +15,7 @@ from waymark.primitives.intervals import join_containing, least_covering
 from waymark.primitives.medians import middle_values
 from waymark.primitives.ordered import ordered_groups
 from waymark.primitives.slicing import SLICE, plan_slices
+from waymark.runtime import settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -64,6 +65,15 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed):
     assert_rows(joined, rows_of(rows.join(names, "key")))
 
 
+def test_thousands_of_slices_and_a_join_key_of_another_type(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 4000}):
+        groups = ordered_groups(rows, ["key"], ["id"])
+    assert len(groups.slicing.cuts) > 20_000
+    hot = groups.join(spark.createDataFrame([(-1,)], "key INT")).previous("id").numbered("n").rows
+    assert_rows(hot, [(-1, 3 * n, 3 * n - 3 if n else None, n + 1) for n in range(30_000)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = random.Random(1).sample(range(400), 400)
     star = range(1000, 1200)

@@ -55,8 +55,11 @@ class OrderedGroups:
 
     def join(self, groups: DataFrame) -> "OrderedGroups":
         """Keep the groups that have a row in a table of groups, and add its columns. The slices salt the join."""
-        repeated = self.slicing.repeat(groups) if self.slicing.cuts else groups
-        return replace(self, _rows=self._rows.join(repeated, self._part))
+        if self.slicing.cuts:
+            # Large groups are known by the hash of their keys, which depends on the keys' types.
+            keys = {key: F.col(key).try_cast(self._rows.schema[key].dataType) for key in self.slicing.keys}
+            groups = self.slicing.repeat(groups.withColumns(keys))
+        return replace(self, _rows=self._rows.join(groups, self._part))
 
     def regroup(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """Put rows derived from these into the same groups in another order. Only large groups are sampled again."""

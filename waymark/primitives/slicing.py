@@ -68,7 +68,8 @@ class Slicing:
             midpoints = _constant_array((cut.position for cut in self.cuts[stride - 1 :: 2 * stride]), position_type)
             midpoint = F.get(midpoints, F.shiftright(SLICE, bit + 1))
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(midpoint <= F.col("_position"), stride).otherwise(0))
-        return rows.drop("_position")
+        # Catalyst traces a join key back through projections, doubling its size at each step. A generator stops that.
+        return rows.drop("_position").withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def repeat(self, groups: DataFrame) -> DataFrame:
         """Repeat rows that describe a whole group for each of its slices, so that a join can include the slice."""
