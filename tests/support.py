@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from waymark.runtime import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, MIN_SLICE_ROWS
+from waymark.runtime import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, MIN_SLICE_ROWS, TILE_ROWS
 from waymark.schemas import SCHEMAS
 
 INPUT_TABLES = (
@@ -42,6 +42,7 @@ AS_IF_HUGE = {
     MIN_SLICE_ROWS.key: 1,
     MAX_TASK_ROWS.key: 50,
     MAX_BROADCAST_ROWS.key: 0,
+    TILE_ROWS.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 17,
 }

@@ -30,6 +30,8 @@ MIN_SLICE_ROWS = Limit("spark.waymark.minSliceRows", 10_000)
 MAX_TASK_ROWS = Limit("spark.waymark.maxTaskRows", 500_000)
 # The most rows that are sent to every executor.
 MAX_BROADCAST_ROWS = Limit("spark.waymark.maxBroadcastRows", 500_000)
+# A join key with more rows than this on one side is cut into tiles.
+TILE_ROWS = Limit("spark.waymark.tileRows", 256)
 
 
 @contextmanager
