@@ -1,11 +1,14 @@
 """The corpus operators as ready-made queries over a folder of ``<table>.parquet`` files."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm import backoff, embeddings, licenses, mixing, quality, simhash, toxicity
+from waymark.llm import backoff, embeddings, extraction, licenses, mixing, pii, quality, simhash, toxicity
 from waymark.llm.bpe import BytePairTokenizer
 from waymark.llm.license_templates import BASE_TEMPLATES, TEMPLATES
+from waymark.llm.starter_pages import starter_pages
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -14,6 +17,7 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+SURROGATE_KEY_SETTING = "spark.waymark.surrogateSecret"
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +64,13 @@ def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_duplicate_vectors(_read(spark, folder, "embeddings"))
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by an extractor trained on the starter pages."""
+    text = extraction.fit_extractor(starter_pages(spark)).main_text("html")
+    texts = _read(spark, folder, "pages").select("page_id", "url", text.alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence labels, where its base statements stand, and the score of its best match."""
     documents = _read(spark, folder, "documents")
@@ -96,6 +107,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and what was replaced."""
+    return pii.replace_personal_data(_read(spark, folder, "documents").select("doc_id", "text"), surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates or, with a warning, a public one that is fit only for trials."""
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    warnings.warn(f"{SURROGATE_KEY_SETTING} is not set, so surrogates are drawn with a public key.", stacklevel=2)
+    return "public trial key"
+
+
 def fit_toxicity_on_folder(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model of a folder's documents and of the four fifths of its labels that are not held out."""
     labels = _read(spark, folder, "labels").where(~_is_held_out())
