@@ -28,6 +28,8 @@ _MIN_TOXIC_TEXTS = 3
 _MIN_LIFT = 4
 # Every term counts as seen this often in clean texts, which drives weights without support to zero.
 _PRIOR_CLEAN_COUNT = 2.0
+# A penalty on squared weights, so that terms which occur together share the blame.
+_RIDGE = 5.0
 _EM_STEPS = 300
 
 
@@ -129,7 +131,8 @@ def _fit_noisy_or(occurrences: pa.Table, toxic_count: int, clean_count: int) ->
     weights, leak = np.full(len(terms), 0.01), 0.01
     for _ in range(_EM_STEPS):
         blame = -1 / np.expm1(-leak - np.bincount(text_nos, counts * weights[term_nos], toxic_count))
-        weights *= np.bincount(term_nos, counts * blame[text_nos], len(terms)) / exposure
+        hits = weights * np.bincount(term_nos, counts * blame[text_nos], len(terms))
+        weights = 2 * hits / (exposure + np.sqrt(exposure**2 + 4 * _RIDGE * hits))
         # However many examples are toxic, a text without any telling term stays below the threshold.
         leak = min((leak * blame.sum() + 0.5) / (toxic_count + clean_count + 1), 0.5)
     return {term: float(weight) for term, weight in zip(terms, weights) if weight > 1e-4}, float(leak)
