@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -11,6 +13,7 @@ from pyspark.sql.types import DataType
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ROWS_AT_ONCE = 256
+_SLICE_BYTES = 2**23
 
 
 def whole_text(column: str) -> Column:
@@ -45,6 +48,24 @@ def mapped(values: Column, start: Callable[[], Callable], returns: str) -> Colum
     return F.arrow_udf(apply, result_type)(values)
 
 
+def mapped_texts(texts: Column, start: Callable[[], Callable], returns: str, slice_bytes: int = _SLICE_BYTES) -> Column:
+    """Like :func:`mapped`, for a function from an Arrow array of about ``slice_bytes`` of texts to another array."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = start()
+        for batch in batches:
+            yield from (function(batch[rows]) for rows in slices_by_size(batch, slice_bytes))
+
+    return F.arrow_udf(apply, returns)(texts)
+
+
+def slices_by_size(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> list[slice]:
+    """Consecutive ranges of whole texts with about so many bytes each."""
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
+    _, firsts, sizes = np.unique(numbers, return_index=True, return_counts=True)
+    return [slice(first, first + size) for first, size in zip(firsts.tolist(), sizes.tolist())]
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The input's columns as the struct ``row``, beside working columns whose names can thus not clash with them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

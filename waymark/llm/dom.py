@@ -41,8 +41,14 @@ def parse_page(html: str) -> list[Node]:
     return builder.nodes
 
 
+def _is_block(tag: str) -> bool:
+    """Custom elements, whose names have a hyphen, count as blocks."""
+    return tag in _BLOCKS or "-" in tag
+
+
 class _Open(NamedTuple):
     tag: str
+    block_tag: str
     block: int
     is_hidden: bool
     is_link: bool
@@ -54,7 +60,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node("body", -1)]
-        self._open = [_Open("body", 0, False, False)]
+        self._open = [_Open("body", "body", 0, False, False)]
         self._depths_of: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -64,23 +70,23 @@ class _TreeBuilder(HTMLParser):
             return self.handle_endtag("title" if tag == "body" else tag)
         if tag in _BLOCKS:
             for ended in ("p", *_ENDED_BY.get(tag, "").split()):
-                if self.nodes[self._open[-1].block].tag == ended and not self._open[-1].is_hidden:
+                if self._open[-1].block_tag == ended:
                     self.handle_endtag(ended)
         values, outer = dict(attrs), self._open[-1]
         hides = tag in _NOT_PROSE or "hidden" in values or _HIDING_STYLE.search(values.get("style") or "")
         block, is_hidden = outer.block, outer.is_hidden or bool(hides)
-        if (tag in _BLOCKS or "-" in tag) and not is_hidden:
+        if _is_block(tag) and not is_hidden:
             self.end_text()
             names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
             block = len(self.nodes)
             self.nodes.append(Node(tag, outer.block, names))
         self._depths_of[tag].append(len(self._open))
-        self._open.append(_Open(tag, block, is_hidden, outer.is_link or (tag == "a" and "href" in values)))
+        is_link = outer.is_link or (tag == "a" and "href" in values)
+        self._open.append(_Open(tag, tag if _is_block(tag) else outer.block_tag, block, is_hidden, is_link))
 
     def handle_endtag(self, tag: str) -> None:
-        inner, depths = self._open[-1], self._depths_of[tag]
-        is_block = tag in _BLOCKS or "-" in tag
-        if (is_block or tag in ("br", "hr")) and not inner.is_hidden and (depths or tag in ("p", "br", "hr")):
+        inner, depths, is_block = self._open[-1], self._depths_of[tag], _is_block(tag)
+        if ((is_block and depths) or tag in ("p", "br", "hr")) and not inner.is_hidden:
             self.end_text()
         # An inline element cannot end a block that began inside it.
         if depths and (is_block or self._open[depths[-1]].block == inner.block):

@@ -11,15 +11,18 @@ from difflib import SequenceMatcher
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import mapped, whole_text
+from waymark.llm.columns import mapped, mapped_texts, whole_text
 from waymark.llm.dom import Node, parse_page
 from waymark.llm.page_features import describe_nodes
-from waymark.llm.tree_model import Forest, TreeModel, fit_tree_model
+from waymark.llm.tree_model import Forest, TreeModel, fit_tree_model, renumbered
 
 _STATES = _FRAME, _ARTICLE, _CLUTTER = range(3)
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "probability": pa.float64()}))
+_BYTES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -33,21 +36,23 @@ class Extractor:
 
         Character references are decoded and white space is collapsed. Block elements and line breaks end a block.
         """
-        return mapped(whole_text(html), self._scorer, "array<struct<text: string, probability: double>>")
+        blocks = "array<struct<text: string, probability: double>>"
+        return mapped_texts(whole_text(html), self._scorer, blocks, _BYTES_AT_ONCE)
 
     def main_text(self, html: str, min_probability: float = 0.5) -> Column:
         """The article's blocks, one per line; empty if there are none."""
         kept = F.filter(self.blocks(html), lambda block: block["probability"] >= min_probability)
         return F.array_join(kept["text"], "\n")
 
-    def _scorer(self) -> Callable[[str], list[tuple[str, float]]]:
-        potential = lru_cache(2**14)(self.model.potential)
+    def _scorer(self) -> Callable[[pa.Array], pa.Array]:
+        potential = lru_cache(2**14)(lambda traits: self.model.potential(traits.features()))
 
-        def score(html: str) -> list[tuple[str, float]]:
-            nodes = parse_page(html)
-            potentials = np.array([potential(features) for features in describe_nodes(nodes)])
-            marginals = Forest([node.parent for node in nodes]).edge_marginals(potentials)[:, :, _ARTICLE].sum(axis=1)
-            return [(node.text, marginal) for node, marginal in zip(nodes, marginals.tolist()) if node.text]
+        def score(pages: pa.Array) -> pa.Array:
+            trees = list(map(parse_page, pages.to_pylist()))
+            forest = Forest(renumbered([node.parent for node in tree] for tree in trees))
+            potentials = np.array([potential(traits) for tree in trees for traits in describe_nodes(tree)])
+            marginals = iter(forest.edge_marginals(potentials)[:, :, _ARTICLE].sum(axis=1).tolist())
+            return pa.array([[(n.text, p) for n, p in zip(tree, marginals) if n.text] for tree in trees], _BLOCKS)
 
         return score
 
@@ -59,23 +64,21 @@ def fit_extractor(labelled_pages: DataFrame, max_pages: int = 1_000) -> Extracto
     """
     pages = labelled_pages.select("html", "main_text").dropna()
     chosen = pages.orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
-    tree = "array<struct<parent: int, features: array<string>, state: int>>"
-    labelled = mapped(F.array(whole_text("html"), whole_text("main_text")), lambda: _labelled_tree, tree)
-    parents, features, states = [], [], []
-    for (nodes,) in sorted(chosen.select(labelled).collect()):
-        first = len(parents)
-        parents += [-1, *(first + node.parent for node in nodes[1:])]
-        features += [tuple(node.features) for node in nodes]
-        states += [node.state for node in nodes]
-    if not parents:
+    nodes = "array<struct<parent: int, features: array<string>, state: int>>"
+    labelled = mapped(F.array(whole_text("html"), whole_text("main_text")), lambda: _labelled_tree, nodes)
+    trees = sorted(tree for (tree,) in chosen.select(labelled).collect())
+    if not trees:
         raise ValueError("There are no labelled pages to learn from")
+    parents = renumbered([node.parent for node in tree] for tree in trees)
+    features, states = zip(*((tuple(node.features), node.state) for tree in trees for node in tree))
     return Extractor(fit_tree_model(parents, features, states, len(_STATES)))
 
 
 def _labelled_tree(page: list[str]) -> list[tuple[int, tuple[str, ...], int]]:
     html, main_text = page
     nodes = parse_page(html)
-    return list(zip([node.parent for node in nodes], describe_nodes(nodes), _states(nodes, main_text.split("\n"))))
+    described = zip(nodes, describe_nodes(nodes), _states(nodes, main_text.split("\n")))
+    return [(node.parent, traits.features(), state) for node, traits, state in described]
 
 
 def _states(nodes: list[Node], main_blocks: list[str]) -> list[int]:

@@ -1,7 +1,8 @@
 """Describe each node of a page by its markup, its text and where it stands. What these are worth is learned."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from typing import NamedTuple
 
 from waymark.llm.dom import TEXT, Node
 
@@ -17,45 +18,80 @@ _MARKS = {
     "header": frozenset("head header top".split()),
     "content": frozenset("article content entry main post story".split()),
 }
-_NAME = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d[a-z\d]*[a-z])|[A-Z]+")
+# The words of "site-footer" and "cookieBanner", but not the letters in a generated name such as "x7ad3f".
+_NAME = re.compile(r"(?<![a-z\d])[a-z]++(?!\d+[a-z])|[A-Z][a-z]+|[A-Z]+")
 
 
-def describe_nodes(nodes: list[Node]) -> list[tuple[str, ...]]:
-    """A few categorical features per node."""
+class Traits(NamedTuple):
+    """What is known of a node. ``to_core`` and ``to_story`` say where it stands to the likeliest places of prose."""
+
+    tag: str
+    mark: str
+    zone: str
+    to_core: str
+    to_story: str
+    linked_thirds: int
+    size_class: int
+    is_usual: bool
+    is_whole_page: bool
+    page_has_landmark: bool
+    page_has_title: bool
+
+    def features(self) -> tuple[str, ...]:
+        if not self.size_class:
+            return ("empty",)
+        return (
+            f"leaf={self.tag.startswith(TEXT)}",
+            f"tag={self.tag}",
+            f"usual={self.is_usual},{self.tag}",
+            f"mark={self.mark},{self.zone}",
+            f"zone={self.zone}",
+            f"landmark={self.page_has_landmark},{self.zone}",
+            f"story={self.to_story},{self.page_has_title}",
+            f"place={self.to_core},{self.to_story}",
+            f"place={self.to_core},{self.to_story},{self.zone}",
+            f"links={self.linked_thirds},{self.to_story}",
+            f"links={self.linked_thirds},{self.zone}",
+            f"size={self.size_class},{self.zone}",
+            f"whole={self.is_whole_page},{self.zone}",
+        )
+
+
+def describe_nodes(nodes: list[Node]) -> list[Traits]:
+    """The traits of each node. One is usual if its like hold most of its parent's text."""
     chars, links, last = _subtree_totals(nodes)
-    marks = [_mark(node) for node in nodes]
+    mark_of = {markup: _mark(*markup) for markup in {(node.tag, node.names) for node in nodes}}
+    marks = [mark_of[node.tag, node.names] for node in nodes]
+    for number in _threads(nodes, chars):
+        marks[number] = "thread" if marks[number] == "none" else marks[number]
     zones = _zones(nodes, marks, chars)
-    core, story = _core_and_story(nodes, zones, last)
+    core, story, has_title = _core_and_story(nodes, zones, last)
     has_landmark = any(zone == "content" and node.text for node, zone in zip(nodes, zones))
-    chars_of_kind: Counter = Counter()
+    chars_of_like: dict[tuple, int] = defaultdict(int)
     for node, size in zip(nodes, chars):
-        chars_of_kind[node.parent, node.tag, node.names] += size
+        chars_of_like[node.parent, node.tag, node.names] += size
 
     def relation(number: int, other: int) -> str:
         if number <= other <= last[number]:
             return "same" if number == other else "above"
         return "before" if number < other else "inside" if number <= last[other] else "after"
 
-    described = []
-    for number, (node, size, zone) in enumerate(zip(nodes, chars, zones)):
-        tag = f"{TEXT}:{nodes[node.parent].tag}" if node.text else node.tag
-        place = f"{relation(number, core)},{relation(number, story)}"
-        linked = (3 * links[number] + size // 2) // max(size, 1)
-        is_usual = 2 * chars_of_kind[node.parent, node.tag, node.names] > chars[max(node.parent, 0)]
-        features = (
-            f"leaf={bool(node.text)}",
-            f"tag={tag}",
-            f"usual={is_usual},{tag}",
-            f"mark={marks[number]},{zone}",
-            f"zone={zone}",
-            f"landmark={has_landmark},{zone}",
-            f"place={place}",
-            f"place={place},{zone}",
-            f"links={linked},{zone}",
-            f"size={min(size.bit_length() // 2, 5)},{zone}",
+    return [
+        Traits(
+            f"{TEXT}:{nodes[parent].tag}" if text else tag,
+            marks[number],
+            zones[number],
+            relation(number, core),
+            relation(number, story),
+            (3 * links[number] + size // 2) // (size or 1),
+            min((size.bit_length() + 1) // 2, 6),
+            2 * chars_of_like[parent, tag, names] > chars[parent],
+            size == chars[0],
+            has_landmark,
+            has_title,
         )
-        described.append(features if size else ("empty",))
-    return described
+        for number, ((tag, parent, names, text, _), size) in enumerate(zip(nodes, chars))
+    ]
 
 
 def _subtree_totals(nodes: list[Node]) -> tuple[list[int], list[int], list[int]]:
@@ -70,12 +106,22 @@ def _subtree_totals(nodes: list[Node]) -> tuple[list[int], list[int], list[int]]
     return chars, links, last
 
 
-def _mark(node: Node) -> str:
-    names = [node.tag, *map(str.lower, _NAME.findall(node.names))] if node.names else [node.tag]
-    for mark, known in _MARKS.items():
-        if not known.isdisjoint(names):
-            return mark
-    return "none"
+def _mark(tag: str, names: str) -> str:
+    words = [tag, *map(str.lower, _NAME.findall(names))]
+    marks = [mark for mark, known in _MARKS.items() if not known.isdisjoint(words)] or ["none"]
+    return "mixed" if marks == ["clutter", "content"] else marks[0]
+
+
+def _threads(nodes: list[Node], chars: list[int]) -> list[int]:
+    """The elements that consist mostly of several posts: a short line, such as a name, with more text after it."""
+    posts: dict[int, list[int]] = defaultdict(list)
+    opening = None
+    for node, size in zip(reversed(nodes), reversed(chars)):
+        if node.text:
+            opening = len(node.text) if len(node.text) < 40 and not nodes[node.parent].tag.startswith("h") else None
+        elif opening and size > opening and node.tag in ("article", "div", "li"):
+            posts[node.parent].append(size)
+    return [parent for parent, sizes in posts.items() if len(sizes) > 1 and 2 * sum(sizes) > chars[parent]]
 
 
 def _zones(nodes: list[Node], marks: list[str], chars: list[int]) -> list[str]:
@@ -86,15 +132,17 @@ def _zones(nodes: list[Node], marks: list[str], chars: list[int]) -> list[str]:
     zones = ["none"]
     for number in range(1, len(nodes)):
         outer, mark = zones[nodes[number].parent], marks[number]
+        if mark == "mixed":
+            mark = "content" if holds_title[number] else "clutter"
         is_frame = mark == "clutter" and holds_title[number] and 3 * chars[number] > chars[0]
         is_void = is_frame or mark == "none" or outer == "clutter" or (mark, outer) == ("header", "content")
         zones.append(outer if is_void else mark)
     return zones
 
 
-def _core_and_story(nodes: list[Node], zones: list[str], last: list[int]) -> tuple[int, int]:
-    """The element with most prose in its own paragraphs, and the least one that holds both that and its title."""
-    worth = {"clutter": 0.001, "header": 0.1, "none": 1, "content": 5}
+def _core_and_story(nodes: list[Node], zones: list[str], last: list[int]) -> tuple[int, int, bool]:
+    """The element with most prose in its own paragraphs, the least one that also holds its title, and if it has one."""
+    worth = {"clutter": 0.001, "header": 0.1, "thread": 0.1, "none": 1, "content": 5}
     prose = [0.0] * len(nodes)
     for node, zone in zip(nodes, zones):
         if node.text:
@@ -104,7 +152,7 @@ def _core_and_story(nodes: list[Node], zones: list[str], last: list[int]) -> tup
                 prose[holder.parent] += amount * (1 if holder.tag == "p" else 0.7)
                 prose[holder.parent] += 200 * worth[zone] * (holder.tag == "h1")
     core = story = max(range(len(nodes)), key=prose.__getitem__)
-    title = max((number for number in range(last[core] + 1) if nodes[number].tag == "h1"), default=core)
-    while story > title and zones[title] in ("none", "content"):
+    titles = [at for at in range(last[core] + 1) if nodes[at].tag == "h1" and zones[at] in ("none", "content")]
+    while titles and story > titles[-1]:
         story = nodes[story].parent
-    return core, story
+    return core, story, bool(titles)

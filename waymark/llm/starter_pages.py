@@ -50,15 +50,16 @@ class _Layout:
         self._longest = random.choice([40, 120] if self._style == "anonymous" else [2, 10, 40, 120])
 
     def page(self) -> str:
-        if self._chance(0.06):
-            return self._some(0.5, self._title) + self._body()
+        if self._chance(0.1):
+            bare = self._main(20) if self._chance(0.4) else self._some(0.5, self._title) + self._body()
+            return "<div>" * self._random.choice([0, 0, 1, 5]) + bare
+        if self._style == "anonymous" and self._chance(0.3):
+            top, side, bottom = (self._some(0.6, self._links, self._stray) for _ in range(3))
+            return f"<table><tr><td>{top}<tr><td>{side}<td>{self._title()}{self._body()}<tr><td>{bottom}</table>"
         top = self._some(0.6, self._header, self._menu, self._notice, self._advert) + self._some(0.15, self._stray)
         middle = self._some(0.2, self._sidebar) + self._article() + self._some(0.4, self._comments, self._sidebar)
-        if self._chance(0.5):
-            middle = self._part("frame", middle)
-        elif self._chance(0.2):
-            middle = f"<table><tr><td>{self._links()}<td>{middle}</table>"
-        page = top + middle + self._some(0.2, self._form, self._advert, self._stray) + self._some(0.8, self._footer)
+        bottom = self._some(0.2, self._form, self._advert, self._stray) + self._some(0.8, self._footer)
+        page = top + (self._part("frame", middle) if self._chance(0.5) else middle) + bottom
         return self._random.choices(["{}", "<div>{}</div>"], [2, 1])[0].format(page)
 
     def _article(self) -> str:
@@ -66,9 +67,11 @@ class _Layout:
         title = self._part("heading", title) if self._chance(0.2) else title
         sections = self._random.choice([0, 0, 0, 1, 3])
         body = "".join(self._part("section", self._body()) for _ in range(sections)) or self._body()
-        after = self._some(0.15, self._menu, self._form)
+        after = self._some(0.15, self._menu, self._form, self._comments)
         if self._style != "anonymous":
-            after += self._some(0.15, self._footer, self._sidebar, self._comments)
+            after += self._some(0.15, self._footer, self._sidebar)
+            if self._chance(0.12):
+                return title + body + after
         return self._part("article", title + body + after)
 
     def _title(self) -> str:
@@ -92,8 +95,8 @@ class _Layout:
         return f"<{tag}>{self._main(10)}</{tag}>"
 
     def _header(self) -> str:
-        name = self._random.choice(["<div>{}</div>", '<h1><a href="/">{}</a></h1>', "<p>{}</p>"]).format(self._words(4))
-        return self._part("header", name + self._some(0.5, self._menu))
+        name = self._random.choice(["<div>{}</div>", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', "<p>{}</p>"])
+        return self._part("header", name.format(self._words(4)) + self._some(0.5, self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
@@ -119,7 +122,8 @@ class _Layout:
         return self._part("footer", self._stray() + self._some(0.5, self._links))
 
     def _stray(self) -> str:
-        return self._random.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(self._words(25))
+        most = 25 if self._style == "anonymous" or self._chance(0.7) else 300
+        return self._random.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(self._words(most))
 
     def _links(self) -> str:
         links = [f'<a href="/">{self._words(5)}</a>' for _ in range(self._random.randint(2, 7))]

@@ -4,14 +4,14 @@ Each node has a table of log potentials over its parent's state and its own, whi
 per feature. A root's missing parent is in state 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 150
-_STEP_SIZE = 0.15
-_L2 = 0.05
+_STEPS = 100
+_STEP_SIZE = 0.2
+_L2 = 1.0
 
 
 class Forest:
@@ -43,6 +43,14 @@ class Forest:
         return joint
 
 
+def renumbered(trees: Iterable[Sequence[int]]) -> list[int]:
+    """The parents of several trees, each numbered from 0, in one numbering."""
+    parents: list[int] = []
+    for tree in trees:
+        parents += [parent if parent < 0 else parent + len(parents) for parent in tree]
+    return parents
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A table of log potentials per feature. Features that were not seen in training add nothing."""
