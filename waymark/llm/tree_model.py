@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 100
+_STEPS = 250
 _STEP_SIZE = 0.2
 _L2 = 1.0
 
