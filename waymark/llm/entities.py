@@ -47,7 +47,8 @@ KINDS = {
         rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,127}}+@(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}"
         r"[A-Za-zΆ-ӿ]{2,24}",
     ),
-    "card": Kind("", r"(?<!\d\.)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5})"),
+    # A number whose check digit or network is wrong may be a mistyped card, so neither is asked for.
+    "card": Kind("", r"(?<!\d\.)(?!(?:[12][089]\d\d ){3})(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5})"),
     "ssn": Kind("", r"\d{3}-\d\d-\d{4}"),
     "ipv4": Kind("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "phone": Kind(
