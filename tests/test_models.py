@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duck, rows_of
+from tests.support import assert_rows, at, duck, rows_of, table
+from waymark.functions.clock import DAY_S
 from waymark.functions.labels import COMMON_MODES
-from waymark.models import duration, modes
+from waymark.functions.readings import is_fix
+from waymark.models import duration, modes, next_cell
 from waymark.models.mislabels import flag_mislabeled_activities
+from waymark.models.recommendations import recommend_places
 from waymark.models.training import is_held_out
 from waymark.operators.tagging import tag_by_interval
 from waymark.operators.timeline import overlapping_activities
@@ -90,7 +93,7 @@ def test_inferred_activities_recover_labels_that_were_taken_away(spark, sample_f
     users, activities, points = read_tables(spark, sample_folder, *CORE_TABLES)
     users = users.withColumn("has_labels", F.col("id").cast("int") % 3 != 0)
     kept = activities.join(users.where("has_labels").select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    inferred = modes.infer_unlabeled_activities(users, kept, points)
+    inferred = modes.infer_unlabeled_activities(kept, points)
 
     assert inferred.join(kept, "user_id").isEmpty() and inferred.join(kept, "id").isEmpty()
     assert overlapping_activities(inferred).isEmpty()
@@ -103,6 +106,16 @@ def test_inferred_activities_recover_labels_that_were_taken_away(spark, sample_f
     assert len(pairs) > 1000 and sum(a == b for a, b in pairs) >= commonest + 0.15 * len(pairs)
 
 
+def test_every_fix_of_every_user_without_activities_lies_in_exactly_one_inferred_activity(spark, sample):
+    activities, points = sample
+    points = points.union(table(spark, "trackpoints", [(-1, None, "unlisted, with one fix", 1.0, 1.0, 0, 0.0, at(0))]))
+    inferred = modes.infer_unlabeled_activities(activities, points)
+    fixes = points.where(is_fix()).join(activities, "user_id", "left_anti")
+    assert tag_by_interval(fixes, inferred).where("activity_id IS NULL").isEmpty()
+    assert overlapping_activities(inferred).isEmpty() and inferred.dropna().count() == inferred.count()
+    assert inferred.agg(F.sum("point_count")).first()[0] == fixes.count()
+
+
 def test_planted_wrong_labels_are_flagged_and_few_others(sample):
     activities, points = sample
     is_planted = (F.col("transportation_mode") == "subway") & (F.col("id") % 3 == 0)
@@ -132,6 +145,30 @@ def test_next_cells_beat_the_commonest_successor(spark, sample_folder):
     assert sum(row[1:3] == row[3:] for row in rows) >= 1.5 * baseline
 
 
+def test_a_habitual_long_step_is_learned_from_every_training_move_and_from_no_other(spark):
+    # On 1 to 3 June the user steps three cells north. On the held-out 5 June they step south, and far more often.
+    outings = [(day * DAY_S, 0.035) for day in range(3)] + [(4 * DAY_S + n * 1000, -0.005) for n in range(20)]
+    fixes = [fix for second, lat in outings for fix in ((second, 0.005), (second + 60, lat))]
+    rows = [(n, None, "u", lat, 0.005, 0, 0.0, at(second)) for n, (second, lat) in enumerate(fixes)]
+    assert_rows(next_cell.predict_next_cell(table(spark, "trackpoints", rows)).drop("id"), [(-1, 0, 3, 0)] * 20)
+
+
+def test_every_training_move_is_counted_in_every_kind_of_context(sample):
+    moves = next_cell.describe_moves(sample[1], 100)
+    assert next_cell.fit_steps(moves).agg(F.sum("count")).first()[0] == moves.count() * len(next_cell._CONTEXTS)
+
+
+def test_hidden_visits_have_no_influence_on_recommendations(spark):
+    places = table(spark, "places", [(number, "", "", float(number), 0.0, 0.1) for number in range(12)])
+
+    def recommended(latest):
+        visits = [(str(user), step, place) for user in range(6) for step, place in enumerate([user, user + 1, latest])]
+        rows = [(n, None, user, float(place), 0.0, 0, 0.0, at(step)) for n, (user, step, place) in enumerate(visits)]
+        return rows_of(recommend_places(table(spark, "trackpoints", rows), places))
+
+    assert recommended(latest=10) == recommended(latest=11) != []
+
+
 def test_clusters_are_tight_and_users_are_nearest_their_own(spark, large_folder):
     shares = ", ".join(f"avg((mode = '{mode}')::INT)" for mode in COMMON_MODES)
     statement = f"""

@@ -40,15 +40,14 @@ def predict_transport_mode(activities: DataFrame, points: DataFrame) -> DataFram
     )
 
 
-def infer_unlabeled_activities(
-    users: DataFrame, activities: DataFrame, points: DataFrame, frame_s: int = 120
-) -> DataFrame:
-    """An activity table for the users who are not flagged and have no activities, under ids above the stored ones.
+def infer_unlabeled_activities(activities: DataFrame, points: DataFrame, frame_s: int = 120) -> DataFrame:
+    """Activities, under ids above the stored ones, that hold every fix of every user who has none.
 
     Tracks are cut into frames of ``frame_s``. A classifier learns from the frames inside labelled activities and
     gives every other frame a probability per mode. Each frame is averaged with its neighbours, so that a bus at a
     stop does not become a walk, and an activity ends where the likeliest mode changes or the recording has a gap.
-    Its end is one second after its last fix, so that it contains all its fixes. Without labels nothing is inferred.
+    Its end is one second after its last fix, so that it contains all its fixes. A trip without any speed gets the
+    commonest labelled mode, whose share is then its confidence. Without labels nothing is inferred.
     """
     labels = activities.withColumn("mode_no", mode_no()).where(F.col("mode_no") >= 0)
     labels = labels.select(F.col("id").alias("activity_id"), "mode_no", "start_date_time", "end_date_time")
@@ -57,13 +56,14 @@ def infer_unlabeled_activities(
     examples = _frames(labelled_tracks, ["activity_id", "mode_no"], frame_s).where(F.isnotnull("median_kmh"))
     model = fit_mode_classifier(examples, ["activity_id", "frame_no"])
     if model is None:
-        return empty_table(users.sparkSession, _INFERRED)
+        return empty_table(points.sparkSession, _INFERRED)
 
-    unflagged = users.where(~F.col("has_labels").eqNullSafe(True)).select(F.col("id").alias("user_id"))
-    unlabelled = unflagged.join(activities.select("user_id").distinct(), "user_id", "left_anti")
+    unlabelled = points.select("user_id").distinct().join(activities.select("user_id").distinct(), "user_id", "anti")
     frames = model.transform(_frames(user_tracks(points).join(unlabelled), ["user_id"], frame_s))
+    counts = {int(number): count for number, count in labels.groupBy("mode_no").count().collect()}
+    shares = [counts.get(number, 0) / sum(counts.values()) for number in range(model.numClasses)]
     last_id = activities.agg(F.max("id")).first()[0]
-    return assign_ids(materialize(_legs(frames, model.numClasses)), ["user_id", "start_date_time"], last_id)
+    return assign_ids(materialize(_legs(frames, shares)), ["user_id", "start_date_time"], last_id)
 
 
 def _frames(tracks: OrderedGroups, keys: list[str], frame_s: int) -> DataFrame:
@@ -73,7 +73,7 @@ def _frames(tracks: OrderedGroups, keys: list[str], frame_s: int) -> DataFrame:
     return frames.withColumn("features", feature_vector(MOTION_FEATURES))
 
 
-def _legs(frames: DataFrame, mode_count: int) -> DataFrame:
+def _legs(frames: DataFrame, mode_shares: list[float]) -> DataFrame:
     """Join classified frames into stretches of one mode. A user has at most as many frames as the calendar."""
     by_user = Window.partitionBy("user_id").orderBy("frame_no")
     by_trip = Window.partitionBy("user_id", "trip_no").orderBy("frame_no")
@@ -81,15 +81,15 @@ def _legs(frames: DataFrame, mode_count: int) -> DataFrame:
     # A frame without a speed, such as a trip's first fix alone, has no opinion and follows its neighbours.
     opinion = F.when(F.isnotnull("median_kmh"), vector_to_array("probability"))
     votes = []
-    for number in range(mode_count):
+    for number, usual_share in enumerate(mode_shares):
         own = F.col("opinion")[number]
         around = F.avg(own).over(by_trip.rowsBetween(-1, 1))
-        votes.append(F.struct(F.nvl((own + 3 * around) / 4, around).alias("share"), F.lit(number).alias("mode_no")))
+        share = F.coalesce((own + 3 * around) / 4, around, F.lit(usual_share))
+        votes.append(F.struct(share.alias("share"), F.lit(number).alias("mode_no")))
     return (
         frames.withColumns({"after_gap": after_gap, "opinion": opinion})
         .withColumn("trip_no", F.count_if("after_gap").over(by_user))
         .withColumn("best", F.array_max(F.array(*votes)))
-        .where(F.isnotnull("best.share"))
         .withColumn("changes_mode", F.col("best.mode_no") != F.lag("best.mode_no").over(by_trip))
         .withColumn("leg_no", F.count_if("changes_mode").over(by_trip))
         .groupBy("user_id", "trip_no", "leg_no", mode_name(F.col("best.mode_no")).alias("transportation_mode"))

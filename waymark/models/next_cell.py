@@ -1,12 +1,13 @@
 """Which grid cell a moving user enters next.
 
-The model is a table of counts: how often each step to a nearby cell was taken in each context. Contexts range from
+The model is a table of counts: how often each step, of any length, was taken in each context. Contexts range from
 the personal (this user, in this cell, coming from there) to the purely geometric (this heading from this part of any
 cell). A prediction adds up the step frequencies of all contexts that apply, so habits decide where they are known,
-and streets or plain momentum elsewhere.
+and streets or plain momentum elsewhere. Going back where one came from counts as one step whatever its length, so the
+model learns that a receiver which has jumped away tends to return.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import unpack_cell
@@ -21,18 +22,21 @@ _CONTEXTS = {
     ("cell", "ninth", "heading_for"): 2.0,
     ("cell", "came_by"): 1.0,
     ("came_by", "heading_for"): 1.0,
-    ("ninth", "heading_for"): 1.0,
+    ("ninth", "heading_for", "stride"): 1.0,
+    ("stride",): 1.0,
 }
 # Added to a context's count, so that one seen once weighs less than one seen often.
 _DAMPING = 2
-# Longer steps are jumps of the receiver, not travel.
-_MAX_STEP_CELLS = 2
+# No move stays in its cell, so this step is free to mean "back to the cell before".
+_BACK = 0
+# Each context nominates its likeliest steps, which are then scored in all contexts.
+_NOMINEES = 3
 
 
 def predict_next_cell(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """Learn from the moves that are not held out, and predict those that are. ``id`` is a move's first fix."""
     moves = materialize(describe_moves(points, cells_per_degree))
-    model = fit_steps(moves.where(~is_held_out("date_time")))
+    model = materialize(fit_steps(moves.where(~is_held_out("date_time"))))
     predicted = predict_steps(model, moves.where(is_held_out("date_time")))
     return predicted.select("id", *unpack_cell("next_cell", "actual"), *unpack_cell("predicted_cell", "predicted"))
 
@@ -47,34 +51,43 @@ def describe_moves(points: DataFrame, cells_per_degree: int) -> DataFrame:
         time_to_edge[name] = F.coalesce(F.try_divide(ahead, F.abs(velocity[name])), F.lit(float("inf")))
     side = F.when(time_to_edge["lat"] < time_to_edge["lon"], 2 * F.signum(velocity["lat"]))
     moves = cell_runs(points, cells_per_degree).rows.where("next_moved_in")
+    came_by = F.when(F.col("moved_in"), F.col("cell") - F.col("prev_cell")).otherwise(0)
+    came_from = F.greatest(*(F.abs(cells) for cells in unpack_cell(came_by + 2**31)))
     return moves.select(
         "id",
         "user_id",
         "date_time",
         "cell",
         "next_cell",
-        F.when(F.col("moved_in"), F.col("cell") - F.col("prev_cell")).otherwise(0).alias("came_by"),
+        came_by.alias("came_by"),
+        F.ceil(F.log2(came_from + 1)).alias("stride"),
         F.when(F.col("moved_in"), side.otherwise(F.signum(velocity["lon"]))).otherwise(0).alias("heading_for"),
         (3 * F.floor(3 * within["lat"]) + F.floor(3 * within["lon"])).alias("ninth"),
     )
 
 
 def fit_steps(moves: DataFrame) -> DataFrame:
-    """The model: a ``score`` per ``context`` and ``step``, which is the difference of two packed cells."""
-    steps = moves.withColumn("step", F.col("next_cell") - F.col("cell")).where(_is_short("step"))
+    """The model: a ``count`` and ``score`` per ``context`` and ``step``, the difference of two packed cells."""
+    step = F.col("next_cell") - F.col("cell")
+    steps = moves.withColumn("step", F.when(step == -F.col("came_by"), _BACK).otherwise(step))
     counts = _in_contexts(steps).groupBy("context", "weight", "step").count()
     seen = F.sum("count").over(Window.partitionBy("context"))
     # Whole numbers add up to the same total in any order, so ties are broken the same way on every run.
     score = F.floor(1e6 * F.col("weight") * F.col("count") / (seen + _DAMPING))
-    return counts.select("context", "step", score.alias("score"))
+    return counts.select("context", "step", "count", score.alias("score"))
 
 
 def predict_steps(model: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add ``predicted_cell``: after a jump the cell jumped from, and with nothing to go by the one to the east."""
-    scores = _in_contexts(moves).join(splittable(model), "context")
+    """Add ``predicted_cell``, which with nothing to go by is the one to the east."""
+    place = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("score"), "step"))
+    likeliest = model.withColumn("place", place).where(F.col("place") <= _NOMINEES)
+    contexts = _in_contexts(moves).select("id", "context")
+    nominees = contexts.join(splittable(likeliest), "context").select("id", "step").distinct()
+    scores = nominees.join(contexts, "id").join(splittable(model), ["context", "step"])
     totals = scores.groupBy("id", "step").agg(F.sum("score").alias("score"))
     best = totals.groupBy("id").agg(F.max(F.struct("score", "step"))["step"].alias("step"))
-    step = F.when(_is_short("came_by"), F.coalesce("step", F.lit(1))).otherwise(-F.col("came_by"))
+    chosen = F.when(F.col("step") == _BACK, -F.col("came_by")).otherwise(F.col("step"))
+    step = F.coalesce(F.nullifzero(chosen), F.lit(1))
     return moves.join(best, "id", "left").withColumn("predicted_cell", F.col("cell") + step)
 
 
@@ -84,8 +97,3 @@ def _in_contexts(moves: DataFrame) -> DataFrame:
         for number, (columns, weight) in enumerate(_CONTEXTS.items())
     ]
     return moves.select("*", F.inline(F.array(*contexts)))
-
-
-def _is_short(step: str) -> Column:
-    reach = range(-_MAX_STEP_CELLS, _MAX_STEP_CELLS + 1)
-    return F.col(step).isin([north * 2**32 + east for north in reach for east in reach])

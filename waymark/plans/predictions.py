@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.models import duration, mislabels, modes, next_cell, recommendations, segments
-from waymark.schemas import CORE_TABLES
 from waymark.sources.tables import read_table, read_tables
 
 
@@ -14,7 +13,7 @@ def predict_transport_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_unlabeled_activities(spark: SparkSession, folder: str) -> DataFrame:
     """An activity table for the users who have no labels."""
-    return modes.infer_unlabeled_activities(*read_tables(spark, folder, *CORE_TABLES))
+    return modes.infer_unlabeled_activities(*read_tables(spark, folder, "activities", "trackpoints"))
 
 
 def flag_mislabeled_activities(spark: SparkSession, folder: str) -> DataFrame:
