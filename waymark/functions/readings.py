@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from waymark.functions import ColumnOrName
-from waymark.functions.clock import DAY_S, seconds_between
+from waymark.functions.clock import DAY_S, HOUR_S, seconds_between
 from waymark.functions.geo import haversine_km
 
 # What a receiver reports when it has no altitude.
@@ -13,6 +13,8 @@ UNKNOWN_ALTITUDE = -777
 GAP_S = 300
 # A point that is first sent more than this long after it was recorded is late.
 MAX_DELAY_S = DAY_S
+# A step that is faster than this is taken for a fault of the receiver.
+MAX_KMH = 300.0
 
 
 def is_tagged() -> Column:
@@ -68,3 +70,15 @@ def step_s() -> Column:
 def step_climb() -> Column:
     """The rise since ``prev_altitude``; 0 for a descent or a first point."""
     return F.greatest(F.col("altitude").cast("long") - F.col("prev_altitude"), F.lit(0))
+
+
+def speed_kmh(start: str, end: str) -> Column:
+    """The speed between two fixes, named by the prefixes of their columns. Less than a second counts as one."""
+    distance_km = haversine_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon")
+    return distance_km * HOUR_S / F.greatest(seconds_between(f"{start}date_time", f"{end}date_time"), F.lit(1))
+
+
+def is_spike(max_kmh: float = MAX_KMH) -> Column:
+    """Whether a fix is reached and left impossibly fast, although the ``prev_`` and ``next_`` fixes agree."""
+    is_far = (speed_kmh("prev_", "") > max_kmh) & (speed_kmh("", "next_") > max_kmh)
+    return is_far & (speed_kmh("prev_", "next_") <= max_kmh)

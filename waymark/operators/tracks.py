@@ -13,18 +13,24 @@ from waymark.functions.readings import (
     step_km,
 )
 from waymark.primitives.ordered import OrderedGroups, ordered_groups
+from waymark.primitives.slicing import Slicing, plan_slices
 from waymark.schemas import LINE_KEY
 
 # Several points can share a second. Ids follow the order of a log's lines and settle such ties.
 POINT_ORDER = ("date_time", "id")
 
 
-def activity_tracks(points: DataFrame) -> OrderedGroups:
+def activity_slicing(points: DataFrame) -> Slicing:
+    """Find the activities with very many points now, so that several operators on these points need not."""
+    return plan_slices(points.where(is_tagged()), ["activity_id"], POINT_ORDER)
+
+
+def activity_tracks(points: DataFrame, slicing: Slicing | None = None) -> OrderedGroups:
     """Group the tagged, timed points by activity.
 
     Filter the result rather than the input, so that the search for large groups reads no column but the keys.
     """
-    return ordered_groups(points.where(is_tagged()), ["activity_id"], POINT_ORDER).where(is_timed())
+    return OrderedGroups.of(points.where(is_tagged()), slicing or activity_slicing(points)).where(is_timed())
 
 
 def user_tracks(points: DataFrame) -> OrderedGroups:

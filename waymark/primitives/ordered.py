@@ -7,6 +7,7 @@ so far) is computed from one summary row per slice and broadcast. Without large
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from waymark.runtime import materialize
 _OverWindow = Callable[[str, WindowSpec], Column]
 
 
+class _Function(NamedTuple):
+    """A window function in parts: over a slice's rows, a slice's summary, over the summaries, and the two together."""
+
+    within_slice: _OverWindow
+    summarise: Callable[[Column], Column]
+    across_slices: _OverWindow
+    combine: Callable[[Column, Column], Column]
+
+
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
 ) -> "OrderedGroups":
@@ -70,27 +80,33 @@ class OrderedGroups:
 
     def previous(self, *columns: str) -> "OrderedGroups":
         """Add ``prev_<column>``: the nearest non-null value in an earlier row."""
-        values = {f"prev_{name}": F.col(name) for name in columns}
-        return self._add(values, _value_before, self._last_value, _value_before, F.coalesce)
+        return self.around(columns, ())
 
     def following(self, *columns: str) -> "OrderedGroups":
         """Add ``next_<column>``: the nearest non-null value in a later row."""
-        values = {f"next_{name}": F.col(name) for name in columns}
-        return self._add(values, _value_after, self._first_value, _value_after, F.coalesce)
+        return self.around((), columns)
+
+    def around(self, previous: Sequence[str], following: Sequence[str]) -> "OrderedGroups":
+        """Both :meth:`previous` and :meth:`following`, for which large groups are summarised only once."""
+        before = _Function(_value_before, self._last_value, _value_before, F.coalesce)
+        after = _Function(_value_after, self._first_value, _value_after, F.coalesce)
+        columns = {f"prev_{name}": (F.col(name), before) for name in previous}
+        return self._add(columns | {f"next_{name}": (F.col(name), after) for name in following})
 
     def first(self, column: str) -> "OrderedGroups":
         """Add ``first_<column>``: the first non-null value up to and including this row."""
-        values = {f"first_{column}": F.col(column)}
-        return self._add(values, _first_so_far, self._first_value, _first_before, lambda own, rest: F.nvl(rest, own))
+        first = _Function(_first_so_far, self._first_value, _first_before, lambda own, rest: F.nvl(rest, own))
+        return self._add({f"first_{column}": (F.col(column), first)})
 
     def max_before(self, **values: Column) -> "OrderedGroups":
         """Add the greatest value of all earlier rows, which is null for a first row."""
-        return self._add(values, _max_before, F.max, _max_before, F.greatest)
+        greatest = _Function(_max_before, F.max, _max_before, F.greatest)
+        return self._add({name: (value, greatest) for name, value in values.items()})
 
     def running_sum(self, **values: Column) -> "OrderedGroups":
         """Add the sum up to and including this row. Nulls count as 0."""
-        values = {name: F.zeroifnull(value) for name, value in values.items()}
-        return self._add(values, _sum_so_far, F.sum, _sum_before, lambda own, rest: own + F.zeroifnull(rest))
+        total = _Function(_sum_so_far, F.sum, _sum_before, lambda own, rest: own + F.zeroifnull(rest))
+        return self._add({name: (F.zeroifnull(value), total) for name, value in values.items()})
 
     def numbered(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1. Unlike ``row_number`` this counts in 64 bits."""
@@ -100,31 +116,26 @@ class OrderedGroups:
     def _part(self) -> list[str]:
         return [*self.slicing.keys, SLICE] if self.slicing.cuts else list(self.slicing.keys)
 
-    def _add(
-        self,
-        values: dict[str, Column],
-        within_slice: _OverWindow,
-        summarise: Callable[[Column], Column],
-        across_slices: _OverWindow,
-        combine: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
+    def _add(self, columns: dict[str, tuple[Column, _Function]]) -> "OrderedGroups":
         """Add a column per value, by combining a window over the slice's rows with one over the slices' summaries."""
+        values = {name: value for name, (value, _) in columns.items()}
+        functions = [(name, function) for name, (_, function) in columns.items()]
         rows, part = self._rows, self._part
         if self.slicing.cuts and not self._is_shuffled:
             # Rows that are already partitioned by the keys alone would satisfy the window and stay together.
             rows = rows.repartition(*part)
         in_order = Window.partitionBy(*part).orderBy(*self.slicing.order)
-        rows = rows.withColumns(values).withColumns({name: within_slice(name, in_order) for name in values})
+        rows = rows.withColumns(values).withColumns({name: how.within_slice(name, in_order) for name, how in functions})
         if not self.slicing.cuts:
             return replace(self, _rows=rows)
 
         slices = self._rows.where(self.slicing.is_large()).groupBy(*part)
-        summaries = slices.agg(*(summarise(value).alias(name) for name, value in values.items()))
+        summaries = slices.agg(*(how.summarise(values[name]).alias(name) for name, how in functions))
         by_slice = Window.partitionBy(*self.slicing.keys).orderBy(SLICE)
-        carried = F.struct(*(across_slices(name, by_slice).alias(name) for name in values))
+        carried = F.struct(*(how.across_slices(name, by_slice).alias(name) for name, how in functions))
         carries = summaries.select(F.struct(*part).alias("_part"), carried.alias("_carried"))
         rows = rows.join(F.broadcast(carries), F.struct(*part) == F.col("_part"), "left")
-        rows = rows.withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
+        rows = rows.withColumns({name: how.combine(F.col(name), F.col("_carried")[name]) for name, how in functions})
         return replace(self, _rows=rows.drop("_part", "_carried"), _is_shuffled=True)
 
     def _first_value(self, value: Column) -> Column:

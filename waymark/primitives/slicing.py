@@ -80,19 +80,19 @@ class Slicing:
         return groups.withColumn(SLICE, F.explode(slices.cast("array<int>")))
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Count and sample the rows now, and choose the cuts. The ``order`` columns should tell a group's rows apart."""
+def plan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int | None = None
+) -> Slicing:
+    """Sample the rows now, in one pass, and choose the cuts. The ``order`` columns should tell a group's rows apart."""
     spark = rows.sparkSession
-    row_count, min_slice_rows = rows.count(), MIN_SLICE_ROWS.get(spark)
-    if row_count < _LARGE_GROUP_SAMPLES * min_slice_rows:
-        return Slicing(keys, order)
-    wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES)
     sample = (
-        rows.select(_position(keys, order), keys[0] if keys else F.lit(None))
-        .toDF("position", "first_key")
-        .sample(min(wanted / row_count, 1 / min_slice_rows), _SEED)
-        .orderBy("position")
-        .limit(2 * wanted)
+        rows.select(*dict.fromkeys([*keys, *order]))
+        .sample(1 / (min_slice_rows or MIN_SLICE_ROWS.get(spark)), _SEED)
+        .select(_position(keys, order), keys[0] if keys else F.lit(None), F.rand(_SEED + 1))
+        .toDF("position", "first_key", "draw")
+        .orderBy("draw")
+        .limit(min(_SAMPLES_PER_PARTITION * shuffle_partitions(spark), _MAX_SAMPLES))
+        .sortWithinPartitions("position")
         .select("position.group", "first_key", F.to_json("position"))
         .collect()
     )
