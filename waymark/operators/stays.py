@@ -2,108 +2,145 @@
 
 A user's fixes are divided into runs. A run's first fix is its anchor, and each following fix joins while it is near
 the anchor and follows its predecessor without a long pause. A run that lasts long enough is a stay.
+
+A very long track is cut into blocks. Each block works out with which anchor it would end for each of the anchors
+that it might begin with, and these maps are chained to find the true ones. The guesses are the fixes just before the
+block, so one pass settles any track that keeps moving. Where a run began further back, its anchor is tried in the
+next pass and the guesses widen, so the passes grow at most with the logarithm of the track's length.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.clock import HOUR_S, epoch_seconds, from_epoch_seconds, seconds_between
+from waymark.functions.clock import HOUR_S, epoch_seconds, from_epoch_seconds
 from waymark.functions.geo import AXES, cartesian_km, chord_km
-from waymark.functions.readings import is_fix
+from waymark.functions.readings import is_fix, step_s
 from waymark.operators.tracks import POINT_ORDER
-from waymark.primitives.relay import ENTRY, walk_in_relay
-from waymark.primitives.slicing import SLICE, plan_slices
-
-
-@dataclass
-class _Piece:
-    """The part of a run that lies in one slice. ``lat`` and ``lon`` are those of the piece's first fix."""
+from waymark.primitives.anchored_runs import AnchoredRuns
+from waymark.primitives.ordered import OrderedGroups
+from waymark.primitives.slicing import plan_slices
+from waymark.runtime import MAX_TASK_ROWS, broadcast_if_small, materialize, spread
 
-    user_id: str
-    slice_no: int
-    piece_no: int
-    opens_run: bool
-    anchor: Sequence[float]
-    lat: float
-    lon: float
-    first_s: int
-    last_s: int = 0
-    point_count: int = 0
-
-
-_PIECE_SCHEMA = (
-    "user_id STRING, slice_no INT, piece_no LONG, opens_run BOOLEAN, anchor ARRAY<DOUBLE>, "
-    "lat DOUBLE, lon DOUBLE, first_s LONG, last_s LONG, point_count LONG"
-)
+_BLOCK = ["user_id", "block_no"]
+_FIRST_GUESSES = 256
+_MAPS = "user_id STRING, block_no LONG, entries ARRAY<LONG>, exits ARRAY<LONG>"
+_ENTRIES = "user_id STRING, block_no LONG, fix_no LONG, was_guessed BOOLEAN"
+_PIECES = "user_id STRING, fix_no LONG, second LONG, lat DOUBLE, lon DOUBLE, last_no LONG, last_s LONG"
 
 
 def stay_points(
     points: DataFrame, radius_km: float = 0.2, min_stay_s: int = 1200, max_pause_s: int = HOUR_S
 ) -> DataFrame:
     """One row per stay, with its times, its anchor's position and its number of fixes."""
-    fixes = points.where(is_fix()).select("user_id", *POINT_ORDER, "lat", "lon")
-    cut_pieces = partial(_cut_pieces, reach_km=chord_km(radius_km), min_stay_s=min_stay_s, max_pause_s=max_pause_s)
-
-    def walk(rows: DataFrame) -> DataFrame:
-        in_order = rows.repartition("user_id", SLICE).sortWithinPartitions("user_id", SLICE, *POINT_ORDER)
-        entry = {f"entry_{axis}": F.col(ENTRY)["anchor"][index] for index, axis in enumerate(AXES)}
-        numbers = {"second": epoch_seconds("date_time"), **cartesian_km(), **entry, "entry_s": F.col(ENTRY)["last_s"]}
-        return in_order.withColumns(numbers).drop(*POINT_ORDER, ENTRY).mapInPandas(cut_pieces, _PIECE_SCHEMA)
-
-    # The Earth's centre is near no fix, so a user's first fix opens a run.
-    initial_state = _state(F.lit([0.0, 0.0, 0.0]), F.lit(0).cast("long"))
-    exit_state = _state(F.max_by("anchor", F.when(F.col("opens_run"), F.col("piece_no"))), F.max("last_s"))
-    slicing = plan_slices(points, ["user_id"], POINT_ORDER)
-    pieces = walk_in_relay(fixes, slicing, walk, initial_state, exit_state, _hand_over)
-
-    run_no = F.count_if("opens_run").over(Window.partitionBy("user_id").orderBy(SLICE, "piece_no"))
-    runs = pieces.withColumn("run_no", run_no).groupBy("user_id", "run_no")
-    measured = runs.agg(
-        from_epoch_seconds(F.min("first_s")).alias("arrived_at"),
+    reach_km, block_rows = chord_km(radius_km), max(MAX_TASK_ROWS.get(points.sparkSession) // 4, 1)
+    slicing = plan_slices(points, ["user_id"], POINT_ORDER, min_slice_rows=block_rows)
+    tracks = OrderedGroups.of(points, slicing).where(is_fix()).previous("date_time").numbered("fix_no")
+    fixes = tracks.rows.select(
+        "user_id",
+        "fix_no",
+        epoch_seconds("date_time").alias("second"),
+        "lat",
+        "lon",
+        F.coalesce(step_s() >= max_pause_s, F.lit(True)).alias("opens"),
+    ).withColumns(cartesian_km())
+    if slicing.cuts:
+        in_order = _in_blocks(materialize(fixes), block_rows, reach_km)
+    else:
+        in_order = fixes.sortWithinPartitions("user_id", "fix_no")
+
+    pieces = in_order.mapInArrow(partial(_lasting_pieces, reach_km, min_stay_s), _PIECES)
+    stays = pieces.groupBy("user_id", "fix_no", "second", "lat", "lon").agg(
         from_epoch_seconds(F.max("last_s")).alias("left_at"),
-        *(F.max_by(name, "opens_run").alias(name) for name in ("lat", "lon")),
-        F.sum("point_count").alias("point_count"),
+        (F.max("last_no") - F.col("fix_no") + 1).alias("point_count"),
     )
-    return measured.where(seconds_between("arrived_at", "left_at") >= min_stay_s).drop("run_no")
-
-
-def _state(anchor: Column, last_s: Column) -> Column:
-    return F.struct(anchor.alias("anchor"), last_s.alias("last_s"))
-
-
-def _hand_over(exits: Column, earlier: WindowSpec) -> Column:
-    """A slice in which no run opened has no anchor of its own, and passes on the one before."""
-    return _state(F.last(exits["anchor"], ignorenulls=True).over(earlier), F.last(exits["last_s"]).over(earlier))
-
-
-def _cut_pieces(
-    batches: Iterator[pd.DataFrame], reach_km: float, min_stay_s: int, max_pause_s: int
-) -> Iterator[pd.DataFrame]:
-    """Stream sorted fixes into pieces. Short ones are kept only at a slice's edges, where their run may go on."""
-    piece, part = None, None
+    arrived_at = from_epoch_seconds("second").alias("arrived_at")
+    return stays.select("user_id", arrived_at, "left_at", "lat", "lon", "point_count")
+
+
+def _in_blocks(fixes: DataFrame, block_rows: int, reach_km: float) -> DataFrame:
+    """The fixes in sorted blocks. A block that carries on a track is led by a copy of its true entry anchor."""
+    own_block = F.floor((F.col("fix_no") - 1) / block_rows)
+    blocks = fixes.withColumn("block_no", own_block)
+    long_tracks = blocks.where(F.col("fix_no") > block_rows).groupBy("user_id").agg(F.max("block_no").alias("last"))
+    long_fixes = fixes.join(broadcast_if_small(materialize(long_tracks)), "user_id")
+
+    missed = None
+    for pass_no in count():
+        width = _FIRST_GUESSES * 4 ** (pass_no // 2)
+        offers = long_fixes.withColumns({"first": own_block + 1, "until": (F.col("fix_no") - 1 + width) / block_rows})
+        if missed is not None:
+            retried = long_fixes.join(broadcast_if_small(missed), ["user_id", "fix_no"])
+            offers = offers.unionByName(retried.withColumn("until", F.col("first")))
+        until = F.least(F.floor("until"), "last")
+        guesses = offers.where(F.col("first") <= until).withColumn("block_no", F.explode(F.sequence("first", until)))
+        entries = materialize(_chained_entries(long_fixes.withColumn("block_no", own_block), guesses, reach_km))
+        newly_missed = entries.where("NOT was_guessed").selectExpr("user_id", "fix_no", "block_no AS first")
+        if newly_missed.isEmpty():
+            break
+        missed = newly_missed if missed is None else missed.union(newly_missed)
+
+    leaders = fixes.join(broadcast_if_small(entries.drop("was_guessed")), ["user_id", "fix_no"])
+    led = blocks.unionByName(leaders.withColumn("opens", F.lit(True)))
+    return led.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "fix_no")
+
+
+def _chained_entries(blocks: DataFrame, guesses: DataFrame, reach_km: float) -> DataFrame:
+    """Per block, the number of its entry anchor. It is right if no entry of the track before it went unguessed."""
+    columns = [*_BLOCK, "fix_no", "opens", *AXES]
+    rows = blocks.select(*columns, F.lit(False).alias("is_guess")).union(guesses.select(*columns, F.lit(True)))
+    maps = spread(rows, *_BLOCK).groupBy(_BLOCK).applyInArrow(lambda block: _entry_to_exit(block, reach_km), _MAPS)
+    return maps.repartition("user_id").sortWithinPartitions(_BLOCK).mapInArrow(_chain, _ENTRIES)
+
+
+def _entry_to_exit(rows: pa.Table, reach_km: float) -> pa.Table:
+    """The entry 0 stands for none, with which a run begins at the block's first fix."""
+    rows = rows.sort_by("fix_no")
+    guesses, block = rows.filter(rows["is_guess"]), rows.filter(~rows["is_guess"].to_numpy())
+    runs = AnchoredRuns(_positions(block), block["opens"].to_numpy(), reach_km)
+    entries = np.append(0, guesses["fix_no"].to_numpy())
+    ends = np.append(0, runs.ends(_positions(guesses), np.zeros(len(guesses), np.int64)))
+    exits = entries.copy()
+    exits[ends < len(block)] = block["fix_no"].to_numpy()[runs.last_anchors(ends[ends < len(block)])]
+    return block.select(_BLOCK)[:1].append_column("entries", [[entries]]).append_column("exits", [[exits]])
+
+
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """After an entry that was not guessed, the chain goes on with the likeliest exit, to be tried in the next pass.
+
+    That is the entry itself if the block is all one run, as in a long stay, and else the exit without an entry.
+    """
+    anchor = 0
+    for batch in batches:
+        anchors, were_guessed = [], []
+        for at, block_no in enumerate(batch["block_no"].to_pylist()):
+            entries, exits = (batch[name][at].values.to_numpy() for name in ("entries", "exits"))
+            anchors.append(anchor := anchor if block_no else 0)
+            were_guessed.append(anchor in entries)
+            if were_guessed[-1] or exits[0] > entries.max() + 1:
+                anchor = int(exits[np.argmax(entries == anchor)])
+        yield batch.select(_BLOCK).append_column("fix_no", anchors).append_column("was_guessed", were_guessed)
+
+
+def _lasting_pieces(reach_km: float, min_stay_s: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run's anchor with the last fix that it has in a batch, if by then it has lasted long enough."""
+    carried: list[pa.RecordBatch] = []
     for batch in batches:
-        kept = []
-        entries, places = batch[[f"entry_{name}" for name in (*AXES, "s")]].to_numpy(), batch[["lat", "lon"]].to_numpy()
-        parts = zip(batch["user_id"].tolist(), batch[SLICE].tolist())
-        positions = zip(*(batch[axis].tolist() for axis in AXES))
-        for index, (own_part, second, position) in enumerate(zip(parts, batch["second"].tolist(), positions)):
-            if is_first := own_part != part:
-                part, piece_no, (*anchor, last_s) = own_part, 0, entries[index].tolist()
-            opens_run = second - last_s >= max_pause_s or math.dist(anchor, position) > reach_km
-            if is_first or opens_run:
-                if piece and (is_first or not piece.opens_run or piece.last_s - piece.first_s >= min_stay_s):
-                    kept.append(vars(piece))
-                anchor, piece_no = position if opens_run else anchor, piece_no + 1
-                piece = _Piece(*part, piece_no, opens_run, anchor, *places[index].tolist(), second)
-            piece.last_s = last_s = second
-            piece.point_count += 1
-        if kept:
-            yield pd.DataFrame(kept)
-    if piece:
-        yield pd.DataFrame([vars(piece)])
+        fixes = pa.Table.from_batches([*carried, batch]).combine_chunks()
+        seconds, opens = fixes["second"].to_numpy(), np.append(True, fixes["opens"].to_numpy()[1:])
+        clock = np.cumsum(np.where(opens, 0, np.diff(seconds, prepend=0)))
+        lasted_at = np.searchsorted(clock, clock + min_stay_s)
+        anchors, ends = np.hstack(list(AnchoredRuns(_positions(fixes), opens, reach_km).runs(lasted_at)))
+        carried = fixes.take([anchors.max()]).to_batches()
+        firsts, lasts = (fixes.take(at[ends > lasted_at[anchors]]) for at in (anchors, ends - 1))
+        pieces = firsts.select(["user_id", "fix_no", "second", "lat", "lon"]).append_column("last_no", lasts["fix_no"])
+        yield from pieces.append_column("last_s", lasts["second"]).to_batches()
+
+
+def _positions(fixes: pa.Table) -> np.ndarray:
+    return np.stack([fixes[axis].to_numpy() for axis in AXES])
