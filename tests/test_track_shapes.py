@@ -6,13 +6,17 @@ from datetime import timedelta
 from itertools import groupby, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, duck, table
+from waymark.operators import encounters, stays
+from waymark.operators.cursor import tag_by_cursor
 from waymark.operators.encounters import companion_groups, user_encounters
 from waymark.operators.simplify import simplify_tracks
 from waymark.operators.stays import stay_points
 from waymark.plans import tracks
 from waymark.plans.shared_sql import IS_FIX
+from waymark.runtime import MAX_TASK_ROWS, materialize, settings
 
 DEGREES_PER_METRE = 1 / 111195
 
@@ -101,3 +105,60 @@ def test_a_crowd_with_a_billion_pairs_is_grouped_without_listing_them(spark):
     crowd = [(f"{n:05}", draw.randrange(60), draw.uniform(0, 0.0006), draw.uniform(0, 0.0006)) for n in range(50_000)]
     groups = companion_groups(points(spark, crowd))
     assert_rows(groups.groupBy("group_id", "group_size").count(), [("00000", 50_000, 50_000)])
+
+
+def plain_stays(fixes, min_stay_s):
+    """The stays of one user whose fixes lie on the prime meridian."""
+    runs = []
+    for fix in fixes:
+        if not runs or fix[1] - runs[-1][-1][1] >= 3600 or abs(math.radians(fix[2] - runs[-1][0][2])) * 6371 > 0.2:
+            runs.append([])
+        runs[-1].append(fix)
+    lasting = [run for run in runs if run[-1][1] - run[0][1] >= min_stay_s]
+    return [(run[0][0], at(run[0][1]), at(run[-1][1]), *run[0][2:], len(run)) for run in lasting]
+
+
+@pytest.mark.parametrize(("speeds", "most_passes"), [([1.4], 1), ([0.001], 2), ([0.01, 1.4, 30, 250, 500], 5)])
+def test_stays_in_a_hundred_blocks_take_few_passes(spark, monkeypatch, speeds, most_passes):
+    draw, fixes, metres = random.Random(1), [], 0.0
+    while len(fixes) < 30_000:
+        speed = draw.choice(speeds)
+        for _ in range(draw.randrange(900)):
+            fixes.append(("u", len(fixes), (metres := metres + speed) * DEGREES_PER_METRE, 0.0))
+    passes, chained_entries = [], stays._chained_entries
+    monkeypatch.setattr(stays, "_chained_entries", lambda *inputs: passes.append(1) or chained_entries(*inputs))
+    with settings(spark, {MAX_TASK_ROWS.key: 1200}):
+        assert_rows(stay_points(points(spark, fixes), min_stay_s=5), plain_stays(fixes, min_stay_s=5))
+    assert 1 <= len(passes) <= most_passes
+
+
+def test_no_task_makes_a_quarter_of_the_pairs_of_a_crowd(spark, monkeypatch):
+    pairs_by_task = []
+
+    def observed(rows):
+        if "packet_b" in rows.columns:
+            pairs_by_task.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return materialize(rows)
+
+    monkeypatch.setattr(encounters, "materialize", observed)
+    crowd = points(spark, [(str(user), 0, 10.0, 10.0) for user in range(2000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        assert user_encounters(crowd).count() == sum(pairs_by_task) == 1_999_000
+    assert max(pairs_by_task) <= sum(pairs_by_task) / 4
+
+
+def test_the_cursor_equals_a_plain_loop_on_null_times_reversed_labels_and_set_back_clocks(spark):
+    draw = random.Random(6)
+    labels = [(n, "u", None, at(10 * n), at(10 * n + draw.randrange(-15, 25))) for n in range(12)]
+    lines, expected = [], []
+    for log in map(str, range(30)):
+        queue = list(labels)
+        for line_no in range(40):
+            time = at(draw.choice([None, draw.randrange(150), *[4 * line_no] * 4]))
+            if time and queue and time >= max(queue[0][3:]):
+                queue.pop(0)
+            tag = queue[0] if time and queue and queue[0][3] <= time else None
+            lines.append({"user_id": "u", "source_file": log, "line_no": line_no, "date_time": time})
+            expected.append((log, line_no, tag and tag[0], bool(tag and tag[4] <= time)))
+    tagged = tag_by_cursor(table(spark, "staged_points", lines), table(spark, "activities", labels))
+    assert_rows(tagged.select("source_file", "line_no", "activity_id", "is_stale"), expected)

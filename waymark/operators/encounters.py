@@ -2,7 +2,8 @@
 
 Fixes are bundled into small packets in space and time, and the search for neighbours runs on the packets' bounding
 boxes, as an equi-join on a coarse grid. Fixes are compared only between two packets of different owners whose boxes
-are within reach, so a user who logs every second is never compared with themselves.
+are within reach, so a user who logs every second is never compared with themselves. Crowded cells and packets
+are cut into tiles, so that their pairs are made by many tasks.
 """
 
 import math
@@ -18,6 +19,7 @@ from waymark.functions.clock import DAY_S, epoch_seconds, from_epoch_seconds
 from waymark.functions.geo import AXES, cartesian_km, chord_km, haversine_km
 from waymark.functions.readings import is_fix
 from waymark.primitives.components import connected_components
+from waymark.primitives.tiling import TILE, plan_tiles
 from waymark.runtime import broadcast_if_small, materialize
 
 _DIMENSIONS = (*AXES, "second")
@@ -131,14 +133,22 @@ class _Packets:
             .agg(F.struct(*fields, F.count("*").alias("copies")).alias("fix"))
             .select(self.packet_of(F.col("user_id"), F.col("fix")).alias("packet"), "fix")
         )
-        hopeful = nearby.join(merged.toDF("packet_a", "fix_a"), "packet_a")
-        hopeful = hopeful.where(_within_reach("fix_a", "fix_a", "low_b", "high_b", reach))
+        tiling = plan_tiles(merged, merged, ["packet"])
+        fixes = tiling.dealt(tiling.right(merged, "fix"))
+        pairs = tiling.dealt(tiling.left(nearby.withColumnRenamed("packet_a", "packet"), "packet_b"))
+        hopeful = (
+            pairs.join(fixes.withColumnRenamed("fix", "fix_a"), tiling.tile_keys)
+            .where(_within_reach("fix_a", "fix_a", "low_b", "high_b", reach))
+            .select("owner_a", "owner_b", "fix_a", F.col("packet_b").alias("packet"))
+        )
         meet = (
             (F.col("packet") == F.col("packet_b"))
+            & (F.col(TILE) == F.col("tile_b"))
             & _within_reach("fix_a", "fix_a", "fix_b", "fix_b", reach)
             & (haversine_km("fix_a.lat", "fix_a.lon", "fix_b.lat", "fix_b.lon") <= reach.km)
         )
-        return hopeful.join(merged.toDF("packet", "fix_b"), meet, how)
+        seekers = tiling.dealt(tiling.left(hopeful, "owner_a", "fix_a"))
+        return seekers.join(fixes.toDF("packet_b", "fix_b", "tile_b"), meet, how)
 
     def _nearby(self, reach: Reach) -> DataFrame:
         """Each pair of packets with different owners whose boxes are within reach, once.
@@ -159,8 +169,10 @@ class _Packets:
 
         owner_a, owner_b = F.col("owner_a"), F.col("owner_b")
         packets = {f"packet_{side}": self.packet_of(F.col(f"owner_{side}"), F.col(f"low_{side}")) for side in "ab"}
+        tiling = plan_tiles(seekers, residents, _DIMENSIONS)
         return (
-            seekers.join(residents, list(_DIMENSIONS))
+            tiling.dealt(tiling.left(seekers, "owner_a", "low_a"))
+            .join(tiling.dealt(tiling.right(residents, "owner_b", "low_b")), tiling.tile_keys)
             .where((owner_a < owner_b) | (F.col("is_away") & (owner_a > owner_b)))
             .where(_within_reach("low_a", "high_a", "low_b", "high_b", reach))
             .withColumns(packets)

@@ -38,11 +38,9 @@ class Tiling:
         last = F.col("_left_bands") * F.col("_right_bands") - 1
         return self._repeated(rows, F.sequence(own, last, F.col("_right_bands")))
 
-    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Join repeated rows. If there are crowds, their tiles are dealt to all tasks however few their bytes."""
-        if self.crowds is not None:
-            left, right = spread(left, *self.tile_keys), spread(right, *self.tile_keys)
-        return left.join(right, self.tile_keys).drop(TILE)
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """If there are crowds, deal repeated rows to all tasks by tile, however few their bytes."""
+        return rows if self.crowds is None else spread(rows, *self.tile_keys)
 
     def _repeated(self, rows: DataFrame, tiles: Column) -> DataFrame:
         if self.crowds is None:
