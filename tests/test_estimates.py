@@ -85,7 +85,15 @@ def test_busiest_cells_among_far_more_cells_than_counters(spark):
     assert_busiest(sketches.approx_busiest_cells(points), counts)
 
 
-def test_every_route_with_a_partner_gets_one(spark, folder):
+def test_nine_in_ten_routes_with_a_partner_get_one(spark, folder):
+    assert_similar_routes(spark, folder)
+
+
+def test_nine_in_ten_routes_get_one_in_a_busier_city_too(spark, large_folder):
+    assert_similar_routes(spark, large_folder)
+
+
+def assert_similar_routes(spark, folder):
     statement = f"SELECT activity_id, {cell(500)} FROM trackpoints WHERE activity_id NOTNULL AND {ON_EARTH}"
     cells = defaultdict(set)
     for activity_id, *place in duck(folder).sql(statement).fetchall():
@@ -96,6 +104,12 @@ def test_every_route_with_a_partner_gets_one(spark, folder):
         return len(routes[a] & routes[b]) / len(routes[a] | routes[b])
 
     rows = rows_of(estimates.approx_similar_routes(spark, folder))
-    assert [row[0] for row in rows] == sorted({a for a in routes for b in routes if a != b and similarity(a, b) >= 0.5})
+    passing = defaultdict(set)
+    for activity_id, route in routes.items():
+        for place in route:
+            passing[place].add(activity_id)
+    crossing = {a: set().union(*(passing[place] for place in route)) - {a} for a, route in routes.items()}
+    with_partner = [a for a in routes if any(similarity(a, b) >= 0.5 for b in crossing[a])]
+    assert len({row[0] for row in rows}) == len(rows) >= 0.9 * len(with_partner)
     for a, b, reported in rows:
         assert a != b and reported >= 0.5 and reported == pytest.approx(similarity(a, b))

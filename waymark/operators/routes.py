@@ -1,30 +1,32 @@
 """Activities that followed nearly the same route.
 
 A route is the set of grid cells of an activity's points, and similarity is the Jaccard index of two routes. One
-partner per activity is enough, so popular routes, which would make a search of all pairs quadratic, are settled
-first by MinHash with one candidate per band. The routes left over get an exact search, so none with a partner is
-missed. Routes stay rows throughout and are never collected into arrays.
+partner per activity is enough, so each MinHash band gives a route one candidate, however full its bucket is. The work
+is thus linear even on popular routes. Candidates are verified exactly; a few routes that have a partner may find
+none. Routes stay rows throughout and are never collected into arrays.
 """
 
 import operator
 from functools import reduce
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import grid_cell, pack_cell
 from waymark.functions.readings import is_on_earth, is_tagged
-from waymark.primitives.ordered import ordered_groups
 from waymark.runtime import materialize, splittable
 
-_BANDS, _HASHES_PER_BAND = 8, 3
+_MIN_HASHES = 48
+# The hashes per band. Narrow bands find a lone partner, and wide ones pick a partner out of a crowd of routes.
+_BAND_WIDTHS = (2, 3, 3, 4, 4, 6) * 8
 _BITMAP_WORDS = 2
 
 
 def similar_routes(
     points: DataFrame, cells_per_degree: int = 500, min_cells: int = 5, min_similarity: float = 0.5
 ) -> DataFrame:
-    """For each activity that has one, a ``similar_id`` with at least ``min_similarity``, and the exact similarity."""
+    """For nearly each activity that has one, a ``similar_id`` with at least ``min_similarity``, exactly given."""
     located = points.where(is_tagged() & is_on_earth())
     cells = materialize(located.select("activity_id", pack_cell(*grid_cell(cells_per_degree)).alias("cell")).distinct())
     routes = materialize(_signatures(cells).where(F.col("route.size") >= min_cells))
@@ -32,12 +34,7 @@ def similar_routes(
     guessed = _verified(_bucket_pairs(routes), cells, min_similarity)
     mirrored = F.struct(F.col("similar_id").alias("activity_id"), F.col("activity_id").alias("similar_id"))
     either_way = F.inline(F.array(F.struct("activity_id", "similar_id"), mirrored))
-    settled = materialize(_best_partners(guessed.select(either_way, "similarity")))
-
-    prefixes = materialize(_rare_prefixes(routes, cells, min_similarity))
-    seekers = prefixes.join(settled, "activity_id", "left_anti").select("cell", "route")
-    searched = seekers.join(prefixes.select("cell", F.col("route").alias("other")), "cell")
-    return settled.unionByName(_best_partners(_verified(searched, cells, min_similarity)))
+    return _best_partners(guessed.select(either_way, "similarity"))
 
 
 def _signatures(cells: DataFrame) -> DataFrame:
@@ -48,10 +45,8 @@ def _signatures(cells: DataFrame) -> DataFrame:
         F.bit_or(F.when(F.floor(bit / 64) == word, mask).otherwise(0)).alias(f"word_{word}")
         for word in range(_BITMAP_WORDS)
     ]
-    buckets = [
-        F.xxhash64(*(F.min(F.xxhash64(F.lit(band), F.lit(row), "cell")) for row in range(_HASHES_PER_BAND)))
-        for band in range(_BANDS)
-    ]
+    min_hashes = [F.min(F.xxhash64(F.lit(number), "cell")) for number in range(_MIN_HASHES)]
+    buckets = [F.xxhash64(*Random(band).sample(min_hashes, width)) for band, width in enumerate(_BAND_WIDTHS)]
     route = F.struct("activity_id", F.count("*").alias("size"), *words)
     return cells.groupBy("activity_id").agg(route.alias("route"), F.array(*buckets).alias("buckets"))
 
@@ -63,15 +58,6 @@ def _bucket_pairs(routes: DataFrame) -> DataFrame:
     return members.join(splittable(drawn), "bucket")
 
 
-def _rare_prefixes(routes: DataFrame, cells: DataFrame, min_similarity: float) -> DataFrame:
-    """So many of each route's rarest cells that two similar routes must have one of them in common."""
-    popularity = splittable(cells.groupBy("cell").agg(F.count("*").alias("popularity")))
-    rated = cells.join(popularity, "cell").join(routes.drop("buckets"), "activity_id")
-    ranked = ordered_groups(rated, ["activity_id"], ["popularity", "cell"]).numbered("rank").rows
-    from_here_on = F.col("route.size") - F.col("rank") + 1
-    return ranked.where(from_here_on / F.col("route.size") >= min_similarity).select("activity_id", "cell", "route")
-
-
 def _verified(pairs: DataFrame, cells: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of a ``route`` and an ``other`` that are similar enough.
 
