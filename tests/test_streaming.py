@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from tests.awkward import MALFORMED_LOG_LINES
 from tests.support import assert_rows, at, table
-from waymark.schemas import LONG, schema_of
+from waymark.runtime import settings
+from waymark.schemas import LONG, TEXT, schema_of
 from waymark.streaming.counts import ActivityCounter, HourlyCellCounter
 from waymark.streaming.feeds import Inbox
+from waymark.streaming.history import of_same_users
 from waymark.streaming.ingest import LabelMatcher, LogLoader
 from waymark.streaming.odometer import Odometer
 from waymark.streaming.sessions import GapAlerter, TripTracker
-from waymark.streaming.sinks import AppendTable
+from waymark.streaming.sinks import AppendTable, UpsertTable
 
 KM_PER_DEGREE = 111.19492664455873
 
@@ -113,3 +115,27 @@ def test_a_table_ignores_failed_and_repeated_writes_and_merges_its_parts(spark,
     assert_rows(numbers.read(), [(n,) for n in range(17)])
     assert_rows(numbers.read(before=3), [(0,), (1,), (2,)])
     assert len(numbers.read().inputFiles()) == 2
+
+
+def test_merged_parts_hold_one_row_per_key_and_a_user_in_one_file(spark, tmp_path, capsys):
+    totals = UpsertTable(spark, str(tmp_path), schema_of(user_id=TEXT), schema_of(total=LONG))
+
+    def rows(batch_id):
+        """Each batch changes every user's total and deletes one user."""
+        users = spark.range(100 + batch_id, 200, numPartitions=1)
+        return users.select(F.col("id").cast(TEXT).alias("user_id"), F.lit(batch_id).alias("total"))
+
+    for batch_id in range(32):
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": batch_id % 16 < 15}):
+            totals.revise(batch_id, rows(batch_id - 1), rows(batch_id))
+    assert_rows(totals.read(), rows(31).collect())
+    for part, live, deleted in [("0-16", 85, 0), ("16-32", 69, 16)]:
+        merged = spark.read.parquet(f"{tmp_path}/batches-{part}/*")
+        assert_rows(merged.agg(F.count("*"), F.count_if("is_deleted")), [(live + deleted, deleted)])
+        may_hold = (F.min("user_id") <= "150") & (F.max("user_id") >= "150")
+        files = merged.groupBy(F.input_file_name()).agg(may_hold).collect()
+        assert sorted(file[1] for file in files) == [False, False, False, True]
+
+    batch = rows(31).where("user_id = '150'")
+    totals.read(among=batch.select("user_id"), since=of_same_users(batch)).explain("formatted")
+    assert "EqualTo(user_id,150)" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from waymark.functions.readings import is_late, is_on_earth, is_timed
 from waymark.operators.activity_stats import most_used_mode
 from waymark.operators.places import PlaceGrid
 from waymark.schemas import INT, LINE_KEY, LONG, SCHEMAS, TEXT, TIME, schema_of
-from waymark.streaming.history import TimeRanges, first_arrivals
+from waymark.streaming.history import BY_UPLOAD, TimeRanges, first_arrivals, of_same_users
 from waymark.streaming.job import StatefulJob, StreamJob
 
 
@@ -32,8 +32,8 @@ class ActivityCounter(StatefulJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.modes.upsert(batch_id, rows)
-        changed = self.modes.read(before=batch_id + 1, among=rows.select("user_id")).groupBy("user_id")
-        totals = changed.agg(
+        changed = self.modes.read(before=batch_id + 1, among=rows.select("user_id"), since=of_same_users(rows))
+        totals = changed.groupBy("user_id").agg(
             F.sum("row_count").alias("activity_count"),
             most_used_mode()["transportation_mode"].alias("top_mode"),
             most_used_mode()["activity_count"].alias("top_mode_count"),
@@ -51,7 +51,7 @@ class HourlyCellCounter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cells_per_degree: int = 100):
         super().__init__(spark, folder)
         self.cells_per_degree = cells_per_degree
-        self.points = self.append_table("points", SCHEMAS["staged_points"])
+        self.points = self.append_table("points", SCHEMAS["staged_points"], BY_UPLOAD)
         self.late_points = self.append_table("late_points", SCHEMAS["staged_points"])
         self.counts = self.upsert_table(
             "counts", schema_of(hour_start=TIME, cell_y=INT, cell_x=INT), schema_of(point_count=LONG, user_count=LONG)

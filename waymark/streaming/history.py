@@ -13,7 +13,11 @@ from waymark.schemas import LINE_KEY, LONG, TEXT, TIME
 # The columns of a staged point that say which it is, and when it was recorded and sent.
 SENT_LINE = {"user_id": TEXT, "source_file": TEXT, "line_no": LONG, "date_time": TIME, "uploaded_at": TIME}
 
+# Copies are looked for by upload time, so tables of sent lines are kept in that order.
+BY_UPLOAD = ("uploaded_at",)
+
 _MAX_RANGES = 16
+_MAX_NAMED_USERS = 1000
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,18 @@ class TimeRanges:
         return F.expr(" OR ".join(conditions) or "false")
 
 
+def of_same_users(rows: DataFrame) -> Column:
+    """A filter of constants that holds for the users of a batch: their ids if they are few, or else their range.
+
+    Merged parts are sorted by user, so it lets the Parquet reader skip the files of most others.
+    """
+    users = rows.select("user_id").dropna()
+    named = [row.user_id for row in users.distinct().limit(_MAX_NAMED_USERS + 1).collect()]
+    if len(named) <= _MAX_NAMED_USERS:
+        return F.col("user_id").isin(named)
+    return F.col("user_id").between(*users.agg(F.min("user_id"), F.max("user_id")).first())
+
+
 def first_arrivals(points: DataFrame, seen: DataFrame) -> DataFrame:
     """A batch's distinct staged points, less those seen before. A copy keeps the ``uploaded_at`` of its original.
 

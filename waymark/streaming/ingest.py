@@ -9,7 +9,7 @@ from waymark.operators.tagging import tag_by_interval
 from waymark.primitives.intervals import join_containing
 from waymark.schemas import LONG, SCHEMAS, TEXT, TIME, schema_of
 from waymark.sources.parsing import ParsedFiles, parse_logs
-from waymark.streaming.history import SENT_LINE, TimeRanges, first_arrivals
+from waymark.streaming.history import BY_UPLOAD, SENT_LINE, TimeRanges, first_arrivals
 from waymark.streaming.job import StreamJob
 
 
@@ -42,7 +42,8 @@ class PointTagger(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, activities: DataFrame):
         super().__init__(spark, folder)
         self.activities = activities.withColumn("transportation_mode", folded_mode())
-        self.points = self.append_table("points", schema_of(**SENT_LINE, activity_id=LONG, transportation_mode=TEXT))
+        tagged_line = schema_of(**SENT_LINE, activity_id=LONG, transportation_mode=TEXT)
+        self.points = self.append_table("points", tagged_line, BY_UPLOAD)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SENT_LINE)
@@ -64,8 +65,8 @@ class LabelMatcher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         label = schema_of(activity_id=LONG, user_id=TEXT, start_date_time=TIME, end_date_time=TIME)
-        self.labels = self.append_table("labels", label)
-        self.points = self.append_table("points", schema_of(**SENT_LINE))
+        self.labels = self.append_table("labels", label, ["start_date_time"])
+        self.points = self.append_table("points", schema_of(**SENT_LINE), BY_UPLOAD)
         self.matches = self.append_table("matches", schema_of(activity_id=LONG, **SENT_LINE))
 
     def transform(self, points: DataFrame, activities: DataFrame) -> DataFrame:

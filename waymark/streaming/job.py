@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,11 +52,11 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of the transformed stream."""
 
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+    def append_table(self, name: str, schema: StructType, order: Sequence[str] = ()) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, order)
 
-    def upsert_table(self, name: str, keys: StructType, values: StructType) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", keys, values)
+    def upsert_table(self, name: str, keys: StructType, values: StructType, order: Sequence[str] = ()) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", keys, values, order)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         try:

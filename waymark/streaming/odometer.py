@@ -12,6 +12,7 @@ from waymark.functions.geo import haversine_km
 from waymark.functions.readings import is_fix
 from waymark.primitives.ordered import ordered_groups
 from waymark.schemas import DOUBLE, LOG_KEY, LONG, TEXT, TIME, schema_of
+from waymark.streaming.history import of_same_users
 from waymark.streaming.job import StatefulJob
 
 _LINES_PER_BLOCK = 512
@@ -52,7 +53,7 @@ class Odometer(StatefulJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.blocks.upsert(batch_id, rows)
-        blocks = self.blocks.read(before=batch_id + 1, among=rows.select("user_id"))
+        blocks = self.blocks.read(before=batch_id + 1, among=rows.select("user_id"), since=of_same_users(rows))
         linked = ordered_groups(blocks, LOG_KEY, ["block_no"]).previous("tail").rows
         latest = F.max(F.struct("latest.date_time", "source_file", "latest.line_no", "latest.lat", "latest.lon"))
         readings = linked.groupBy("user_id").agg(

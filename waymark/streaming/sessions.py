@@ -12,7 +12,7 @@ from waymark.functions.clock import MINUTE_S, seconds_between
 from waymark.functions.readings import GAP_S, is_late, is_timed
 from waymark.primitives.sessions import gapless_spans, merge_spans
 from waymark.schemas import LOG_KEY, LONG, TEXT, TIME, schema_of
-from waymark.streaming.history import SENT_LINE, TimeRanges, first_arrivals
+from waymark.streaming.history import BY_UPLOAD, SENT_LINE, TimeRanges, first_arrivals, of_same_users
 from waymark.streaming.job import StreamJob
 
 
@@ -22,9 +22,12 @@ class TripTracker(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = GAP_S):
         super().__init__(spark, folder)
         self.gap_s = gap_s
-        self.points = self.append_table("points", schema_of(**SENT_LINE))
+        self.points = self.append_table("points", schema_of(**SENT_LINE), BY_UPLOAD)
         self.trips = self.upsert_table(
-            "trips", schema_of(user_id=TEXT, first_time=TIME), schema_of(last_time=TIME, point_count=LONG)
+            "trips",
+            schema_of(user_id=TEXT, first_time=TIME),
+            schema_of(last_time=TIME, point_count=LONG),
+            order=["first_time"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -58,16 +61,16 @@ class GapAlerter(StreamJob):
         return stream.where(is_timed()).select(*LOG_KEY, "date_time")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        logs = rows.select(*LOG_KEY)
-        stored = self.stretches.read(before=batch_id, among=logs)
+        logs, users = rows.select(*LOG_KEY), of_same_users(rows)
+        stored = self.stretches.read(before=batch_id, among=logs, since=users)
         spans = gapless_spans(rows, LOG_KEY, self.gap_s)
         self.stretches.revise(batch_id, stored, merge_spans(stored.unionByName(spans), LOG_KEY, self.gap_s))
 
         resumed_at = F.lead("first_time").over(Window.partitionBy(*LOG_KEY).orderBy("first_time"))
         gaps = (
-            self.stretches.read(before=batch_id + 1, among=logs)
+            self.stretches.read(before=batch_id + 1, among=logs, since=users)
             .select(*LOG_KEY, F.col("last_time").alias("gap_start"), resumed_at.alias("gap_end"))
             .where(F.isnotnull("gap_end"))
             .withColumn("gap_minutes", F.floor(seconds_between("gap_start", "gap_end") / MINUTE_S))
         )
-        self.alerts.revise(batch_id, self.alerts.read(before=batch_id, among=logs), gaps)
+        self.alerts.revise(batch_id, self.alerts.read(before=batch_id, among=logs, since=users), gaps)

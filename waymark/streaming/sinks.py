@@ -23,11 +23,12 @@ _PARTS_PER_MERGE = 16
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. Merged parts are sorted by ``order``, so filters on it skip most of their files."""
 
     spark: SparkSession
     folder: str
     schema: StructType
+    order: Sequence[str] = ()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless they are there already. Every batch must be added, even an empty one."""
@@ -35,7 +36,8 @@ class AppendTable:
         merged = _parts_before(batch_id + 1)[-1]
         if len(merged) > 1:
             parts = [part for part in _parts_through(batch_id) if part.start >= merged.start]
-            self._write_once(merged, self._read_parts(parts).hint("rebalance"))
+            kept, order = self._compacted(self._read_parts(parts), merged), self.order or self.schema.names[:1]
+            self._write_once(merged, kept.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the batches before a given one, by default of all."""
@@ -49,6 +51,9 @@ class AppendTable:
         """The rows of one batch."""
         return self._read_parts([range(batch_id, batch_id + 1)])
 
+    def _compacted(self, rows: DataFrame, part: range) -> DataFrame:
+        return rows
+
     def _write_once(self, part: range, rows: DataFrame) -> None:
         if not self._complete_attempts(part):
             marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -64,6 +69,16 @@ class AppendTable:
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
 
+@dataclass(frozen=True)
+class _Changes(AppendTable):
+    """The versions of keyed rows. A merge keeps each key's latest, and a deletion only if older parts need it."""
+
+    keys: Sequence[str] = ()
+
+    def _compacted(self, rows: DataFrame, part: range) -> DataFrame:
+        return _latest(rows, self.keys).where(~F.col("is_deleted") | F.lit(part.start > 0))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key. A batch writes only the rows that it changes, and a reader takes the latest."""
@@ -72,6 +87,7 @@ class UpsertTable:
     folder: str
     keys: StructType
     values: StructType
+    order: Sequence[str] = ()
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace rows."""
@@ -97,13 +113,17 @@ class UpsertTable:
             changes = changes.where(since)
         if among is not None:
             changes = changes.join(among.distinct(), among.columns, "left_semi")
-        age = F.row_number().over(Window.partitionBy(self.keys.names).orderBy(F.desc("batch_id")))
-        latest = changes.withColumn("age", age).where((F.col("age") == 1) & ~F.col("is_deleted"))
+        latest = _latest(changes, self.keys.names).where(~F.col("is_deleted"))
         return latest.select(*self.keys.names, *self.values.names)
 
     def _changes(self) -> AppendTable:
         schema = StructType([*self.keys, *self.values, *schema_of(batch_id=LONG, is_deleted=FLAG)])
-        return AppendTable(self.spark, self.folder, schema)
+        return _Changes(self.spark, self.folder, schema, self.order or self.keys.names, self.keys.names)
+
+
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+    return changes.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
 def _parts_before(batch_id: int) -> list[range]:
