@@ -32,13 +32,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_folder(data_folder):
+    return f"{data_folder}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_folder(data_folder):
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,7 @@ _SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
+    "DOUBLE[]": "array<double>",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.awkward import BUSY_ACTIVITY
+from waymark.operators import tracks as track_operators
 from waymark.plans import activities, maintenance, questions, spatial, tracks
 
 
@@ -29,6 +30,7 @@ def node_count(plan, name):
         activities.overlapping_activities,
         maintenance.user_data_quality,
         tracks.assign_activity,
+        tracks.assign_activity_cursor,
         tracks.activity_summary,
         tracks.split_trips,
         spatial.place_visits,
@@ -64,3 +66,15 @@ def test_large_groups_are_shuffled_by_slice(plan_of, awkward_folder, query):
 @pytest.mark.usefixtures("as_if_huge")
 def test_summaries_of_slices_read_only_the_large_groups(plan_of, awkward_folder):
     assert f"EqualTo(activity_id,{BUSY_ACTIVITY})" in plan_of(tracks.labeled_points, awkward_folder)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_both_neighbours_in_large_groups_cost_one_more_scan(plan_of, awkward_folder):
+    assert node_count(plan_of(tracks.speed_spikes, awkward_folder), "Scan parquet") == 2
+
+
+def test_the_report_looks_for_large_groups_once(spark, sample_folder, monkeypatch):
+    calls, plan_slices = [], track_operators.plan_slices
+    monkeypatch.setattr(track_operators, "plan_slices", lambda *inputs: calls.append(1) or plan_slices(*inputs))
+    questions.task_report(spark, sample_folder)
+    assert len(calls) == 1

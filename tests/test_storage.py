@@ -2,17 +2,20 @@
 
 import math
 from datetime import datetime
+from itertools import count, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of, table, write_tables
 from waymark import runtime
-from waymark.jobs import repairs
+from waymark.jobs import cleaning, erasure, repairs
 from waymark.operators.audits import check_foreign_keys
+from waymark.plans import maintenance
 from waymark.schemas import CORE_TABLES
 from waymark.sources.delivery import packed_delivery
 from waymark.sources.jdbc import Database
+from waymark.sources.jdbc_connection import transaction
 from waymark.sources.store import Store
 from waymark.sources.tables import ParquetFolder
 
@@ -33,6 +36,83 @@ def test_a_write_that_fails_changes_none_of_its_tables(spark, store, write):
     assert not store.exists("finished_logs")
 
 
+@pytest.mark.parametrize(("write", "expected"), [(Store.append, [1, 2, 3]), (Store.replace, [3])])
+def test_a_crash_at_any_catalog_step_is_unseen_and_its_retry_equals_a_clean_run(spark, monkeypatch, write, expected):
+    def rows(number):
+        return {"users": table(spark, "users", [(str(number),)]), "logs": table(spark, "logs", [(number,)])}
+
+    def contents(store):
+        return [[int(row[0]) for row in rows_of(store.read(name))] for name in ("users", "logs")]
+
+    def crashing(statement):
+        if statement.startswith(("ALTER", "CREATE")) and next(steps) == crash_at:
+            raise ConnectionError
+        return sql(statement)
+
+    sql, new = spark.sql, {"quarantine": table(spark, "quarantine", [("u",)]), **rows(3)}
+    for crash_at in count():
+        store, steps = Store.temporary(spark), count()
+        store.append(**rows(1))
+        store.append(**rows(2))
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(spark, "sql", crashing)
+                write(store, **new)
+            break
+        except ConnectionError:
+            restarted = Store.open(spark, store.database)
+        assert contents(restarted) == [[1, 2]] * 2 and not restarted.exists("quarantine")
+        write(restarted, **new)
+        assert contents(restarted) == [expected] * 2 and restarted.read("quarantine").count() == 1
+    assert crash_at >= 6
+
+
+def test_stored_files_of_points_cover_disjoint_ranges_of_user_and_time(spark, store, sample_folder):
+    with runtime.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.append(trackpoints=ParquetFolder(spark, sample_folder).read("trackpoints").dropna(subset="date_time"))
+    key = F.struct("user_id", "date_time", "id")
+    ranges = store.read("trackpoints").groupBy(F.input_file_name().alias("file")).agg(F.min(key), F.max(key))
+    ranges = sorted(ranges.drop("file").collect())
+    assert len(ranges) > 1 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_reclaiming_frees_what_a_reload_and_a_drop_leave(spark, awkward_folder):
+    rows = maintenance.reclaim_store_space(spark, awkward_folder).collect()
+    counts = {name: ParquetFolder(spark, awkward_folder).read(name).count() for name in CORE_TABLES}
+    assert [(row.row_count, row.stored_bytes > 0, row.unused_bytes) for row in rows] == [
+        *((counts[name], True, 0) for name in CORE_TABLES),
+        *[(None, False, 0)] * 3,
+    ]
+
+
+def test_reclaiming_only_reports_a_folder_that_this_run_did_not_write(spark, store):
+    spark.range(1).write.parquet(f"{store.location}/users/batch-of-an-earlier-run")
+    assert_rows(spark.read.parquet(*store.reclaim()), [(0,)])
+
+
+def test_erasing_leaves_no_row_in_any_file_and_untags_the_points_of_others(spark, store):
+    store.append(
+        users=table(spark, "users", [("gone",), ("stays",)]),
+        activities=table(spark, "activities", [(1, "gone"), (2, "stays")]),
+        trackpoints=table(spark, "trackpoints", [(1, 2, "gone"), (2, 1, "stays"), (3, 2, "stays"), (4, 99, "stays")]),
+        quarantine=table(spark, "quarantine", [("gone",)]),
+    )
+    for _ in range(2):
+        assert erasure.erase_users(store, ["gone", "gone", "unknown"]) == []
+        points = spark.read.parquet(f"{store.location}/trackpoints/*")
+        assert_rows(points.select("id", "activity_id"), [(2, None), (3, 2), (4, 99)])
+        assert spark.read.parquet(f"{store.location}/quarantine/*").isEmpty()
+
+
+def test_cleaning_sets_faults_aside_unchanged_and_fills_an_altitude_toward_zero(spark, store):
+    readings = [(0, 1.0, -10), (0, 1.0, 5), (10, 9.0, 99), (20, 1.0, -777), (None, 1.0, 0), (25, 0.0, 0), (30, 1.0, 0)]
+    rows = [(n, None, "u", lat, 0.0, altitude, 0.0, at(second)) for n, (second, lat, altitude) in enumerate(readings)]
+    cleaning.clean_trackpoints(table(spark, "trackpoints", rows), store)
+    assert_rows(store.read("trackpoints").select("id", "altitude"), [(0, -10), (3, -3), (6, 0)])
+    verdicts = {1: "repeat", 2: "spike", 4: "no_time", 5: "bad_position"}
+    assert_rows(store.read("rejected_points"), [(*rows[n], verdict) for n, verdict in verdicts.items()])
+
+
 def test_a_store_can_live_at_a_path_with_odd_characters(spark, tmp_path):
     location = tmp_path / "it's 100% here"
     store = Store.open(spark, "odd_location", str(location))
@@ -83,6 +163,26 @@ def test_a_relational_copy_replaces_the_last_one_and_keeps_every_value(spark, tm
         assert_rows(database.read(name), rows_of(source.read(name)))
 
 
+def test_a_database_enforces_keys_survives_doubled_inserts_and_drops_only_its_own_tables(spark, monkeypatch):
+    rows = {"users": [("u", True)], "activities": [(1, "u", "walk")], "trackpoints": [(1, 1, "u")], "quarantine": []}
+    database, save = Database.configured(spark, users="User"), Database._save
+    monkeypatch.setattr(Database, "_save", lambda self, rows, *to, **how: save(self, rows.union(rows), *to, **how))
+    for _ in range(2):
+        database.replace(**{name: table(spark, name, rows[name]) for name in rows})
+        database.create_activity_count_view()
+    assert_rows(spark.read.jdbc(database.url, "user_activity_count"), [("u", 1)])
+    for values in ("1, 1, 'u'", "2, 9, 'u'", "2, 1, 'nobody'"):
+        with pytest.raises(Exception, match="IntegrityConstraint"), transaction(spark, database.url, {}) as connection:
+            connection.execute(f"INSERT INTO trackpoints (id, activity_id, user_id) VALUES ({values})")
+
+    with pytest.raises(ValueError, match="lacks the columns has_labels"):
+        Database(spark, database.url, names={"users": "activities"}).read("users")
+    database.drop()
+    assert [name for name in rows if database.exists(name)] == ["quarantine"]
+    with pytest.raises(ValueError, match="no table User"):
+        database.read("users")
+
+
 @pytest.fixture
 def jvm_in_new_york(spark):
     zones = spark.sparkContext._jvm.java.util.TimeZone
@@ -99,7 +199,7 @@ def test_a_relational_copy_keeps_wall_clock_times_around_daylight_saving(spark,
     database = Database.configured(spark)
     database.replace_tables(ParquetFolder(spark, write_tables(tmp_path, {"activities": activities})))
     assert_rows(database.read("activities"), activities)
-    stored_hours = '(SELECT "id", HOUR("start_date_time") AS h FROM activities WHERE "id" < 9) hours'
+    stored_hours = "(SELECT id, HOUR(start_date_time) AS h FROM activities WHERE id < 9) hours"
     assert_rows(spark.read.jdbc(database.url, stored_hours), enumerate(range(9)))
 
 

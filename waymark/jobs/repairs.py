@@ -49,10 +49,16 @@ def upsert_activities(activities: DataFrame, delivery: Delivery, store: Store) -
 
 def retag_trackpoints(activities: DataFrame, points: DataFrame, store: Store) -> DataFrame:
     """Give every point the tag of the activity that contains it. Returns the points whose tag changed."""
-    retagged = materialize(tag_by_interval(points.withColumnRenamed("activity_id", "old_activity_id"), activities))
-    store.replace(trackpoints=retagged)
-    changed = retagged.where(~F.col("activity_id").eqNullSafe(F.col("old_activity_id")))
-    return changed.select("id", "user_id", "old_activity_id", F.col("activity_id").alias("new_activity_id"))
+    moments = points.select("id", "user_id", "date_time", F.col("activity_id").alias("old_activity_id"))
+    changed = materialize(
+        tag_by_interval(moments, activities)
+        .where(~F.col("activity_id").eqNullSafe(F.col("old_activity_id")))
+        .select("id", "user_id", "old_activity_id", F.col("activity_id").alias("new_activity_id"))
+    )
+    corrections = broadcast_if_small(changed.select("id", "new_activity_id", F.lit(True).alias("is_changed")))
+    tag = F.when(F.col("is_changed"), F.col("new_activity_id")).otherwise(F.col("activity_id"))
+    store.replace(trackpoints=points.join(corrections, "id", "left").withColumn("activity_id", tag))
+    return changed
 
 
 def undo_double_load(activities: DataFrame, points: DataFrame, store: Store) -> DataFrame:

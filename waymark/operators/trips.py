@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.clock import HOUR_S, MINUTE_S, epoch_seconds, from_epoch_seconds, period_no, seconds_between
-from waymark.functions.geo import haversine_km
-from waymark.functions.readings import GAP_S, is_fix, is_tagged, is_timed, step_km, step_s
-from waymark.operators.tracks import user_tracks
+from waymark.functions.clock import MINUTE_S, epoch_seconds, from_epoch_seconds, period_no
+from waymark.functions.readings import GAP_S, MAX_KMH, is_fix, is_spike, is_tagged, is_timed, speed_kmh, step_km, step_s
+from waymark.operators.tracks import look_up_tags, user_tracks
 from waymark.primitives.sessions import sessions
 
 
@@ -24,6 +23,28 @@ def split_trips(points: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     return trips.withColumnRenamed("session_no", "trip_no")
 
 
+def map_tracks(activities: DataFrame, points: DataFrame, gap_s: int = GAP_S) -> DataFrame:
+    """Cut each user's fixes into lines to draw: at every gap, change of tag and crossing of the 180th meridian.
+
+    A row has the track's number, tag, mode and times, and its ``positions`` as pairs of longitude and latitude.
+    """
+    steps = user_tracks(points).with_columns(tag=F.struct("activity_id")).previous("tag", "date_time", "lon")
+    wraps_around = F.abs(F.col("lon") - F.col("prev_lon")) > 180
+    goes_on = (F.col("tag") == F.col("prev_tag")) & (step_s() < gap_s) & ~wraps_around
+    fix = F.struct("date_time", "id", F.array("lon", "lat").alias("position"))
+    tracks = (
+        steps.running_sum(track_no=F.when(goes_on, 0).otherwise(1))
+        .rows.groupBy("user_id", "track_no", "activity_id")
+        .agg(
+            F.min("id").alias("id"),
+            F.min("date_time").alias("first_time"),
+            F.max("date_time").alias("last_time"),
+            F.sort_array(F.collect_list(fix))["position"].alias("positions"),
+        )
+    )
+    return look_up_tags(tracks, activities.select("id", "transportation_mode")).drop("id")
+
+
 def active_day_streaks(points: DataFrame) -> DataFrame:
     """Each user's runs of consecutive days with points, and the earliest of the longest ones."""
     days = points.where(is_timed()).select("user_id", F.col("date_time").cast("date").alias("day")).distinct()
@@ -42,18 +63,12 @@ def active_day_streaks(points: DataFrame) -> DataFrame:
     )
 
 
-def speed_spikes(points: DataFrame, max_kmh: float = 300.0) -> DataFrame:
+def speed_spikes(points: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
     """The fixes that are reached and left impossibly fast, although their two neighbours agree with each other."""
-
-    def speed_kmh(start: str, end: str) -> Column:
-        distance_km = haversine_km(f"{start}lat", f"{start}lon", f"{end}lat", f"{end}lon")
-        return distance_km * HOUR_S / F.greatest(seconds_between(f"{start}date_time", f"{end}date_time"), F.lit(1))
-
     fix = ("date_time", "lat", "lon")
-    triples = user_tracks(points).previous(*fix).following(*fix).rows
-    speeds = triples.withColumns({"in_kmh": speed_kmh("prev_", ""), "out_kmh": speed_kmh("", "next_")})
-    is_spike = (F.col("in_kmh") > max_kmh) & (F.col("out_kmh") > max_kmh) & (speed_kmh("prev_", "next_") <= max_kmh)
-    return speeds.where(is_spike).select("id", "user_id", "date_time", "in_kmh", "out_kmh")
+    speeds = speed_kmh("prev_", "").alias("in_kmh"), speed_kmh("", "next_").alias("out_kmh")
+    spikes = user_tracks(points).around(fix, fix).rows.where(is_spike(max_kmh))
+    return spikes.select("id", "user_id", "date_time", *speeds)
 
 
 def resample_tracks(points: DataFrame, tick_s: int = MINUTE_S, gap_s: int = GAP_S) -> DataFrame:

@@ -109,6 +109,8 @@ LOAD_DATASET_CURSOR = _after_load(cursor_tags("parsed", "activities"), POINTS_IN
 
 LOAD_REPORT_DROP = _after_load(_BY_INTERVAL, TASK_REPORT)
 
+DATABASE_LIFE_CYCLE = LOAD_REPORT_DROP
+
 RESUME_LOAD = _after_load(
     _BY_INTERVAL,
     """SELECT user_id, source_file, count(*) AS point_count, count(activity_id) AS tagged_count,

@@ -1,11 +1,14 @@
-"""Queries that copy, extend, audit and repair the stored tables."""
+"""Queries that copy, extend, audit, repair, export and erase from the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.jobs import loading, repairs
-from waymark.operators import audits, ids
+from waymark.jobs import cleaning, erasure, loading, repairs
+from waymark.operators import audits, ids, trips
+from waymark.operators.movement import DEFAULT_USER
 from waymark.operators.tracks import distinct_lines, points_in_context
+from waymark.runtime import scratch_folder
 from waymark.schemas import CORE_TABLES, LINE_KEY
+from waymark.sources import geojson
 from waymark.sources.delivery import packed_delivery
 from waymark.sources.jdbc import Database
 from waymark.sources.store import Store
@@ -62,6 +65,41 @@ def undo_double_load(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.undo_double_load(*read_tables(spark, folder, "activities", "trackpoints"), Store.temporary(spark))
 
 
+def clean_trackpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sound points, with short stretches of altitude filled in, and return every point's verdict."""
+    return cleaning.clean_trackpoints(read_table(spark, folder, "trackpoints"), Store.temporary(spark))
+
+
+def export_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all tracks as GeoJSON features and read them back."""
+    exported = scratch_folder(spark, "geojson")
+    geojson.write_features(trips.map_tracks(*read_tables(spark, folder, "activities", "trackpoints")), exported)
+    return geojson.read_features(spark, exported)
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the default user from a copy of the tables, and count what went and what stays."""
+    store = _copied(spark, folder, *CORE_TABLES)
+    erasure.erase_users(store, [DEFAULT_USER])
+    return erasure.erasure_account(ParquetFolder(spark, folder), store)
+
+
+def reclaim_store_space(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and bytes that a store holds once its space is reclaimed after a reload, and then after a drop."""
+    store = _copied(spark, folder, *CORE_TABLES)
+
+    def reclaimed(stage: str) -> list[tuple]:
+        store.reclaim()
+        counts = {name: store.read(name).count() for name in CORE_TABLES if store.exists(name)}
+        return [(stage, name, counts.get(name), *store.space(name)) for name in CORE_TABLES]
+
+    store.replace(**{name: store.read(name) for name in CORE_TABLES})
+    reloaded = reclaimed("reloaded")
+    store.drop()
+    schema = "stage STRING, table_name STRING, row_count LONG, stored_bytes LONG, unused_bytes LONG"
+    return spark.createDataFrame(reloaded + reclaimed("dropped"), schema)
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated or null keys in the stored tables, in the staged points, and among users after a plain append."""
     tables = ParquetFolder(spark, folder)
@@ -81,7 +119,7 @@ def user_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     return audits.user_data_quality(*read_tables(spark, folder, "activities", "trackpoints"))
 
 
-def _copied(spark: SparkSession, folder: str, name: str) -> Store:
+def _copied(spark: SparkSession, folder: str, *names: str) -> Store:
     store = Store.temporary(spark)
-    store.append(**{name: read_table(spark, folder, name)})
+    store.append(**{name: read_table(spark, folder, name) for name in names})
     return store

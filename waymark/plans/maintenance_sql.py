@@ -1,7 +1,8 @@
 """What the queries that copy, extend, audit and repair the stored tables must return, in DuckDB SQL."""
 
 from waymark.plans.ingest_sql import POINTS_IN_CONTEXT, SCAN_ACTIVITY_LABELS
-from waymark.plans.shared_sql import CONTAINS, DISTINCT_STAGED, ON_EARTH, right_tag
+from waymark.plans.shared_sql import BY_USER, CONTAINS, DISTINCT_STAGED, IS_FIX, ON_EARTH, right_tag, seconds
+from waymark.plans.tracks_sql import SPEED_SPIKES
 
 WRITE_USERS = "SELECT * FROM users"
 
@@ -79,3 +80,50 @@ SELECT p.user_id, count(*) AS point_count,
        count(*) FILTER (activity_id IS NULL) AS untagged,
        count(*) FILTER (activity_id IS NOT NULL AND a.id IS NULL) AS bad_tag
 FROM trackpoints p LEFT JOIN activities a ON a.id = p.activity_id AND {CONTAINS} GROUP BY p.user_id"""
+
+CLEAN_TRACKPOINTS = f"""
+WITH sound AS MATERIALIZED (FROM trackpoints WHERE {IS_FIX} AND NOT (lat = 0 AND lon = 0)),
+firsts AS MATERIALIZED (FROM sound QUALIFY id = min(id) OVER (PARTITION BY user_id, date_time)),
+spikes AS (WITH trackpoints AS (FROM firsts) FROM ({SPEED_SPIKES})),
+judged AS MATERIALIZED (
+    SELECT *, CASE WHEN date_time IS NULL THEN 'no_time'
+                   WHEN id NOT IN (SELECT id FROM sound) THEN 'bad_position'
+                   WHEN id NOT IN (SELECT id FROM firsts) THEN 'repeat'
+                   WHEN id IN (SELECT id FROM spikes) THEN 'spike' ELSE 'kept' END AS verdict
+    FROM trackpoints),
+known AS (FROM judged WHERE verdict = 'kept' AND altitude <> -777),
+filled AS (
+    SELECT p.id, trunc((a.altitude * {seconds("p.date_time", "b.date_time")}
+                        + b.altitude * {seconds("a.date_time", "p.date_time")})
+                       / {seconds("a.date_time", "b.date_time")})::INT AS between_them
+    FROM (FROM judged WHERE verdict = 'kept' AND coalesce(altitude, -777) = -777) p
+    ASOF JOIN known a ON a.user_id = p.user_id AND a.date_time < p.date_time
+    ASOF JOIN known b ON b.user_id = p.user_id AND b.date_time > p.date_time
+    WHERE {seconds("a.date_time", "b.date_time")} < 300)
+SELECT id, user_id, verdict, coalesce(between_them, altitude) AS altitude, between_them IS NOT NULL AS is_filled
+FROM judged LEFT JOIN filled USING (id)"""
+
+EXPORT_TRACKS = f"""
+WITH steps AS (
+    SELECT *, coalesce(activity_id IS DISTINCT FROM lag(activity_id) OVER w OR abs(lon - lag(lon) OVER w) > 180
+                       OR {seconds("lag(date_time) OVER w", "date_time")} >= 300, true) AS opens
+    FROM trackpoints WHERE {IS_FIX} WINDOW w AS {BY_USER})
+SELECT p.user_id, track_no, activity_id, transportation_mode, min(date_time) AS first_time,
+       max(date_time) AS last_time, CASE WHEN count(*) = 1 THEN 'Point' ELSE 'LineString' END AS geometry_type,
+       list(lon ORDER BY date_time, p.id) AS lons, list(lat ORDER BY date_time, p.id) AS lats
+FROM (SELECT *, sum(opens::INT) OVER {BY_USER}::BIGINT AS track_no FROM steps) p
+LEFT JOIN activities a ON a.id = activity_id
+GROUP BY p.user_id, track_no, activity_id, transportation_mode"""
+
+ERASE_USERS = """
+WITH owned AS (
+    SELECT id AS user_id, 'user' AS kind, false AS is_tagged FROM users
+    UNION ALL SELECT user_id, 'activity', false FROM activities
+    UNION ALL SELECT user_id, 'point',
+                     activity_id IS NOT NULL AND activity_id NOT IN (SELECT id FROM activities WHERE user_id = '112')
+              FROM trackpoints)
+SELECT user_id, count(*) FILTER (stays AND kind = 'user') AS user_rows,
+       count(*) FILTER (stays AND kind = 'activity') AS activity_count,
+       count(*) FILTER (stays AND kind = 'point') AS point_count,
+       count(*) FILTER (stays AND is_tagged) AS tagged_count, count(*) FILTER (NOT stays) AS removed_rows
+FROM (SELECT *, user_id <> '112' AS stays FROM owned) GROUP BY user_id"""

@@ -108,10 +108,16 @@ def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, on any file system that the session can reach."""
-    filesystem, path = _hadoop_path(spark.sparkContext, pattern)
+    filesystem, path = hadoop_path(spark.sparkContext, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
 
 
+def hadoop_path(context: SparkContext, location: str):
+    """Hadoop's file system and path objects for a location."""
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -126,12 +132,7 @@ def _shared_folder(spark: SparkSession) -> str:
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """Make a new folder for this application alone. It is the only thing that is cleaned up at exit."""
-    filesystem, path = _hadoop_path(context, f"{shared_folder}/waymark-{uuid4().hex}")
+    filesystem, path = hadoop_path(context, f"{shared_folder}/waymark-{uuid4().hex}")
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return filesystem.makeQualified(path).toString()
-
-
-def _hadoop_path(context: SparkContext, location: str):
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -28,6 +28,7 @@ SCHEMAS = {
     "users": schema_of(id=TEXT, has_labels=FLAG),
     "activities": schema_of(id=LONG, user_id=TEXT, transportation_mode=TEXT, start_date_time=TIME, end_date_time=TIME),
     "trackpoints": schema_of(id=LONG, activity_id=LONG, user_id=TEXT, **_READING),
+    "rejected_points": schema_of(id=LONG, activity_id=LONG, user_id=TEXT, **_READING, verdict=TEXT),
     # The loader's bookkeeping.
     "logs": schema_of(log_no=LONG, user_id=TEXT, file_name=TEXT),
     "finished_logs": schema_of(log_no=LONG),
@@ -48,6 +49,7 @@ SCHEMAS = {
 
 # Parents come before the tables that refer to them.
 CORE_TABLES = ("users", "activities", "trackpoints")
+ACTIVITY_COUNT_VIEW = "user_activity_count"
 
 # What identifies a log, and a point that has no id yet.
 LOG_KEY = ("user_id", "source_file")

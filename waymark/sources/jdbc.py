@@ -1,76 +1,182 @@
-"""The three core tables in a relational database.
+"""The three core tables in a relational database, whether this library or another program wrote them.
 
-Two kinds of value cannot travel as they are, and get an extra column that is otherwise null. Many databases have no
-NaN or infinity, so such a number is stored as null with its sign (0 for NaN) in ``<name>_infinity``. JDBC passes times
-through the JVM's time zone, so one that daylight saving skips there is stored ``<name>_shift_s`` seconds later.
+Tasks write to staging tables. One transaction then moves the rows into tables that are keyed on ``id``, so a task
+that is retried after its commit doubles nothing and readers never see half a load.
+
+JDBC passes timestamps through the JVM's time zone, which moves those that daylight saving skips. Times therefore go
+in as text and come out as their date and their second of the day, and the database itself converts them.
 """
 
 import math
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from waymark.functions.clock import seconds_between
 from waymark.functions.readings import is_finite
-from waymark.runtime import is_local, scratch_folder
-from waymark.schemas import CORE_TABLES, DOUBLE, LONG, SCHEMAS, TIME
+from waymark.runtime import is_local, materialize, scratch_folder
+from waymark.schemas import ACTIVITY_COUNT_VIEW, CORE_TABLES, DOUBLE, LONG, SCHEMAS, TEXT, TIME
+from waymark.sources.jdbc_connection import Connection, transaction
 from waymark.sources.tables import Tables, conform
 
 URL_SETTING = "spark.waymark.jdbc.url"
 
-# User ids are stored as VARCHAR, which can be indexed, of this width or more if a value needs it.
-_USER_KEY_WIDTH = 30
+# The table, the column and the parent table of each reference.
+_REFERENCES = (
+    ("activities", "user_id", "users"),
+    ("trackpoints", "user_id", "users"),
+    ("trackpoints", "activity_id", "activities"),
+)
+# Texts are stored as VARCHAR of this width, or more if a value needs it.
+_LEAST_WIDTH = 30
+_DEFAULT_NAMES = {"quarantine": "load_quarantine"}
 
 
 @dataclass(frozen=True)
 class Database:
     """A database that is reached over JDBC, with at most ``connections`` connections per table.
 
-    ``properties`` are passed to Spark's JDBC source, for instance ``user`` and ``password``.
+    ``properties`` are passed to the JDBC driver, for instance ``user`` and ``password``. ``names`` gives the
+    database's own name for a table, as in ``{"users": "User"}``.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
     connections: int = 10
     batch_rows: int = 2500
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "Database":
+    def configured(cls, spark: SparkSession, **names: str) -> "Database":
         """The database that ``spark.waymark.jdbc.url`` names or, in local mode, a new embedded Derby database."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
-        if not is_local(spark):
-            raise RuntimeError(f"Set {URL_SETTING}: executors cannot reach an embedded database.")
-        return cls(spark, f"jdbc:derby:{scratch_folder(spark, 'derby').removeprefix('file:')};create=true")
+        if not (url := spark.conf.get(URL_SETTING, None)):
+            if not is_local(spark):
+                raise RuntimeError(f"Set {URL_SETTING}: executors cannot reach an embedded database.")
+            url = f"jdbc:derby:{scratch_folder(spark, 'derby').removeprefix('file:')};create=true"
+        return cls(spark, url, names=names)
 
-    def replace_tables(self, source: Tables) -> None:
-        """Create the core tables anew with the rows of ``source``, parents before children."""
-        for name in CORE_TABLES:
-            self._write(name, conform(source.read(name), name))
+    def exists(self, name: str) -> bool:
+        with self._transaction() as connection:
+            return connection.find(self._name(name)) is not None
 
     def read(self, name: str) -> DataFrame:
-        """Read a table, in parallel ranges of ``id`` if that is a number.
-
-        A writing task that is lost just after its commit inserts its rows again, so rows are made distinct.
-        """
-        return conform(_decoded(self._load(name, **self._id_ranges(name)), name), name).distinct()
+        """Read a table, in parallel ranges of ``id`` if that is a number. A missing table or column is an error."""
+        with self._transaction() as connection:
+            if not (table := connection.find(self._name(name))):
+                raise ValueError(f"The database has no table {self._name(name)}")
+            stored = {column.lower(): connection.quoted(column) for column in self._load(table).columns}
+        if missing := [column for column in SCHEMAS[name].names if column not in stored]:
+            raise ValueError(f"The table {self._name(name)} lacks the columns {', '.join(missing)}")
+
+        fetched, values = [], []
+        for column, kind in ((part.name, part.dataType) for part in SCHEMAS[name]):
+            source, value = stored[column], F.col(column).cast(kind)
+            if kind == TIME:
+                clock = f"{{fn HOUR({source})}} * 3600 + {{fn MINUTE({source})}} * 60 + {{fn SECOND({source})}}"
+                source = f"CAST(CAST({source} AS DATE) AS CHAR(10)) AS {column}, {clock} AS {column}_s"
+                value += F.col(f"{column}_s").cast("long").cast("interval second")
+            elif sign := stored.get(f"{column}_infinity"):
+                source, value = f"{source}, {sign}", F.coalesce(value, F.col(f"{column}_infinity") * math.inf)
+            fetched.append(source)
+            values.append(value.alias(column))
+        has_numbers = "id" in SCHEMAS[name].names and SCHEMAS[name]["id"].dataType == LONG
+        ranges = self._id_ranges(table, stored["id"]) if has_numbers else {}
+        return self._load(f"(SELECT {', '.join(fetched)} FROM {table}) fetched", **ranges).select(values)
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Store a load: the core tables, with their references enforced, and its quarantine if one is given."""
+        self.create_tables({name: conform(tables[name], name) for name in CORE_TABLES}, with_references=True)
+        if "quarantine" in tables:
+            with self._transaction() as connection:
+                table = connection.find(self._name("quarantine")) or connection.new_name(self._name("quarantine"))
+            self._save(conform(tables["quarantine"], "quarantine"), table)
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        user_key = "id" if name == "users" else "user_id"
-        width = rows.agg(F.greatest(F.max(F.octet_length(user_key)), F.lit(_USER_KEY_WIDTH))).first()[0]
-        _encoded(rows, name).write.format("jdbc").mode("overwrite").options(
-            **self._options(name), createTableColumnTypes=f"{user_key} VARCHAR({width})", numPartitions=self.connections
-        ).save()
+    def replace_tables(self, source: Tables) -> None:
+        """Copy the core tables exactly, orphans included, so without references.
 
-    def _id_ranges(self, name: str) -> dict[str, object]:
-        if SCHEMAS[name]["id"].dataType != LONG:
-            return {}
-        key = "`id`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"id"'
-        lowest, highest = self._load(f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}) ids").first()
+        Many databases have no NaN or infinity. Such a number keeps its sign, 0 for NaN, in ``<name>_infinity``.
+        """
+        tables = {name: conform(source.read(name), name) for name in CORE_TABLES}
+        for name, rows in tables.items():
+            for number in _columns(rows, DOUBLE):
+                sign = F.when(~is_finite(number), F.nanvl(F.signum(number), F.lit(0.0)).cast("int"))
+                tables[name] = tables[name].withColumn(f"{number}_infinity", sign)
+        self.create_tables(tables)
+
+    def create_tables(self, tables: Mapping[str, DataFrame], with_references: bool = False) -> None:
+        """Create the core tables anew with exactly these columns, parents first. Non-finite numbers become null."""
+        staged: dict[str, str] = {}
+        try:
+            statements = []
+            for name in CORE_TABLES:
+                staged[name] = f"staged_{uuid4().hex}"
+                statements += self._stage(name, materialize(tables[name]), staged[name])
+            with self._transaction() as connection:
+                self._drop(connection)
+                for statement in statements:
+                    connection.execute(statement)
+                for child, column, parent in _REFERENCES if with_references else ():
+                    names = map(connection.new_name, (self._name(child), column, self._name(parent), "id"))
+                    connection.execute("ALTER TABLE {} ADD FOREIGN KEY ({}) REFERENCES {} ({})".format(*names))
+        finally:
+            with self._transaction() as connection:
+                for table in filter(None, map(connection.find, staged.values())):
+                    connection.execute(f"DROP TABLE {table}")
+
+    def create_activity_count_view(self) -> None:
+        """Create, in the database, the view that counts each user's activities."""
+        with self._transaction() as connection:
+            view, activities = self._name(ACTIVITY_COUNT_VIEW), connection.find(self._name("activities"))
+            counts = f"SELECT user_id, COUNT(*) AS activity_count FROM {activities} GROUP BY user_id"
+            connection.execute(f"CREATE VIEW {connection.new_name(view)} AS {counts}")
+
+    def drop(self) -> None:
+        """Drop the view and the core tables, children first, and nothing else. Missing ones are no error."""
+        with self._transaction() as connection:
+            self._drop(connection)
+
+    def _drop(self, connection: Connection) -> None:
+        for name in (ACTIVITY_COUNT_VIEW, *reversed(CORE_TABLES)):
+            if found := connection.find(self._name(name)):
+                connection.execute(f"DROP {'TABLE' if name in CORE_TABLES else 'VIEW'} {found}")
+
+    def _stage(self, name: str, rows: DataFrame, staging: str) -> list[str]:
+        """Write rows to a staging table, and return the statements that make the keyed table from it."""
+        texts, times = _columns(rows, TEXT), _columns(rows, TIME)
+        needed = [F.greatest(F.max(F.octet_length(text)), F.lit(_LEAST_WIDTH)) for text in texts]
+        row_count, *widths = rows.agg(F.count("*"), *needed).first()
+        varchars = {text: f"VARCHAR({width})" for text, width in zip(texts, widths)}
+        # Spark sends a null text as a CLOB, which Derby refuses for a VARCHAR, so such nulls travel as flags.
+        sent = (
+            rows.withColumns({f"{text}_is_set": F.isnotnull(text).cast("int") for text in texts + times})
+            .withColumns({text: F.coalesce(F.col(text).cast(TEXT), F.lit("")) for text in texts + times})
+            .withColumns({number: F.when(is_finite(number), F.col(number)) for number in _columns(rows, DOUBLE)})
+        )
+        with self._transaction() as connection:
+            table = connection.new_name(self._name(name))
+            types = {part.name: varchars.get(part.name) or connection.sql_type(part.dataType) for part in rows.schema}
+            values = {column: connection.quoted(column) for column in rows.columns}
+            values |= {time: connection.as_time(values[time]) for time in times}
+            for text in texts + times:
+                values[text] = f"CASE WHEN {connection.quoted(f'{text}_is_set')} = 1 THEN {values[text]} END"
+        varchars |= dict.fromkeys(times, f"VARCHAR({_LEAST_WIDTH})")
+        self._save(sent, staging, createTableColumnTypes=", ".join(map(" ".join, varchars.items())))
+
+        was_retried = self._load(f"(SELECT COUNT(*) AS n FROM {staging}) staged").first()[0] > row_count
+        types["id"] += " NOT NULL"
+        return [
+            f"CREATE TABLE {table} ({', '.join(map(' '.join, types.items()))})",
+            f"INSERT INTO {table} SELECT {'DISTINCT ' * was_retried}{', '.join(values.values())} FROM {staging}",
+            f"ALTER TABLE {table} ADD PRIMARY KEY (id)",
+        ]
+
+    def _id_ranges(self, table: str, key: str) -> dict[str, object]:
+        lowest, highest = self._load(f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) ids").first()
         if lowest is None:
             return {}
         return {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
@@ -78,37 +184,21 @@ class Database:
     def _load(self, table: str, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options(table), **options).load()
 
+    def _save(self, rows: DataFrame, table: str, **options: object) -> None:
+        writer = rows.write.format("jdbc").mode("overwrite")
+        writer.options(**self._options(table), **options, numPartitions=self.connections).save()
+
     def _options(self, table: str) -> dict[str, object]:
+        """Filters stay in Spark, because a database may compare texts regardless of case, accents or spaces."""
         batching = {"batchsize": self.batch_rows, "fetchsize": self.batch_rows}
-        return {**batching, **self.properties, "url": self.url, "dbtable": table, "preferTimestampNTZ": True}
-
-
-def _encoded(rows: DataFrame, table: str) -> DataFrame:
-    for name in _columns(table, DOUBLE):
-        sign = F.nanvl(F.signum(name), F.lit(0.0)).cast("int")
-        rows = rows.withColumn(f"{name}_infinity", F.when(~is_finite(name), sign))
-        rows = rows.withColumn(name, F.when(is_finite(name), F.col(name)))
-    for name in _columns(table, TIME):
-        # Spark takes a wall-clock time for UTC, and the database stores that instant's time in the JVM's zone.
-        as_utc = F.convert_timezone(_jvm_zone(), F.lit("UTC"), name)
-        shift_s = seconds_between(name, F.convert_timezone(F.lit("UTC"), _jvm_zone(), as_utc))
-        rows = rows.withColumn(f"{name}_shift_s", F.nullifzero(shift_s)).withColumn(name, as_utc)
-    return rows
-
-
-def _decoded(rows: DataFrame, table: str) -> DataFrame:
-    for name in _columns(table, DOUBLE):
-        rows = rows.withColumn(name, F.coalesce(name, F.col(f"{name}_infinity") * math.inf))
-    for name in _columns(table, TIME):
-        shift = F.zeroifnull(f"{name}_shift_s").cast("interval second")
-        rows = rows.withColumn(name, F.convert_timezone(F.lit("UTC"), _jvm_zone(), name) - shift)
-    return rows
+        return {**batching, **self.properties, "url": self.url, "dbtable": table, "pushDownPredicate": False}
 
+    def _name(self, name: str) -> str:
+        return {**_DEFAULT_NAMES, **self.names}.get(name, name)
 
-def _columns(table: str, kind: DataType) -> list[str]:
-    return [column.name for column in SCHEMAS[table] if column.dataType == kind]
+    def _transaction(self) -> AbstractContextManager[Connection]:
+        return transaction(self.spark, self.url, self.properties)
 
 
-def _jvm_zone() -> Column:
-    """The zone of whichever executor evaluates it."""
-    return F.java_method(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+def _columns(rows: DataFrame, kind: DataType) -> list[str]:
+    return [column.name for column in rows.schema if column.dataType == kind]

@@ -40,10 +40,12 @@ class ParsedFiles:
     """
 
     lines: DataFrame
+    _quarantine: DataFrame | None = None
 
     def materialized(self) -> "ParsedFiles":
-        """Parse now, so that the files are read once however many views of them are used."""
-        return ParsedFiles(materialize(self.lines))
+        """Parse now, so that the files are read, and the malformed ones found, once for all views of them."""
+        lines = materialize(self.lines)
+        return ParsedFiles(lines, materialize(ParsedFiles(lines).quarantine()))
 
     def malformed_lines(self) -> DataFrame:
         """Every malformed line with its file and number."""
@@ -51,12 +53,14 @@ class ParsedFiles:
 
     def quarantine(self) -> DataFrame:
         """Every malformed file with its first bad line."""
+        if self._quarantine is not None:
+            return self._quarantine
         first = F.min(F.struct("line_no", "bad_line")).alias("first")
         return self.malformed_lines().groupBy(FILE_KEY).agg(first).select(*FILE_KEY, "first.*")
 
     def rows(self) -> DataFrame:
         """The lines of the files that are not in quarantine."""
-        malformed_files = broadcast_if_small(self.malformed_lines().select(FILE_KEY).distinct())
+        malformed_files = broadcast_if_small(self.quarantine().select(FILE_KEY))
         sound = self.lines.join(malformed_files, FILE_KEY, "left_anti")
         return sound.drop("file_kind", "bad_line").withColumnRenamed("file_name", "source_file")
 

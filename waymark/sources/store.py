@@ -1,5 +1,6 @@
 """The store: Parquet tables in one database of Spark's catalog, which anyone can also query with SQL."""
 
+import atexit
 from dataclasses import dataclass
 from functools import partial
 from posixpath import basename
@@ -9,25 +10,29 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.runtime import glob_paths, scratch_folder, side_by_side
-from waymark.schemas import CORE_TABLES, SCHEMAS
+from waymark.runtime import glob_paths, hadoop_path, scratch_folder, side_by_side
+from waymark.schemas import ACTIVITY_COUNT_VIEW, CORE_TABLES, SCHEMAS
+from waymark.sources.journal import Journal
 from waymark.sources.tables import conform
 
-ACTIVITY_COUNT_VIEW = "user_activity_count"
+_CHILDREN_FIRST = ("rejected_points", "finished_logs", "logs", "quarantine", "malformed_lines", *reversed(CORE_TABLES))
+# The files of a batch of points cover disjoint ranges of these, so filters on a user and a time skip nearly all.
+_POINT_LAYOUT = ("user_id", "date_time", "id")
 
-_CHILDREN_FIRST = ("finished_logs", "logs", "quarantine", "malformed_lines", *reversed(CORE_TABLES))
+# The batch folders that this process made, by name. They are the only ones that it ever deletes.
+_made_in_this_run: dict[str, str] = {}
 
 
 @dataclass(frozen=True)
 class Store:
-    """Tables that are written in batches, each a partition of its own.
+    """Tables that are written in batches, each a partition of its own. There must be one writer at a time.
 
-    The files of a write go to new folders that the catalog does not know. Only when those of all its tables are
-    complete are the partitions registered, in the order given, so a write that fails is never seen. There must be
-    one writer at a time.
+    A write puts its files in new folders, notes in a journal how its tables stand, and only then changes the catalog.
+    If it fails at any step, the store goes on showing the tables as they stood, and the next write first puts the
+    catalog back. Until then, plain SQL on the catalog may see a part of the failed write.
 
-    The tables are external: replacing or dropping one changes the catalog and deletes no file. Running readers are
-    not disturbed, a mistake can be undone, and :meth:`unused_folders` says what is safe to remove.
+    The tables are external: replacing or dropping one deletes no file, so running readers are not disturbed and a
+    mistake can be undone. :meth:`unused_folders` says what is safe to remove.
     """
 
     spark: SparkSession
@@ -45,13 +50,18 @@ class Store:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
-        """A new, empty store in the application's scratch space."""
-        return cls.open(spark, f"waymark_{uuid4().hex}", scratch_folder(spark, "store"))
+        """A new, empty store in scratch space. It leaves the catalog at exit, if the session is still running."""
+        store = cls.open(spark, f"waymark_{uuid4().hex}", scratch_folder(spark, "store"))
+        atexit.register(store._leave_catalog)
+        return store
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._table(name))
+        earlier = self._journal.open_record() or {}
+        return bool(earlier[name]) if name in earlier else self.spark.catalog.tableExists(self._table(name))
 
     def read(self, name: str) -> DataFrame:
+        if earlier := (self._journal.open_record() or {}).get(name):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(*earlier)
         return self.spark.table(self._table(name)).drop("batch_no")
 
     def highest(self, name: str, column: str = "id") -> int:
@@ -60,18 +70,11 @@ class Store:
 
     def append(self, **tables: DataFrame) -> None:
         """Add rows to tables, creating those that are missing."""
-        for name, folder in self._write(tables).items():
-            self._register(name, folder)
+        self._write(tables, keep_rows=True)
 
     def replace(self, **tables: DataFrame) -> None:
         """Give tables new contents, which may be computed from their old ones."""
-        for name, folder in self._write(tables).items():
-            if not (partitions := self._partitions(name)):
-                self._register(name, folder)
-                continue
-            self.spark.sql(f"ALTER TABLE {self._table(name)} {partitions[0]} SET LOCATION {_quoted(folder)}")
-            if partitions[1:]:
-                self.spark.sql(f"ALTER TABLE {self._table(name)} DROP {', '.join(partitions[1:])}")
+        self._write(tables, keep_rows=False)
 
     def create_activity_count_view(self) -> None:
         """Create the view that counts each user's activities."""
@@ -82,42 +85,109 @@ class Store:
 
     def drop(self) -> None:
         """Drop the view and the tables, each before those that it refers to. Missing ones are no error."""
+        self._undo_failed_write()
         self.spark.sql(f"DROP VIEW IF EXISTS {self._table(ACTIVITY_COUNT_VIEW)}")
         for name in _CHILDREN_FIRST:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._table(name)}")
 
     def unused_folders(self) -> list[str]:
         """The batch folders that no table uses: replaced, dropped or left by a failed write. Ask between writes."""
-        used = set()
-        for name in _CHILDREN_FIRST:
-            for partition in self._partitions(name):
-                details = self.spark.sql(f"DESCRIBE EXTENDED {self._table(name)} {partition}").collect()
-                used.add(next(basename(row.data_type) for row in details if row.col_name == "Location"))
-        folders = glob_paths(self.spark, f"{self.location}/{{{','.join(_CHILDREN_FIRST)}}}/batch-*")
-        return [folder for folder in folders if basename(folder) not in used]
-
-    def _write(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        return [folder for name in _CHILDREN_FIRST for folder, is_used in self._on_disk(name).items() if not is_used]
+
+    def space(self, name: str) -> tuple[int, int]:
+        """The bytes in all batch folders of a table, and in those that it no longer uses."""
+        stored = unused = 0
+        for folder, is_used in self._on_disk(name).items():
+            filesystem, path = hadoop_path(self.spark.sparkContext, folder)
+            size = filesystem.getContentSummary(path).getLength()
+            stored, unused = stored + size, unused + (0 if is_used else size)
+        return stored, unused
+
+    def reclaim(self) -> list[str]:
+        """Delete the unused folders that this process wrote. Those of earlier runs are returned, and left be."""
+        self._undo_failed_write()
+        for folder in self.unused_folders():
+            if own := _made_in_this_run.pop(basename(folder), None):
+                filesystem, path = hadoop_path(self.spark.sparkContext, own)
+                filesystem.delete(path, True)
+        return self.unused_folders()
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/journal")
+
+    def _write(self, tables: dict[str, DataFrame], keep_rows: bool) -> None:
+        self._undo_failed_write()
         folders = {name: f"{self.location}/{name}/batch-{uuid4().hex}" for name in tables}
-        writes = (partial(conform(rows, name).write.parquet, folders[name]) for name, rows in tables.items())
+        _made_in_this_run.update({basename(folder): folder for folder in folders.values()})
+        writes = (partial(_laid_out(rows, name).write.parquet, folders[name]) for name, rows in tables.items())
         side_by_side(self.spark, *writes)
-        return folders
 
-    def _register(self, name: str, folder: str) -> None:
-        table, batch_no = self._table(name), len(self._partitions(name))
+        before = {name: self._registered(name) for name in tables}
+        self._journal.begin(before)
+        for name, folder in folders.items():
+            self._register(name, before[name], [*before[name], folder] if keep_rows else [folder])
+        self._journal.close()
+
+    def _undo_failed_write(self) -> None:
+        if (earlier := self._journal.open_record()) is not None:
+            for name, folders in earlier.items():
+                self._register(name, self._registered(name), folders)
+            self._journal.close()
+
+    def _register(self, name: str, current: list[str], wanted: list[str]) -> None:
+        """Make the wanted folders a table's partitions, numbered from 0. A table without any is dropped."""
+        table = self._table(name)
+        if not wanted:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            return
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS[name].toDDL()}) USING parquet "
             f"PARTITIONED BY (batch_no INT) LOCATION {_quoted(f'{self.location}/{name}')}"
         )
-        self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (batch_no = {batch_no}) LOCATION {_quoted(folder)}")
+        for batch_no in reversed(range(len(wanted), len(current))):
+            self.spark.sql(f"ALTER TABLE {table} DROP {_partition(batch_no)}")
+        for batch_no, folder in enumerate(wanted):
+            if batch_no >= len(current):
+                self.spark.sql(f"ALTER TABLE {table} ADD {_partition(batch_no)} LOCATION {_quoted(folder)}")
+            elif folder != current[batch_no]:
+                self.spark.sql(f"ALTER TABLE {table} {_partition(batch_no)} SET LOCATION {_quoted(folder)}")
+
+    def _registered(self, name: str) -> list[str]:
+        """The folders that the catalog holds for a table, in the order of their batches."""
+        table, folders = self._table(name), []
+        found = self.spark.sql(f"SHOW PARTITIONS {table}").collect() if self.spark.catalog.tableExists(table) else []
+        for batch_no in range(len(found)):
+            details = self.spark.sql(f"DESCRIBE EXTENDED {table} {_partition(batch_no)}").collect()
+            location = next(row.data_type for row in details if row.col_name == "Location")
+            folders.append(f"{self.location}/{name}/{basename(location)}")
+        return folders
+
+    def _on_disk(self, name: str) -> dict[str, bool]:
+        """A table's batch folders, and whether the catalog or the journal refers to them."""
+        used = set(map(basename, self._registered(name) + (self._journal.open_record() or {}).get(name, [])))
+        folders = glob_paths(self.spark, f"{self.location}/{name}/batch-*")
+        return {folder: basename(folder) in used for folder in folders}
 
-    def _partitions(self, name: str) -> list[str]:
-        found = self.spark.sql(f"SHOW PARTITIONS {self._table(name)}").collect() if self.exists(name) else []
-        return [f"PARTITION (batch_no = {batch_no})" for batch_no in range(len(found))]
+    def _leave_catalog(self) -> None:
+        if SparkSession.getActiveSession() is self.spark:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
     def _table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
 
+def _laid_out(rows: DataFrame, name: str) -> DataFrame:
+    rows = conform(rows, name)
+    if name != "trackpoints":
+        return rows
+    return rows.repartitionByRange(*_POINT_LAYOUT).sortWithinPartitions(*_POINT_LAYOUT)
+
+
+def _partition(batch_no: int) -> str:
+    return f"PARTITION (batch_no = {batch_no})"
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
