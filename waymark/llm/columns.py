@@ -21,6 +21,11 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def text_bytes(column: str) -> Column:
+    """A text as UTF-8, empty for null. Python lower-cases and splits bytes by ASCII alone."""
+    return F.coalesce(column, F.lit("")).cast("binary")
+
+
 def words(column: str) -> Column:
     """The stretches between ASCII white space. A null text has none."""
     return F.regexp_extract_all(F.coalesce(column, F.lit("")), F.lit(WORD), 0)

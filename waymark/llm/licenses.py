@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import mapped
+from waymark.llm.columns import mapped, text_bytes
 from waymark.llm.license_templates import TEMPLATES, Template
 
 _SCAN = "n_words long, matches array<struct<template_no: int, label: string, first_word: long, score: double>>"
@@ -48,7 +48,7 @@ class LicenseIndex:
         A match has its template's number and label, the ``first_word`` of its first key phrase, and as ``score`` the
         share of the template's IDF that stands in place.
         """
-        return mapped(_bytes(text), lambda: self._scan, _SCAN)
+        return mapped(text_bytes(text), lambda: self._scan, _SCAN)
 
     def _scan(self, text: bytes) -> tuple[int, list[tuple]]:
         words, best = _words(text), {}
@@ -84,7 +84,7 @@ def build_license_index(
     wordings = [_words(template.text.encode()) for template in templates]
     vocabulary = frozenset(word for words in wordings for word in words)
     # The empty word is added to every document, so its count is the number of documents.
-    held = mapped(_bytes(text), lambda: lambda value: [b"", *vocabulary.intersection(_words(value))], "array<binary>")
+    held = mapped(text_bytes(text), lambda: lambda raw: [b"", *vocabulary.intersection(_words(raw))], "array<binary>")
     counted = documents.select(F.explode(held).alias("word")).groupBy("word").count()
     frequency = {bytes(word): count for word, count in counted.collect()}
 
@@ -114,7 +114,3 @@ def _places(phrase: list[bytes], words: list[bytes], first: int, last: int) -> I
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
-
-
-def _bytes(text: str) -> Column:
-    return F.coalesce(text, F.lit("")).cast("binary")

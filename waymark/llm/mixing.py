@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import packed, unpacked, words
+from waymark.llm.columns import mapped, packed, text_bytes, unpacked
 from waymark.primitives.ordered import ordered_groups
 from waymark.runtime import broadcast_if_small, materialize
 
@@ -87,11 +87,13 @@ def mix_sources(
     count as one such document and are drawn together. Null is a source like any other. A document without tokens
     goes with its block, and a source without any has the weight 0 and is left out.
     """
+    if tokens is None:
+        tokens = mapped(text_bytes("text"), lambda: lambda text: len(text.split()), "long")
     rows = packed(
         documents,
         source=F.struct(F.col("source").alias("name")),
         draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
-        tokens=F.greatest(F.size(words("text")) if tokens is None else tokens, F.lit(0)).cast("long"),
+        tokens=F.greatest(tokens, F.lit(0)).cast("long"),
     )
     draws = materialize(rows.drop("row"))
     sizes = materialize(draws.groupBy("source").agg(F.sum("tokens").alias("source_tokens")))
@@ -143,6 +145,7 @@ def _stops(draws: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 def _first_unaffordable(rows: DataFrame, unit: list[str]) -> DataFrame:
     """Spend each source's ``allowance`` on units in order. Gives the unit that exceeds it, and what is left for it."""
     units = materialize(rows.groupBy("source", "allowance", *unit).agg(F.sum("tokens").alias("tokens")))
+    # The first key of ordered groups must be a plain value, which the null-safe source is not.
     spending = ordered_groups(units.withColumn("one", F.lit(1)), ["one", "source"], unit)
     left = F.col("allowance") - (F.col("spent") - F.col("tokens"))
     first = spending.running_sum(spent=F.col("tokens")).rows.where((left >= 0) & (left < F.col("tokens")))

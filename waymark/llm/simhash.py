@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from waymark.llm.columns import mapped, packed, unpacked
+from waymark.llm.columns import mapped, packed, text_bytes, unpacked
 from waymark.llm.links import component_ids, spanning_links
 from waymark.primitives.tiling import plan_tiles
 from waymark.runtime import broadcast_if_small, materialize, splittable
@@ -38,7 +38,7 @@ def fingerprint(text: str, shingle_words: int = 4) -> Column:
     A bit is set if it is set in the XXH64 of more than half of the word shingles, after lower-casing A to Z. A text
     with fewer words than a shingle is one shingle, and a text without words, or a null, has the fingerprint 0.
     """
-    return mapped(F.coalesce(text, F.lit("")).cast("binary"), lambda: partial(_simhash, shingle_words), "long")
+    return mapped(text_bytes(text), lambda: partial(_simhash, shingle_words), "long")
 
 
 def near_duplicate_classes(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
