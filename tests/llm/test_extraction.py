@@ -15,6 +15,8 @@ from waymark.llm.extraction import fit_extractor
 from waymark.llm.starter_pages import starter_page, starter_pages
 from waymark.llm.tree_model import Forest
 
+LABELLED = "html string, main_text string"
+
 # Pages made up for the test, by hand and in layouts of their own.
 FIRST = "The river rose through the night, and by morning the lower town had been cleared of people and cars."
 SECOND = "Engineers expect the water to fall by Friday, though the old bridge will stay closed for a month."
@@ -97,8 +99,8 @@ def test_empty_very_long_and_very_deep_pages(spark, extractor):
 
 def test_training_needs_labels_and_follows_them(spark):
     with pytest.raises(ValueError, match="no labelled pages"):
-        fit_extractor(frame(spark, [("<p>a", None)], "html string, main_text string"))
-    contrary = frame(spark, [(f"<article>{STORY}</article><aside>Mine</aside>", "Mine")], "html string, main_text string")
+        fit_extractor(frame(spark, [("<p>a", None)], LABELLED))
+    contrary = frame(spark, [(f"<article>{STORY}</article><aside>Mine</aside>", "Mine")], LABELLED)
     assert_rows(contrary.select(fit_extractor(contrary).main_text("html")), [("Mine",)])
 
 
