@@ -9,14 +9,18 @@ that word. The language model is counted over all documents with Spark.
 import math
 import re
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import mapped, whole_text, words
+from waymark.llm.columns import mapped_texts, slices_by_size, whole_text
 from waymark.runtime import materialize
 
 # The letters that a digit or sign may stand for.
@@ -48,10 +52,11 @@ _STRETCHED_LETTER = 0.5
 _DIGIT_AS_SEPARATOR = 6.0
 
 _ORDER = 6
+_LONGEST_WORD = 64
 _BEAM = 8
 _CACHED = 2**17
-# Three or more single characters in a row are decoded together; otherwise white space always ends a word.
-_SPAN = re.compile(r"(?:\S {1,3}){2,}\S[^\w\s]*(?!\S)|\S+")
+# So many single characters in a row are decoded together; otherwise white space always ends a word.
+_SPACED_RUN = 3
 _OUTER_PUNCTUATION = ".,;:?*#%&\"'()[]"
 _DOUBLED = re.compile(r"(.)\1")
 
@@ -65,7 +70,7 @@ class CharacterModel:
 
     def restore(self, text: str) -> Column:
         """A whole text's restored words in lower case, without punctuation or numbers."""
-        return mapped(whole_text(text), lambda: Restorer(self), "string")
+        return mapped_texts(whole_text(text), lambda: Restorer(self).texts, "string")
 
 
 def fit_character_model(documents: DataFrame, text: str = "text", max_ngrams: int = 200_000) -> CharacterModel:
@@ -73,22 +78,23 @@ def fit_character_model(documents: DataFrame, text: str = "text", max_ngrams: in
 
     The model keeps the most frequent ones, at most ``max_ngrams``, and backs off to shorter contexts for the rest.
     """
-    tokens = documents.select(F.explode(words(text)).alias("token")).groupBy("token").count()
-    word = F.regexp_extract(F.lower("token"), r"^\p{P}*+([\p{L}\p{M}]{1,64}+)\p{P}*+$", 1)
-    plain = tokens.select(F.concat(F.lit(" "), word, F.lit(" ")).alias("word"), "count")
-    ngrams = (
-        plain.where(~F.col("word").rlike(r"  |(.)\1\1"))
+    total = F.sum("total").alias("total")
+    counted = documents.select(whole_text(text).alias("text")).mapInArrow(_count_words, "word string, total long")
+    plain = counted.groupBy("word").agg(total).where(~F.col("word").rlike(rf"^.{{{_LONGEST_WORD}}}.|(.)\1\1"))
+    # The longest n-gram at each place is summed first. All shorter ones are its suffixes.
+    longest = (
+        plain.withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
         .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
-        .withColumn("size", F.explode(F.sequence(F.lit(0), F.least("end", F.lit(_ORDER)))))
-        .groupBy(F.substring("word", F.col("end") - F.col("size") + 1, F.col("size")).alias("ngram"))
-        .agg(F.sum("count").alias("total"))
+        .groupBy(F.right(F.left("word", "end"), F.lit(_ORDER)).alias("ngram"))
+        .agg(total)
+        .withColumn("size", F.explode(F.sequence(F.lit(0), F.length("ngram"))))
     )
-    ngrams = materialize(ngrams)
+    ngrams = materialize(longest.groupBy(F.right("ngram", "size").alias("ngram")).agg(total))
     # Fewer than sqrt(2n) different totals can add up to n, so this histogram is small.
     pruned_up_to, kept = 0, 0
-    for total, ngram_count in sorted(ngrams.groupBy("total").count().collect(), reverse=True):
+    for frequency, ngram_count in sorted(ngrams.groupBy("total").count().collect(), reverse=True):
         if (kept := kept + ngram_count) > max_ngrams:
-            pruned_up_to = total
+            pruned_up_to = frequency
             break
     counts = dict(ngrams.where(F.col("total") > pruned_up_to).collect())
     return CharacterModel(documents.sparkSession.sparkContext.broadcast(counts), max(pruned_up_to, 3))
@@ -100,15 +106,31 @@ class Restorer:
     def __init__(self, model: CharacterModel):
         self._counts, self._smoothing = model.counts.value, model.smoothing
         self._cost = lru_cache(2 * _CACHED)(self._cost)
-        self._restore_span = lru_cache(_CACHED)(self._restore_span)
-
-    def __call__(self, text: str) -> str:
-        return " ".join(filter(None, map(self._restore_span, _SPAN.findall(text.lower()))))
+        self._viterbi = lru_cache(_CACHED)(self._viterbi)
+
+    def texts(self, texts: pa.Array) -> pa.Array:
+        restored, span_nos, text_nos = self.spans(texts)
+        has_words = np.array(list(map(bool, restored)), bool)[span_nos]
+        offsets = np.searchsorted(text_nos[has_words], np.arange(len(texts) + 1))
+        return _joined(pa.array(restored, pa.string()).take(span_nos[has_words]), offsets)
+
+    def spans(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The words restored from each distinct span, and for all spans in order which one it is and in which text."""
+        tokens, text_nos = _tokens(texts)
+        is_single = pc.utf8_length(tokens).to_numpy() <= 1
+        follows = np.append(False, is_single[1:] & is_single[:-1] & (np.diff(text_nos) == 0))
+        run_nos = np.cumsum(~follows)
+        starts = np.flatnonzero(~follows | (np.bincount(run_nos)[run_nos] < _SPACED_RUN))
+        spans = _joined(tokens, np.append(starts, len(tokens))).dictionary_encode()
+        return list(map(self._restore_span, spans.dictionary.to_pylist())), spans.indices.to_numpy(), text_nos[starts]
 
     def _restore_span(self, span: str) -> str:
-        span = span.strip(_OUTER_PUNCTUATION)
-        if span.isalpha() and not _DOUBLED.search(span):
-            return span
+        """A word of letters alone, doubled only where the corpus often doubles them, is taken as written."""
+        if span.isalpha():
+            padded = f" {span} "
+            contexts = [padded[max(pair.start() - 2, 0) : pair.end() + 1] for pair in _DOUBLED.finditer(padded)]
+            if all(map(self._counts.__contains__, contexts)):
+                return span
         return self._viterbi(span) if any(map(str.isalpha, span)) else ""
 
     def _viterbi(self, span: str) -> str:
@@ -143,9 +165,25 @@ class Restorer:
         return -math.log((counts.get(ngram, 0) + smoothing * shorter) / (counts.get(ngram[:-1], 0) + smoothing))
 
 
-def _lattice(span: str) -> list[list[tuple[str, float, str]]]:
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case stretches between white space, less outer punctuation, and the numbers of their texts."""
+    pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.string())))
+    return pc.ascii_trim(pieces.flatten(), _OUTER_PUNCTUATION), pieces.value_parent_indices().to_numpy()
+
+
+def _joined(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), pieces), " ")
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens = pa.chunked_array([_tokens(batch["text"][rows])[0] for rows in slices_by_size(batch["text"])])
+        counts = pa.record_batch(tokens.value_counts().flatten(), names=["word", "total"])
+        yield counts.filter(pc.match_substring_regex(counts["word"], r"^[\p{L}\p{M}]+$"))
+
+
+def _lattice(span: str) -> Iterator[list[tuple[str, float, str]]]:
     """Per character, its arcs: what is emitted, at what cost, and after which letters alone if any are named."""
-    lattice = []
     for position, written in enumerate(span):
         if written.isalpha() or unicodedata.category(written)[0] == "M":
             letters, arcs = written, [(written, 0.0, "")]
@@ -156,5 +194,5 @@ def _lattice(span: str) -> list[list[tuple[str, float, str]]]:
         if letters and position and span[position - 1] == written:
             stretched = written * 3 in span[max(position - 2, 0) : position + 2]
             arcs.append(("", _STRETCHED_LETTER if stretched else _DOUBLED_LETTER, letters))
-        lattice.append(arcs)
-    return [*lattice, [(" ", 0.0, "")]]
+        yield arcs
+    yield [(" ", 0.0, "")]

@@ -5,17 +5,16 @@ text is toxic. Unlike an average this does not let a long clean text drown one a
 and their first few letters, so an inflection that no labelled text holds still counts.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import mapped, whole_text
+from waymark.llm.columns import mapped_texts, whole_text
 from waymark.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
 from waymark.runtime import materialize
 
@@ -43,16 +42,28 @@ class ToxicityModel:
 
     def score(self, text: str) -> Column:
         """The probability that a whole text is toxic. A null or empty one gets the lowest score there is."""
-        return mapped(whole_text(text), self._scorer, "double")
-
-    def _scorer(self) -> Callable[[str], float]:
-        restore = Restorer(self.characters)
-
-        @lru_cache(2**17)
-        def weight(word: str) -> float:
-            return sum([self.weights.get(term, 0.0) for term in dict.fromkeys([f"{word} "[:n] for n in _TERM_LENGTHS])])
-
-        return lambda text: -math.expm1(-self.leak - sum(map(weight, restore(text).split())))
+        return mapped_texts(whole_text(text), self._scorer, "double")
+
+    def _scorer(self) -> Callable[[pa.Array], pa.Array]:
+        restorer = Restorer(self.characters)
+
+        def score(texts: pa.Array) -> pa.Array:
+            restored, span_nos, text_nos = restorer.spans(texts)
+            totals = np.bincount(text_nos, self._weigh(restored)[span_nos], len(texts))
+            return pa.array(-np.expm1(-self.leak - totals))
+
+        return score
+
+    def _weigh(self, spans: list[str]) -> np.ndarray:
+        """The sum of the weights of the terms in each span of restored words."""
+        pieces = pc.split_pattern(pa.array(spans, pa.string()), " ")
+        words = pc.binary_join_element_wise(pieces.flatten(), "", " ")
+        terms, weights = pa.array(list(self.weights), pa.string()), np.array([*self.weights.values(), 0.0])
+        totals, lengths = np.zeros(len(words)), pc.utf8_length(words).to_numpy()
+        for shorter, length in zip((0, *_TERM_LENGTHS), _TERM_LENGTHS):
+            term_nos = pc.index_in(pc.utf8_slice_codeunits(words, 0, length), terms).fill_null(-1).to_numpy()
+            totals += weights[term_nos] * (lengths > shorter)
+        return np.bincount(pieces.value_parent_indices().to_numpy(), totals, len(spans))
 
 
 def fit_toxicity(
