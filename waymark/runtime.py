@@ -55,6 +55,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def is_running(spark: SparkSession) -> bool:
+    """Whether the session has not been stopped."""
+    return spark.sparkContext._jsc is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.runtime import glob_paths, hadoop_path, scratch_folder, side_by_side
+from waymark.runtime import glob_paths, hadoop_path, is_running, scratch_folder, side_by_side
 from waymark.schemas import ACTIVITY_COUNT_VIEW, CORE_TABLES, SCHEMAS
 from waymark.sources.journal import Journal
 from waymark.sources.tables import conform
@@ -170,7 +170,7 @@ class Store:
         return {folder: basename(folder) in used for folder in folders}
 
     def _leave_catalog(self) -> None:
-        if SparkSession.getActiveSession() is self.spark:
+        if is_running(self.spark):
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
     def _table(self, name: str) -> str:
