@@ -5,12 +5,13 @@ n-gram's hash. Scoring joins the exploded n-grams to those tables and sums the w
 table is broadcast or collected, so the model can be as large as the corpus.
 
 A shuffled row per n-gram would take about ten times the bytes of the corpus. Documents are therefore grouped into
-blocks, whose distinct n-grams travel as one sorted, delta-coded run per shard of the hash range. That also removes
-skew: the commonest n-gram is sent once per block, like the rarest. N-grams are told apart by 64-bit hashes.
+blocks, whose distinct n-grams travel as one packed run per shard. That also removes skew: the commonest n-gram is
+sent once per block, like the rarest. A shard holds about a million n-grams, which 48 more bits of their hashes tell
+apart, so a few in a billion are confused with another.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,13 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from waymark.llm.columns import whole_text
+from waymark.llm.columns import slices_by_size, whole_text
 from waymark.runtime import materialize, settings, shuffle_partitions, spread
 
 _BLOCKS = "doc_ids array<long>, lengths binary, vocabulary binary, words binary, word_count long"
-_RUNS = "shard long, block long, ngrams binary, counts binary"
+_COUNTS = "counts struct<small: binary, large: binary>"
+_RUNS = f"shard long, block long, ngrams binary, {_COUNTS}"
 _SCORES = "doc_id long, n_words long, n_unknown long, n_full_matches long, log10_score double"
 _WORDS_PER_SHARD = 1_000_000
+# The bytes of an n-gram's key, and of a large count, in a run.
+_WIDTH = 6
+_LARGE_COUNT = 255
 # Odd multipliers that mix a word's hash, or a document's number, into an n-gram's hash.
 _MIX_WORD, _MIX_DOCUMENT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -79,21 +84,25 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 def _count(blocks: DataFrame, order: int, min_count: int) -> NgramCounts:
     if order < 1:
         raise ValueError("order must be at least 1")
-    word_count = blocks.agg(F.sum("word_count")).first()[0] or 0
+    word_count = _word_count(blocks)
     shard_count = max(4 * shuffle_partitions(blocks.sparkSession), word_count // _WORDS_PER_SHARD)
     tables = []
     for n in range(1, order + 1):
         shards = _exploded(blocks, n, shard_count).groupBy("shard")
-        table = shards.applyInArrow(lambda runs: _sum_runs(runs, min_count), "shard long, ngrams binary, counts binary")
+        table = shards.applyInArrow(lambda runs: _sum_runs(runs, min_count), f"shard long, ngrams binary, {_COUNTS}")
         tables.append(_stored(table))
     return NgramCounts(tables, shard_count, word_count)
 
 
 def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, leave_out: bool) -> DataFrame:
     answers, word_count = [], counts.word_count
+    # A corpus much larger than the counted one is joined in bands of blocks, each to its own copy of the shards.
+    bands = max(_word_count(blocks) // (counts.shard_count * _WORDS_PER_SHARD), 1)
     for n, table in enumerate(counts.tables, 1):
-        shards = _exploded(blocks, n, counts.shard_count).drop("counts").groupBy("shard")
-        joined = shards.cogroup(table.groupBy("shard")).applyInArrow(_look_up, "block long, shard long, counts binary")
+        runs = _exploded(blocks, n, counts.shard_count).withColumn("band", F.pmod(F.xxhash64("block"), F.lit(bands)))
+        shards = table.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1).cast("long"))))
+        matched = runs.drop("counts").groupBy("shard", "band").cogroup(shards.groupBy("shard", "band"))
+        joined = matched.applyInArrow(_look_up, f"block long, shard long, {_COUNTS}")
         answers.append(_stored(joined).withColumn("n", F.lit(n)))
     order = len(answers)
     by_block = spread(blocks, "block").groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
@@ -103,6 +112,10 @@ def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, leave_out: bo
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+def _word_count(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("word_count")).first()[0] or 0
+
+
 def _exploded(blocks: DataFrame, n: int, shard_count: int) -> DataFrame:
     return blocks.drop("doc_ids").mapInArrow(partial(_explode, n, shard_count), _RUNS)
 
@@ -133,13 +146,11 @@ class _Block:
 
 def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        block_nos = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // block_bytes
-        for first, size in zip(*np.unique(block_nos, return_index=True, return_counts=True)[1:]):
-            rows = batch.slice(first, size)
+        for rows in map(batch.__getitem__, slices_by_size(batch["text"], block_bytes)):
             pieces = pc.ascii_split_whitespace(pc.ascii_lower(rows["text"]))
             is_word = pc.not_equal(pieces.flatten(), "")
             words = pieces.flatten().filter(is_word).dictionary_encode()
-            lengths = np.bincount(pieces.value_parent_indices().filter(is_word).to_numpy(), minlength=size)
+            lengths = np.bincount(pieces.value_parent_indices().filter(is_word).to_numpy(), minlength=len(rows))
             vocabulary = np.fromiter(map(xxh3_64_intdigest, words.dictionary.cast(pa.binary()).to_pylist()), np.uint64)
             yield pa.record_batch(
                 {
@@ -156,36 +167,32 @@ def _explode(n: int, shard_count: int, batches: Iterator[pa.RecordBatch]) -> Ite
     shard_width = np.uint64(2**64 // shard_count + 1)
     for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
         ngrams, counts = np.unique(_Block(row).ngrams(n)[1], return_counts=True)
-        shards, firsts = np.unique(ngrams // shard_width, return_index=True)
+        shards, sizes = np.unique(ngrams // shard_width, return_counts=True)
         if len(shards):
             yield pa.record_batch(
                 {
                     "shard": shards.astype(np.int64),
                     "block": np.full(len(shards), row["block"]),
-                    "ngrams": [_pack_sorted(run) for run in np.split(ngrams, firsts[1:])],
-                    "counts": [_pack(run) for run in np.split(counts, firsts[1:])],
+                    "ngrams": _runs(ngrams, sizes),
+                    "counts": _count_runs(counts, sizes),
                 }
             )
 
 
 def _sum_runs(runs: pa.Table, min_count: int) -> pa.Table:
-    ngrams = np.concatenate([_unpack_sorted(run) for run in runs["ngrams"].to_pylist()])
-    ngrams, numbers = np.unique(ngrams, return_inverse=True)
-    counts = np.bincount(numbers, np.concatenate([_unpack(run) for run in runs["counts"].to_pylist()]))
+    ngrams, numbers = np.unique(_numbers(runs["ngrams"]), return_inverse=True)
+    counts = np.bincount(numbers, _counts(runs["counts"]))
     ngrams, counts = ngrams[counts >= min_count], counts[counts >= min_count]
-    return pa.table({"shard": runs["shard"][:1], "ngrams": [_pack_sorted(ngrams)], "counts": [_pack(counts)]})
+    sizes = [len(ngrams)]
+    return pa.table({"shard": runs["shard"][:1], "ngrams": _runs(ngrams, sizes), "counts": _count_runs(counts, sizes)})
 
 
 def _look_up(runs: pa.Table, shard: pa.Table) -> pa.Table:
     """Left-join the runs of one shard to its counts. The answers keep the order of the n-grams, which stay behind."""
-    known, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
-    for row in shard.to_pylist():
-        known, counts = np.append(_unpack_sorted(row["ngrams"]), known), np.append(_unpack(row["counts"]), counts)
-    answers = []
-    for run in map(_unpack_sorted, runs["ngrams"].to_pylist()):
-        at = np.searchsorted(known[:-1], run)
-        answers.append(_pack(np.where(known[at] == run, counts[at], 0)))
-    return pa.table({"block": runs["block"], "shard": runs["shard"], "counts": pa.array(answers, pa.binary())})
+    places = pc.index_in(_numbers(runs["ngrams"]), pa.array(_numbers(shard["ngrams"])))
+    counts = pc.take(_counts(shard["counts"]), places).fill_null(0).to_numpy()
+    sizes = pc.binary_length(runs["ngrams"]).to_numpy() // _WIDTH
+    return pa.table({"block": runs["block"], "shard": runs["shard"], "counts": _count_runs(counts, sizes)})
 
 
 def _sum_scores(
@@ -198,7 +205,7 @@ def _sum_scores(
     matched, scores = np.zeros(len(longest), np.int64), -np.log10(contexts)
     for n in range(1, min(order, longest.max(initial=0)) + 1):
         ends, ngrams = block.ngrams(n)
-        found = np.concatenate([_unpack(run) for run in answers.filter(pc.field("n") == n)["counts"].to_pylist()])
+        found = _counts(answers.filter(pc.field("n") == n)["counts"])
         counts = np.zeros(len(longest), np.int64)
         counts[ends] = found[np.unique(ngrams, return_inverse=True)[1]]
         if leave_out:
@@ -232,9 +239,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.flatten().view("<i8")
 
 
-def _pack_sorted(hashes: np.ndarray) -> bytes:
-    return _pack(np.diff(hashes, prepend=np.uint64(0)))
+def _runs(numbers: np.ndarray, sizes: Sequence[int], width: int = _WIDTH) -> pa.Array:
+    """Cut numbers into runs of these sizes, keeping their low bytes. The runs share one buffer."""
+    data = numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    offsets = np.append(0, np.cumsum(sizes) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _numbers(runs: pa.ChunkedArray, width: int = _WIDTH) -> np.ndarray:
+    low_bytes = np.frombuffer(b"".join(runs.to_numpy()), np.uint8).reshape(-1, width)
+    return np.pad(low_bytes, ((0, 0), (0, 8 - width))).ravel().view("<i8")
+
+
+def _count_runs(counts: np.ndarray, sizes: Sequence[int]) -> pa.Array:
+    """Runs of counts. Nearly all fit one byte, and the others are listed beside those."""
+    is_large = counts >= _LARGE_COUNT
+    large_sizes = np.diff(np.searchsorted(np.flatnonzero(is_large), np.cumsum(sizes)), prepend=0)
+    parts = [_runs(np.minimum(counts, _LARGE_COUNT), sizes, 1), _runs(counts[is_large], large_sizes)]
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
 
 
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(packed).view(np.uint64))
+def _counts(runs: pa.ChunkedArray) -> np.ndarray:
+    small, large = runs.flatten()
+    counts = _numbers(small, 1)
+    counts[counts == _LARGE_COUNT] = _numbers(large)
+    return counts
