@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tests.llm.support import frame, least_reachable, records
 from tests.support import assert_rows
 from waymark.llm import queries
 from waymark.llm.embeddings import near_duplicate_vectors
+from waymark.llm.subspaces import Subspaces
 
 SCHEMA = queries.SCHEMAS["embeddings"]
 
@@ -30,10 +32,27 @@ def test_links_around_the_threshold_in_chains_and_in_a_crowd(spark, dims, min_co
     crowd = random.normal(size=dims) + 0.6 * noise * random.normal(size=(120, dims))
     vectors = np.vstack([*chains, crowd, crowd[:4], crowd[:4] * 1e30]).astype(np.float32).tolist()
     rows = [(1000 - number, vector, number // 40 % 2 if number < 240 else 0) for number, vector in enumerate(vectors)]
-    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), min_cosine, cell_rows=cell_rows)
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), min_cosine, cell_values=cell_rows * dims)
     assert_rows(found, brute_force(rows, min_cosine))
 
 
+@pytest.mark.parametrize("cell_rows", [150, 5000])
+def test_links_are_counted_once_where_tiles_hold_many_boxes_and_a_third_of_the_rows_is_one_crowd(spark, cell_rows):
+    random = np.random.default_rng(7)
+    centres = np.vstack([random.normal(size=(700, 24)).repeat(2, axis=0), np.ones((700, 24))])
+    vectors = (centres + 0.27 * random.normal(size=centres.shape)).astype(np.float32).tolist()
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), cell_values=cell_rows * 24)
+    assert_rows(found, brute_force(rows, 0.93))
+
+
+def test_a_small_group_is_sent_once_and_a_finer_grid_is_visited_more_sparsely():
+    vectors = pa.array(np.random.default_rng(3).normal(size=(500, 64)).tolist())
+    stops = {depth: Subspaces(0.93, 8).stops(vectors, pa.array([depth] * len(vectors))) for depth in (0, 1, 4, 8)}
+    copies = {depth: len(found.flatten()) / len(vectors) for depth, found in stops.items()}
+    assert copies[0] == 1 and 8 > copies[1] / 2 > copies[4] / 2**4 > copies[8] / 2**8
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_unusable_vectors_and_null_labels_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2

@@ -5,41 +5,37 @@ must be within a proportional share of that budget in at least one block. A rand
 over all blocks. Each block is then range-joined on a grid: a vector resides in its own cell and visits the cells that
 its ball touches. The pairs found are verified on the original vectors, so the result is exact.
 
-The grid gets finer with the size of a group, and crowded cells are cut into tiles. A task returns link counts and a
-spanning forest, never pairs. How much work the grid saves depends on the threshold: little in a small group, and
-more the larger the group and the closer t is to 1.
+Every visit is a shuffled copy of a vector, so a group's grid is only as fine as the memory of a task demands, and the
+task narrows the search further. Crowded cells are cut into tiles. A task returns link counts and a spanning forest,
+never pairs. The share of pairs that is skipped grows with the group, and the closer t is to 1.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.links import component_ids, spanning_links
-from waymark.primitives.tiling import plan_tiles
-from waymark.runtime import broadcast_if_small, materialize
+from waymark.llm.links import component_ids
+from waymark.llm.subspaces import LINKS, STOPS, Subspaces
+from waymark.runtime import broadcast_if_small, materialize, spread
 
-# Rotated coordinates are rounded to whole multiples of 1 / _SCALE, so that all tasks agree on every block distance.
-_SCALE = 2**14
-_SEED = 29
-_CELLS_AT_ONCE = 2**20
-_PLACED = "node long, coordinates array<short>, stops array<struct<block: int, cell: long, is_home: boolean>>"
+_CELL = ["label", "dims", "block", "cell"]
+_TILE = [*_CELL, "low_band", "high_band"]
+# A cell's visitors outnumber its residents, so a band is given room for several cells.
+_CELLS_PER_BAND = 4
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.93, block_dims: int = 8, cell_rows: int = 2048
+    embeddings: DataFrame, min_cosine: float = 0.93, block_dims: int = 8, cell_values: int = 2**20
 ) -> DataFrame:
     """Per row of ``vec_id``, ``embedding`` and ``label``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if their labels are equal and their cosine, in double precision, is at least ``min_cosine``. Equal
     vectors always do, also in repeated rows. ``component_id`` is the least id in reach and ``kept`` says that it is
     the row's own. Nothing links with a null label, with a vector that is null, empty or zero or holds a null or
-    non-finite number, or across different lengths. ``block_dims`` and ``cell_rows`` change only how work is divided.
+    non-finite number, or across different lengths.
+
+    The residents of a cell hold about ``cell_values`` numbers. That and ``block_dims`` change only how work is divided.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
@@ -49,8 +45,8 @@ def near_duplicate_vectors(
     copies = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(copies.withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("embedding")}))
 
-    found = materialize(_range_join(nodes, _Subspaces(min_cosine, block_dims), cell_rows))
-    links = found.where(F.isnotnull("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
+    found = materialize(_range_join(nodes, Subspaces(min_cosine, block_dims), cell_values))
+    links = found.where(F.col("root") != F.col("node")).select(F.col("node").alias("a"), F.col("root").alias("b"))
     linked = (
         nodes.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("partners"))
@@ -66,135 +62,26 @@ def near_duplicate_vectors(
     )
 
 
-def _range_join(nodes: DataFrame, subspaces: "_Subspaces", cell_rows: int) -> DataFrame:
-    """Rows of a ``node``, a number of rows that are its ``partners`` and perhaps a ``root`` in its component."""
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(1)).alias("depth")
+def _range_join(nodes: DataFrame, subspaces: Subspaces, cell_values: int) -> DataFrame:
+    """Rows of a ``node``, a number of rows that are its ``partners`` and a ``root`` in its component."""
+    depth = F.greatest(F.ceil(F.log2(F.sum("dims") / cell_values)), F.lit(0)).alias("depth")
     grids = broadcast_if_small(materialize(nodes.groupBy("label", "dims").agg(depth)))
-    to_place = nodes.join(grids, ["label", "dims"]).select("node", "embedding", "dims", "depth")
-    placed = materialize(to_place.mapInArrow(subspaces.place, _PLACED).join(nodes, "node"))
-    visitors = placed.select("label", "dims", F.inline("stops"), "node", "copies", "coordinates", "embedding")
-    residents = visitors.where("is_home")
-    tiling = plan_tiles(residents, visitors, ["label", "dims", "block", "cell"], 4 * cell_rows)
-    residents, visitors = tiling.left(residents, "node"), tiling.right(visitors, "node")
-    tiles = residents.groupBy(tiling.tile_keys).cogroup(visitors.toDF(*visitors.columns).groupBy(tiling.tile_keys))
-    return tiles.applyInArrow(lambda left, right: subspaces.link(left, right), "node long, partners long, root long")
-
-
-@dataclass(frozen=True)
-class _Subspaces:
-    """What tasks do: place vectors on the grids of all blocks, and link those that meet in a tile."""
-
-    min_cosine: float
-    block_dims: int
-
-    def _blocks(self, dims: int) -> list[tuple[slice, float]]:
-        """Each block's coordinates and its share of the squared distance, with room for their rounding."""
-        blocks = []
-        for first in range(0, dims, self.block_dims):
-            width = min(self.block_dims, dims - first)
-            radius = _SCALE * math.sqrt((2 - 2 * self.min_cosine) * width / dims) + 1.01 * math.sqrt(width)
-            blocks.append((slice(first, first + width), radius**2))
-        return blocks
-
-    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation = cache(_rotation)
-        for batch in batches:
-            grids = np.column_stack([batch["dims"].to_numpy(), batch["depth"].to_numpy()])
-            for dims, depth in np.unique(grids, axis=0).tolist():
-                alike = batch.filter(pa.array((grids == (dims, depth)).all(axis=1)))
-                for piece in _slices(len(alike), dims * 2 ** (depth // 2)):
-                    yield self._placed(alike[piece], rotation(dims), depth)
-
-    def _placed(self, rows: pa.RecordBatch, rotation: np.ndarray, depth: int) -> pa.RecordBatch:
-        vectors, norms = _vectors(rows["embedding"])
-        coordinates = np.rint(vectors / norms[:, None] @ rotation * _SCALE)
-        stops = []
-        for block, (axes, budget) in enumerate(self._blocks(len(rotation))):
-            at, cell, is_home = _cells_in_reach(coordinates[:, axes], budget, depth, _SCALE / math.sqrt(len(rotation)))
-            stops.append(pa.table({"at": at, "block": np.full(len(at), block, "i4"), "cell": cell, "is_home": is_home}))
-        stops = pa.concat_tables(stops).sort_by("at")
-        bounds = np.arange(len(rows) + 1, dtype="i4")
-        offsets = np.searchsorted(stops["at"].to_numpy(), bounds).astype("i4")
-        return pa.record_batch(
-            {
-                "node": rows["node"],
-                "coordinates": pa.ListArray.from_arrays(bounds * len(rotation), coordinates.astype("i2").ravel()),
-                "stops": pa.ListArray.from_arrays(offsets, stops.drop("at").to_struct_array().combine_chunks()),
-            }
-        )
-
-    def link(self, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        rows = pa.concat_tables([residents, visitors], promote_options="default")
-        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        partners, forest = np.zeros(len(rows), np.int64), np.empty((2, 0), np.int64)
-        for pairs in self._verified_pairs(rows, len(residents)) if len(residents) and len(visitors) else ():
-            np.add.at(partners, pairs.ravel(), copies[pairs[::-1].ravel()])
-            forest = np.stack(spanning_links(*np.hstack([forest, pairs])))
-        roots = np.full(len(rows), -1)
-        roots[forest[0]] = nodes[forest[1]]
-        found = pa.table({"node": nodes, "partners": partners, "root": pa.array(roots, mask=roots < 0)})
-        return found.filter(partners > 0)
-
-    def _verified_pairs(self, rows: pa.Table, resident_count: int) -> Iterator[np.ndarray]:
-        """The links of one tile. Of several blocks that find a pair, the first reports it, which forms the union."""
-        vectors, norms = _vectors(rows["embedding"].combine_chunks())
-        coordinates = _matrix(rows["coordinates"].combine_chunks())
-        nodes, is_home = rows["node"].to_numpy(), rows["is_home"].to_numpy()
-        *earlier, (axes, budget) = self._blocks(vectors.shape[1])[: rows["block"][0].as_py() + 1]
-        points = coordinates[:, axes]
-        squares = (points**2).sum(axis=1)
-        for piece in _slices(len(rows), resident_count, first=resident_count):
-            products = points[piece] @ points[:resident_count].T
-            a, b = np.nonzero(squares[:resident_count] - 2 * products <= budget - squares[piece, None])
-            a += piece.start
-            pairs = np.stack([a, b])[:, ~is_home[a] | (nodes[a] < nodes[b])]
-            for other_axes, other_budget in earlier:
-                gaps = coordinates[pairs[0], other_axes] - coordinates[pairs[1], other_axes]
-                pairs = pairs[:, (gaps**2).sum(axis=1) > other_budget]
-            for some in _slices(pairs.shape[1], vectors.shape[1]):
-                a, b = pairs[:, some]
-                cosines = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b])
-                yield pairs[:, some][:, cosines >= self.min_cosine]
-
-
-def _cells_in_reach(points: np.ndarray, budget: float, depth: int, spread: float) -> tuple[np.ndarray, ...]:
-    """Each point's number, the cells of a grid of ``2 ** depth`` within its budget, and which of them is its own.
-
-    Cells below the point's own are left out, because such a pair is found from its other side. The grid lines are
-    quantiles of a logistic curve, close to the normal distribution that rotated coordinates tend to have.
-    """
-    count, width = points.shape
-    at, cell, spent, home = np.arange(count), np.zeros(count, np.int64), np.zeros(count), np.zeros(count, np.int64)
-    for axis in range(min(width, depth)):
-        bins = 2 ** len(range(axis, depth, width))
-        lines = spread / 1.7 * np.log(np.arange(1, bins) / np.arange(bins - 1, 0, -1))
-        home = home * bins + np.searchsorted(lines, points[:, axis])
-        values = points[at, axis, None]
-        costs = spent[:, None] + (values - np.clip(values, [-np.inf, *lines], [*lines, np.inf])) ** 2
-        stop, bin_no = np.nonzero(costs <= budget)
-        at, cell, spent = at[stop], cell[stop] * bins + bin_no, costs[stop, bin_no]
-        is_due = cell >= home[at]
-        at, cell, spent = at[is_due], cell[is_due], spent[is_due]
-    return at, cell, cell == home[at]
-
-
-def _rotation(dims: int) -> np.ndarray:
-    q, r = np.linalg.qr(np.random.RandomState(_SEED).standard_normal((dims, dims)))
-    return q * np.sign(np.diag(r))
-
-
-def _vectors(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their norms. Scaling by powers of two changes no cosine, and keeps squares from overflowing."""
-    vectors = _matrix(lists)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
-
-
-def _slices(count: int, cells_per_row: int, first: int = 0) -> Iterator[slice]:
-    """Cut a range of rows so that the matrices made for each piece stay small."""
-    step = max(_CELLS_AT_ONCE // cells_per_row, 1)
-    return (slice(start, start + step) for start in range(first, count, step))
+    stops = F.arrow_udf(lambda vectors, depths: subspaces.stops(vectors, depths), STOPS)
+    placed = materialize(nodes.join(grids, ["label", "dims"]).withColumn("stops", stops("embedding", "depth")))
+    visits = placed.select("label", "dims", F.inline("stops"), "node", "copies", "embedding")
+    tiles = spread(_tiled(visits, _CELLS_PER_BAND * cell_values), *_TILE).groupBy(_TILE)
+    return tiles.applyInArrow(lambda tile: subspaces.link(tile), LINKS)
+
+
+def _tiled(visits: DataFrame, band_values: int) -> DataFrame:
+    """Deal the rows of a crowded cell into bands, and repeat each for every pair of bands that includes its own."""
+    sizes = visits.groupBy(_CELL).agg(F.ceil(F.sum("dims") / band_values).alias("bands"))
+    crowds = broadcast_if_small(materialize(sizes.where(F.col("bands") > 1)))
+    bands = F.coalesce("bands", F.lit(1))
+    return (
+        visits.join(crowds, _CELL, "left")
+        .withColumn("band", F.pmod(F.xxhash64("node"), bands))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumns({"low_band": F.least("band", "other"), "high_band": F.greatest("band", "other")})
+        .drop("bands", "other")
+    )
