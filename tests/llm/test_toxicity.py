@@ -19,6 +19,11 @@ DISGUISES = {
     "clown": ["c1own", "cl0wn", "c-l-o-w-n", "clooown", "cl000wn", "clowwn"],
     "worthless": ["w0rthle$$", "worthlessssss", "w o r t h l e s s", "worth\u200bless"],
 }
+CUT_OR_RESPELLED = {
+    "idiot": ["id iot", "idi ot", "id i ot", "ídíót", "\u0456d\u0456\u043et", "ＩＤＩＯＴ"],
+    "clown": ["clo wn", "cl own", "\u0441l\u03bfwn", "clo\u0336wn", "ⓒⓛⓞⓦⓝ", "𝐜𝐥𝐨𝐰𝐧"],
+    "worthless": ["wor thl ess", "worth less", "wörthlèss"],
+}
 LABELS = "doc_id long, toxic int"
 
 
@@ -38,6 +43,22 @@ def test_disguises_are_undone_and_ordinary_double_letters_stay(model, word):
     assert set(Restorer(model.characters).texts(texts).to_pylist()) == {f"good book a {word}"}
 
 
+@pytest.mark.parametrize("word", CUT_OR_RESPELLED)
+def test_cut_words_are_joined_and_lookalike_letters_are_read_as_plain_ones(model, word):
+    texts = pa.array([f"the {disguise} and a good book" for disguise in CUT_OR_RESPELLED[word]])
+    assert set(Restorer(model.characters).texts(texts).to_pylist()) == {f"the {word} and a good book"}
+
+
+def test_words_that_the_corpus_knows_keep_their_accents_script_and_spaces(spark):
+    texts = ["côté cote", "сор cop", "lo ser loser", "lo", "ser"]
+    characters = fit_character_model(documents(spark, texts * 5))
+    assert Restorer(characters).texts(pa.array(texts)).to_pylist() == texts
+
+
+def test_pieces_of_different_texts_are_never_joined(model):
+    assert Restorer(model.characters).texts(pa.array(["the id", "iot"])).to_pylist() == ["the id", "iot"]
+
+
 def test_spaced_words_are_told_apart(spark, model):
     restored = documents(spark, ["c l o w n i d i o t", None]).select(model.characters.restore("text"))
     assert_rows(restored, [("clown idiot",), ("",)])

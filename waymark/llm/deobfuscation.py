@@ -2,8 +2,8 @@
 
 Each written character opens a few arcs of a lattice: it stands for a letter, repeats the letter before it, ends a
 word or is mere padding. Viterbi decoding finds the path for which the channel's costs and those of a character
-language model are least together, so ``cl0wn``, ``c l o w n`` and ``clooown`` all become ``clown`` if the corpus knows
-that word. The language model is counted over all documents with Spark.
+language model are least together, so ``cl0wn``, ``clówn``, ``c l o w n``, ``clo wn`` and ``clooown`` all become
+``clown`` if the corpus knows that word. The language model is counted over all documents with Spark.
 """
 
 import math
@@ -43,9 +43,14 @@ LEETSPEAK = {
     "|": "il",
     "€": "e",
 }
+# Lower-case Cyrillic and Greek letters, and the Latin ones that they or their capitals look like.
+LOOKALIKES = dict(zip("авекмнорстухѕіјαεικνορτυχ", "abekmhopctyxsijaeikvoptux", strict=True))
+# Accented, circled, full-width and mathematical letters, which Unicode derives from plain ones.
+_DECORATED = "à-ɏḀ-ỿⓐ-ⓩａ-ｚ𝐀-𝚣"
 
 # The channel's costs, in nats.
 _SUBSTITUTION = 2.0
+_LOOKALIKE = 4.0
 _PADDING = 1.0
 _DOUBLED_LETTER = 4.0
 _STRETCHED_LETTER = 0.5
@@ -55,10 +60,12 @@ _ORDER = 6
 _LONGEST_WORD = 64
 _BEAM = 8
 _CACHED = 2**17
-# So many single characters in a row are decoded together; otherwise white space always ends a word.
+# So many single characters in a row are decoded together.
 _SPACED_RUN = 3
+# So many characters on either side of a space show whether it may cut a word in two.
+_EDGE = 3
 _OUTER_PUNCTUATION = ".,;:?*#%&\"'()[]"
-_DOUBLED = re.compile(r"(.)\1")
+_DOUBTFUL = re.compile(rf"(.)\1|[{_DECORATED}{''.join(LOOKALIKES)}]")
 
 
 @dataclass(frozen=True)
@@ -117,21 +124,40 @@ class Restorer:
     def spans(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The words restored from each distinct span, and for all spans in order which one it is and in which text."""
         tokens, text_nos = _tokens(texts)
-        is_single = pc.utf8_length(tokens).to_numpy() <= 1
-        follows = np.append(False, is_single[1:] & is_single[:-1] & (np.diff(text_nos) == 0))
+        is_single, in_one_text = pc.utf8_length(tokens).to_numpy() <= 1, np.diff(text_nos) == 0
+        follows = np.append(False, is_single[1:] & is_single[:-1] & in_one_text)
         run_nos = np.cumsum(~follows)
-        starts = np.flatnonzero(~follows | (np.bincount(run_nos)[run_nos] < _SPACED_RUN))
+        is_spelled_out = follows & (np.bincount(run_nos)[run_nos] >= _SPACED_RUN)
+        starts = np.flatnonzero(~is_spelled_out & ~np.append(False, self._may_cut_word(tokens) & in_one_text))
         spans = _joined(tokens, np.append(starts, len(tokens))).dictionary_encode()
         return list(map(self._restore_span, spans.dictionary.to_pylist())), spans.indices.to_numpy(), text_nos[starts]
 
+    def _may_cut_word(self, tokens: pa.Array) -> np.ndarray:
+        """Per gap between tokens: known words do not end or do not begin like this, but hold both sides together."""
+        distinct = tokens.dictionary_encode()
+        padded, numbers = pc.binary_join_element_wise("", distinct.dictionary, "", " "), distinct.indices.to_numpy()
+        ends_well = self._are_known(pc.utf8_slice_codeunits(padded, -_EDGE - 1))[numbers]
+        begins_well = self._are_known(pc.utf8_slice_codeunits(padded, 0, _EDGE + 1))[numbers]
+        is_filled = pc.binary_length(tokens).to_numpy() > 0
+        cuts = ~(ends_well[:-1] & begins_well[1:]) & is_filled[:-1] & is_filled[1:]
+        before = pc.utf8_slice_codeunits(tokens[:-1].filter(cuts), -_EDGE)
+        after = pc.utf8_slice_codeunits(tokens[1:].filter(cuts), 0, _EDGE)
+        cuts[np.flatnonzero(cuts)] = self._are_known(pc.binary_join_element_wise(before, after, ""))
+        return cuts
+
+    def _are_known(self, ngrams: pa.Array) -> np.ndarray:
+        distinct = ngrams.dictionary_encode()
+        known = np.array([ngram in self._counts for ngram in distinct.dictionary.to_pylist()], bool)
+        return known[distinct.indices.to_numpy()]
+
     def _restore_span(self, span: str) -> str:
-        """A word of letters alone, doubled only where the corpus often doubles them, is taken as written."""
-        if span.isalpha():
-            padded = f" {span} "
-            contexts = [padded[max(pair.start() - 2, 0) : pair.end() + 1] for pair in _DOUBLED.finditer(padded)]
-            if all(map(self._counts.__contains__, contexts)):
-                return span
-        return self._viterbi(span) if any(map(str.isalpha, span)) else ""
+        """A word of letters alone is taken as written if the corpus knows its doubled and accented ones in place."""
+        if not span.isalpha():
+            return self._viterbi(span) if any(map(_is_letter, span)) else ""
+        for doubt in _DOUBTFUL.finditer(padded := f" {span} "):
+            if padded[max(doubt.start() - 2, 0) : doubt.end() + 1] not in self._counts:
+                return self._viterbi(span)
+        return span
 
     def _viterbi(self, span: str) -> str:
         """A state is the language model's context; a path is a linked list of letters, last first."""
@@ -185,14 +211,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lattice(span: str) -> Iterator[list[tuple[str, float, str]]]:
     """Per character, its arcs: what is emitted, at what cost, and after which letters alone if any are named."""
     for position, written in enumerate(span):
-        if written.isalpha() or unicodedata.category(written)[0] == "M":
-            letters, arcs = written, [(written, 0.0, "")]
-        else:
-            letters = LEETSPEAK.get(written, "")
-            arcs = [(letter, _SUBSTITUTION, "") for letter in letters]
-            arcs += [(" ", _DIGIT_AS_SEPARATOR, "")] if written.isdigit() else [(" ", 0.0, ""), ("", _PADDING, "")]
+        letters, arcs = _readings(written)
         if letters and position and span[position - 1] == written:
             stretched = written * 3 in span[max(position - 2, 0) : position + 2]
-            arcs.append(("", _STRETCHED_LETTER if stretched else _DOUBLED_LETTER, letters))
+            arcs = [*arcs, ("", _STRETCHED_LETTER if stretched else _DOUBLED_LETTER, letters)]
         yield arcs
     yield [(" ", 0.0, "")]
+
+
+@lru_cache(_CACHED)
+def _readings(written: str) -> tuple[str, list[tuple[str, float, str]]]:
+    """The letters that a character may stand for, and its arcs wherever it stands."""
+    costs = dict.fromkeys(LEETSPEAK.get(written, ""), _SUBSTITUTION)
+    plain = LOOKALIKES.get(written, unicodedata.normalize("NFKD", written)[0].lower())
+    if plain.isascii() and plain.isalpha():
+        costs[plain] = _LOOKALIKE
+    if _is_letter(written):
+        costs[written] = 0.0
+    elif unicodedata.category(written)[0] == "M":
+        costs |= {written: 0.0, "": _LOOKALIKE}
+    else:
+        costs |= {" ": _DIGIT_AS_SEPARATOR} if written.isdigit() else {" ": 0.0, "": _PADDING}
+    return "".join(costs).strip(), [(emitted, cost, "") for emitted, cost in costs.items()]
+
+
+def _is_letter(written: str) -> bool:
+    """Unicode files circled letters under signs, but gives them a case."""
+    return written.isalpha() or written.islower()
