@@ -36,6 +36,10 @@ LAYOUTS = [
     f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>Copyright 1999</table>",
     f'<form id="aspnetForm"><div class="menu">{LINKS}</div><div>{STORY}</div><footer>Imprint</footer></form>',
     f'<nav>{LINKS}</nav><article class="post tag-social comments-open">{STORY}</article><aside>{REMARK * 9}</aside>',
+    f'<nav>{LINKS}</nav><main><article>{STORY}</article><div class="voices">{f"<p>{REMARK}</p>" * 6}</div></main>',
+    f"<div>{LINKS}</div><div>{STORY}</div><div><h3>Readers</h3>{f'<p>{REMARK}</p>' * 6}</div><div>Imprint</div>",
+    f"""<div class="menu">{LINKS}</div><div id="main"><div class="entry">{STORY}</div><div class="rightcol">
+    <h3>More</h3>{f'<div><h4><a href="/">Drought</a></h4><p>{REMARK[:90]}</p></div>' * 3}</div></div>""",
     STORY,
 ]
 

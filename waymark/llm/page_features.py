@@ -9,11 +9,12 @@ from waymark.llm.dom import TEXT, Node
 # Tags, and words in classes, ids and roles, by which authors mark the parts of a page.
 _MARKS = {
     "clutter": frozenset(
-        "ad ads adsbygoogle advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-        "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer form "
-        "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo rail "
-        "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
-        "sponsored subscribe toolbar topbar widget".split()
+        "ad ads adsbygoogle advert advertisement advertising alert aside banner branding breadcrumb breadcrumbs "
+        "colophon comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
+        "disclaimer discussion disqus feedback foot footer form gdpr legal login mainmenu masthead menu modal nav "
+        "navbar navigation newsletter notice pager pagination popup privacy promo rail reactions recommended related "
+        "replies reply respond responses search secondary share sharing side sidebar signup social sponsor sponsored "
+        "subscribe toolbar topbar topnav trending widget".split()
     ),
     "header": frozenset("head header top".split()),
     "content": frozenset("article content entry main post story".split()),
@@ -23,19 +24,24 @@ _NAME = re.compile(r"(?<![a-z\d])[a-z]++(?!\d+[a-z])|[A-Z][a-z]+|[A-Z]+")
 
 
 class Traits(NamedTuple):
-    """What is known of a node. ``to_core`` and ``to_story`` say where it stands to the likeliest places of prose."""
+    """What is known of a node.
+
+    ``to_core`` and ``to_story`` say where it stands to the likeliest places of prose, and ``to_opening`` to the element
+    around the title. ``opening`` describes that element, and is empty on a page without a title.
+    """
 
     tag: str
     mark: str
     zone: str
     to_core: str
     to_story: str
+    to_opening: str
     linked_thirds: int
     size_class: int
     is_usual: bool
     is_whole_page: bool
     page_has_landmark: bool
-    page_has_title: bool
+    opening: str
 
     def features(self) -> tuple[str, ...]:
         if not self.size_class:
@@ -47,7 +53,9 @@ class Traits(NamedTuple):
             f"mark={self.mark},{self.zone}",
             f"zone={self.zone}",
             f"landmark={self.page_has_landmark},{self.zone}",
-            f"story={self.to_story},{self.page_has_title}",
+            f"story={self.to_story},{bool(self.opening)}",
+            f"opening={self.opening},{self.to_opening}",
+            f"opening={self.opening},{self.to_opening},{self.zone}",
             f"place={self.to_core},{self.to_story}",
             f"place={self.to_core},{self.to_story},{self.zone}",
             f"links={self.linked_thirds},{self.to_story}",
@@ -65,7 +73,10 @@ def describe_nodes(nodes: list[Node]) -> list[Traits]:
     for number in _threads(nodes, chars):
         marks[number] = "thread" if marks[number] == "none" else marks[number]
     zones = _zones(nodes, marks, chars)
-    core, story, has_title = _core_and_story(nodes, zones, last)
+    core, story, title = _core_and_story(nodes, zones, last)
+    opening = nodes[title].parent if title else core
+    paragraphs = sum(node.parent == opening and size > 0 for node, size in zip(nodes, chars)) - 1
+    opening_kind = f"{marks[opening]}:{min(paragraphs, 2)}" if title else ""
     has_landmark = any(zone == "content" and node.text for node, zone in zip(nodes, zones))
     chars_of_like: dict[tuple, int] = defaultdict(int)
     for node, size in zip(nodes, chars):
@@ -83,12 +94,13 @@ def describe_nodes(nodes: list[Node]) -> list[Traits]:
             zones[number],
             relation(number, core),
             relation(number, story),
+            "own" if text and opening in (parent, nodes[parent].parent) else relation(number, opening),
             (3 * links[number] + size // 2) // (size or 1),
             min((size.bit_length() + 1) // 2, 6),
             2 * chars_of_like[parent, tag, names] > chars[parent],
             size == chars[0],
             has_landmark,
-            has_title,
+            opening_kind,
         )
         for number, ((tag, parent, names, text, _), size) in enumerate(zip(nodes, chars))
     ]
@@ -125,23 +137,29 @@ def _threads(nodes: list[Node], chars: list[int]) -> list[int]:
 
 
 def _zones(nodes: list[Node], marks: list[str], chars: list[int]) -> list[str]:
-    """The mark that a node inherits. One on a frame around the title and much text, as in "with-sidebar", is void."""
-    holds_title = [node.tag in ("h1", "main") for node in nodes]
+    """The mark that a node inherits.
+
+    A mark on a mere frame is void: "with-sidebar" around the title and much text, or "main" around a titled article.
+    """
+    holds_title, holds_article = [node.tag in ("h1", "main") for node in nodes], [False] * len(nodes)
     for number in range(len(nodes) - 1, 0, -1):
-        holds_title[nodes[number].parent] |= holds_title[number]
+        tag, parent = nodes[number].tag, nodes[number].parent
+        holds_title[parent] |= holds_title[number]
+        holds_article[parent] |= holds_article[number] or (tag == "article" and holds_title[number])
     zones = ["none"]
     for number in range(1, len(nodes)):
         outer, mark = zones[nodes[number].parent], marks[number]
         if mark == "mixed":
             mark = "content" if holds_title[number] else "clutter"
         is_frame = mark == "clutter" and holds_title[number] and 3 * chars[number] > chars[0]
+        is_frame |= mark == "content" and holds_article[number]
         is_void = is_frame or mark == "none" or outer == "clutter" or (mark, outer) == ("header", "content")
         zones.append(outer if is_void else mark)
     return zones
 
 
-def _core_and_story(nodes: list[Node], zones: list[str], last: list[int]) -> tuple[int, int, bool]:
-    """The element with most prose in its own paragraphs, the least one that also holds its title, and if it has one."""
+def _core_and_story(nodes: list[Node], zones: list[str], last: list[int]) -> tuple[int, int, int | None]:
+    """The element with most prose in its own paragraphs, the least one that also holds its title, and that title."""
     worth = {"clutter": 0.001, "header": 0.1, "thread": 0.1, "none": 1, "content": 5}
     prose = [0.0] * len(nodes)
     for node, zone in zip(nodes, zones):
@@ -155,4 +173,4 @@ def _core_and_story(nodes: list[Node], zones: list[str], last: list[int]) -> tup
     titles = [at for at in range(last[core] + 1) if nodes[at].tag == "h1" and zones[at] in ("none", "content")]
     while titles and story > titles[-1]:
         story = nodes[story].parent
-    return core, story, bool(titles)
+    return core, story, max(titles, default=None)

@@ -1,9 +1,10 @@
 """Labelled pages to train an extractor on before any have been labelled by hand.
 
 They put an article and the usual furniture of a site into common layouts, marked up with semantic tags, with telling
-class names or with meaningless ones. Their words are made up, as the extractor does not read words.
+class names, with meaningless ones or with none. Their words are made up, as the extractor does not read words.
 """
 
+from functools import partial
 from random import Random
 from string import ascii_lowercase
 
@@ -46,6 +47,7 @@ class _Layout:
         self.main_blocks: list[str] = []
         self._random = random
         self._style = random.choice(["semantic", "named", "anonymous"])
+        self._has_classes = self._chance(0.6)
         self._paragraph = random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br>"], [8, 1, 1])[0]
         self._longest = random.choice([40, 120] if self._style == "anonymous" else [2, 10, 40, 120])
 
@@ -57,14 +59,17 @@ class _Layout:
             top, side, bottom = (self._some(0.6, self._links, self._stray) for _ in range(3))
             return f"<table><tr><td>{top}<tr><td>{side}<td>{self._title()}{self._body()}<tr><td>{bottom}</table>"
         top = self._some(0.6, self._header, self._menu, self._notice, self._advert) + self._some(0.15, self._stray)
-        middle = self._some(0.2, self._sidebar) + self._article() + self._some(0.4, self._comments, self._sidebar)
+        # Only outside the article may these lack every sign of what they are; inside they would be sections of it.
+        sidebar = partial(self._sidebar, is_marked=self._chance(0.8))
+        comments = partial(self._comments, is_marked=self._chance(0.6), has_authors=self._chance(0.5))
+        middle = self._some(0.2, sidebar) + self._article() + self._some(0.4, comments, sidebar)
         bottom = self._some(0.2, self._form, self._advert, self._stray) + self._some(0.8, self._footer)
         page = top + (self._part("frame", middle) if self._chance(0.5) else middle) + bottom
         return self._random.choices(["{}", "<div>{}</div>"], [2, 1])[0].format(page)
 
     def _article(self) -> str:
         title = self._some(0.85, self._title)
-        title = self._part("heading", title) if self._chance(0.2) else title
+        title = self._part("heading", title + self._some(0.3, self._summary)) if self._chance(0.2) else title
         sections = self._random.choice([0, 0, 0, 1, 3])
         body = "".join(self._part("section", self._body()) for _ in range(sections)) or self._body()
         after = self._some(0.15, self._menu, self._form, self._comments)
@@ -77,6 +82,9 @@ class _Layout:
     def _title(self) -> str:
         return f"<h1>{self._main(12)}</h1>"
 
+    def _summary(self) -> str:
+        return f"<p>{self._main(30)}</p>"
+
     def _body(self) -> str:
         blocks = []
         for _ in range(self._random.choice([1, 2, 3, 5, 8, 30])):
@@ -107,13 +115,22 @@ class _Layout:
     def _advert(self) -> str:
         return self._part("advert", self._random.choice(["{}", '<a href="/">{}</a>']).format(self._words(20)))
 
-    def _sidebar(self) -> str:
-        return self._part("sidebar", f"<h3>{self._words(3)}</h3>{self._some(0.7, self._links, self._stray)}")
+    def _sidebar(self, is_marked: bool = True) -> str:
+        inside = self._some(0.6, self._links, self._stray) + self._some(0.3, self._teaser, self._teaser)
+        return self._part("sidebar", f"<h3>{self._words(3)}</h3>{inside}", is_marked)
+
+    def _teaser(self) -> str:
+        return f'<div><h4><a href="/">{self._words(8)}</a></h4><p>{self._words(35)}</p></div>'
 
-    def _comments(self) -> str:
+    def _comments(self, is_marked: bool = True, has_authors: bool = True) -> str:
         count = self._random.choice([1, 2, 4, 15])
-        posts = (f"<div>{self._words(3)}</div><p>{self._words(60)}</p>" for _ in range(count))
-        return self._part("comments", f"<h3>{self._words(2)}</h3>" + "".join(self._part("comment", p) for p in posts))
+        posts = [f"<p>{self._words(60)}</p>" for _ in range(count)]
+        if has_authors:
+            posts = [f"<div>{self._words(3)}</div>{post}" for post in posts]
+        if has_authors or self._chance(0.5):
+            posts = [self._part("comment", post) for post in posts]
+        heading = f"<h3>{self._words(2)}</h3>" if self._chance(0.7) else ""
+        return self._part("comments", heading + "".join(posts), is_marked)
 
     def _form(self) -> str:
         return f"<form>{self._stray()}<label>{self._words(2)}<input></label></form>"
@@ -129,10 +146,11 @@ class _Layout:
         links = [f'<a href="/">{self._words(5)}</a>' for _ in range(self._random.randint(2, 7))]
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else " | ".join(links)
 
-    def _part(self, kind: str, inside: str) -> str:
+    def _part(self, kind: str, inside: str, is_marked: bool = True) -> str:
         tag, names = _PARTS[kind]
-        if self._style == "anonymous":
-            return f'<div class="c{list(_PARTS).index(kind)}">{inside}</div>'
+        if self._style == "anonymous" or not is_marked:
+            name = f"c{list(_PARTS).index(kind)}" if self._has_classes else ""
+            return f'<div class="{name}">{inside}</div>'
         is_named = self._style == "named" or kind in ("notice", "advert", "comments")
         tag = "div" if self._style == "named" else tag
         return f'<{tag} class="{self._random.choice(names) if is_named else ""}">{inside}</{tag}>'
