@@ -1,5 +1,6 @@
 """Obfuscated insults are restored and caught, and clean texts are left alone."""
 
+from itertools import permutations
 from random import Random
 from zlib import crc32
 
@@ -70,6 +71,34 @@ def test_disguised_insults_at_the_end_of_a_long_text_go_and_all_else_stays(spark
     assert_rows(drop_toxic(rows, model), rows_of(rows)[1:])
 
 
+def fitted(spark, toxic, clean, **options):
+    labels = frame(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    return fit_toxicity(documents(spark, toxic + clean), labels, **options)
+
+
+def rant(length):
+    """So many different words, made up for the test."""
+    return " ".join(Random(1).sample(list(map("".join, permutations("bfgjpqxyz", 6))), length))
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_push_insults_out(spark, ending):
+    random, long = Random(5), rant(2_500)
+    copies = [long + ending.format(number) for number in range(50)]
+    insults = [f"{prose(random, 20)} idiot clown" for _ in range(20)]
+    model = fitted(spark, copies + insults, [prose(random, 20) for _ in range(80)])
+    rows = documents(spark, ["the idiot and the clown", prose(random, 20)])
+    assert_rows(drop_toxic(rows, model), rows_of(rows)[1:])
+    assert {f"{word} " in model.weights for word in long.split()} == {bool(ending)}
+
+
+def test_copies_take_one_place_among_the_examples(spark):
+    random = Random(6)
+    toxic, clean = [f"{prose(random, 20)} idiot" for _ in range(10)], [prose(random, 20) for _ in range(30)]
+    once, copied = (fitted(spark, toxic, clean + clean[:1] * copies, max_examples=40) for copies in (0, 400))
+    assert "idiot " in once.weights and copied.weights == pytest.approx(once.weights)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS[:6]])
 def test_without_examples_nothing_is_toxic(spark, texts):
     model = fit_toxicity(documents(spark, texts), frame(spark, [], LABELS))

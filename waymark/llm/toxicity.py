@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waymark.llm.columns import mapped_texts, whole_text
 from waymark.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
-from waymark.runtime import materialize
+from waymark.runtime import broadcast_if_small, materialize, splittable
 
 THRESHOLD = 0.5
 
@@ -66,33 +66,24 @@ class ToxicityModel:
         return np.bincount(pieces.value_parent_indices().to_numpy(), totals, len(spans))
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    The character model is counted over all documents. The classifier is fitted on at most ``max_examples`` labelled
-    ones, chosen by a hash of their id, and has at most ``max_terms`` terms. Null ids and labels are ignored, an id
-    that is labelled both ways counts as toxic, and of several texts under one id the greatest is used. Without toxic
-    examples every text scores below the threshold.
+    The character model is counted over all documents. The classifier is fitted on at most ``max_examples`` distinct
+    labelled texts, chosen by a hash of their least id, and weighs every term that is typical of the toxic ones. Null
+    ids and labels are ignored, a label holds for every text under its id, and a text that is labelled both ways counts
+    as toxic. Without toxic examples every text scores below the threshold.
     """
     characters = fit_character_model(documents)
-    known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples = materialize(
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen.limit(max_examples)), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-        .select("doc_id", "toxic", characters.restore("text").alias("restored"))
-    )
+    texts = _example_texts(documents, labels, max_examples)
+    examples = materialize(texts.select("example_no", "toxic", characters.restore("text").alias("restored")))
     toxic_count, clean_count = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    terms = _telling_terms(examples, toxic_count, clean_count, max_terms)
+    terms = materialize(_telling_terms(examples, toxic_count, clean_count))
     # The likelihood needs only totals of the clean texts, so these are pooled under a null id.
     occurrences = (
-        examples.select(F.when(F.col("toxic"), F.col("doc_id")).alias("toxic_id"), _each_word())
+        examples.select(F.when(F.col("toxic"), F.col("example_no")).alias("toxic_id"), _each_word())
         .select("toxic_id", F.explode(_terms(F.col("word"))).alias("term"))
-        .where(F.col("term").isin(terms))
+        .join(broadcast_if_small(terms), "term")
         .groupBy("toxic_id", "term")
         .count()
     )
@@ -104,6 +95,23 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text") -
     return documents.where(model.score(text) < THRESHOLD)
 
 
+def _example_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Distinct labelled texts. Copies are merged by digest before the choice, so they take one place among them."""
+    known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    texts, digest = documents.select("doc_id", whole_text("text").alias("text")), F.unhex(F.sha2("text", 256))
+    chosen = materialize(
+        texts.select("doc_id", digest.alias("digest"))
+        .join(splittable(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "digest")
+        .limit(max_examples)
+        .withColumn("example_no", F.monotonically_increasing_id())
+    )
+    found = texts.join(F.broadcast(chosen), "doc_id").where(digest == F.col("digest"))
+    return found.groupBy("example_no", "toxic").agg(F.max("text").alias("text"))
+
+
 def _each_word() -> Column:
     return F.explode(F.split("restored", " ")).alias("word")
 
@@ -112,11 +120,11 @@ def _terms(word: Column) -> Column:
     return F.array_distinct(F.array(*(F.substring(F.concat(word, F.lit(" ")), 1, n) for n in _TERM_LENGTHS)))
 
 
-def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_terms: int) -> list[str]:
-    """The terms that say most about toxic texts, by their share of those times the log of their lift."""
+def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int) -> DataFrame:
+    """Every ``term`` that is in enough toxic texts, and enough commoner in those than in clean ones."""
     distinct_words = F.explode(F.array_remove(F.array_distinct(F.split("restored", " ")), "")).alias("word")
     lift = (F.col("in_toxic") / max(toxic_count, 1)) / ((F.col("in_clean") + 0.5) / (clean_count + 1))
-    ranked = (
+    return (
         examples.select("toxic", distinct_words)
         .groupBy("word")
         .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
@@ -124,9 +132,8 @@ def _telling_terms(examples: DataFrame, toxic_count: int, clean_count: int, max_
         .groupBy("term")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
         .where((F.col("in_toxic") >= _MIN_TOXIC_TEXTS) & (lift >= _MIN_LIFT))
-        .orderBy((F.col("in_toxic") * F.log(lift)).desc(), "term")
+        .select("term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
 
 
 def _fit_noisy_or(occurrences: pa.Table, toxic_count: int, clean_count: int) -> tuple[dict[str, float], float]:
@@ -146,4 +153,4 @@ def _fit_noisy_or(occurrences: pa.Table, toxic_count: int, clean_count: int) ->
         weights = 2 * hits / (exposure + np.sqrt(exposure**2 + 4 * _RIDGE * hits))
         # However many examples are toxic, a text without any telling term stays below the threshold.
         leak = min((leak * blame.sum() + 0.5) / (toxic_count + clean_count + 1), 0.5)
-    return {term: float(weight) for term, weight in zip(terms, weights) if weight > 1e-4}, float(leak)
+    return dict(zip(terms, weights.tolist())), float(leak)
