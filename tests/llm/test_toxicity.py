@@ -2,6 +2,7 @@
 
 from itertools import permutations
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import pyarrow as pa
@@ -110,6 +111,18 @@ def test_the_character_model_keeps_its_commonest_ngrams_within_the_bound(spark):
     assert len(counts) <= 12 and counts[" ab "] == 3 and "xyz" not in counts
 
 
+def test_a_rare_insult_is_restored_in_a_corpus_with_more_ngrams_than_are_kept(spark):
+    random = Random(7)
+    # The words, the insult and its deliberately corrupted spellings are made up for the test.
+    varied = [" ".join("".join(random.sample(ascii_lowercase, 12)) for _ in range(100)) for _ in range(80)]
+    disguises = ["sna rgle", "snar gle", "snarrgle"]
+    toxic = [f"{number} snargle" for number in range(12)] + disguises[:1]
+    model = fitted(spark, toxic, [f"{text} " * 20 for text in varied])
+    assert not all(word[:6] in model.characters.counts.value for word in varied[0].split())
+    assert Restorer(model.characters).texts(pa.array(disguises)).to_pylist() == ["snargle"] * 3
+    assert_rows(drop_toxic(documents(spark, [varied[0], *disguises]), model), [(0, varied[0])])
+
+
 def test_held_out_labels_are_predicted(spark, sample_folder):
     toxic = {row["doc_id"]: row["toxic"] for row in records(sample_folder, "labels")}
     rows = rows_of(queries.toxicity_scores(spark, sample_folder))

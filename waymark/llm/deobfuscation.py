@@ -57,6 +57,8 @@ _STRETCHED_LETTER = 0.5
 _DIGIT_AS_SEPARATOR = 6.0
 
 _ORDER = 6
+# The least weight of a shorter context.
+_SMOOTHING = 3
 _LONGEST_WORD = 64
 _BEAM = 8
 _CACHED = 2**17
@@ -70,48 +72,44 @@ _DOUBTFUL = re.compile(rf"(.)\1|[{_DECORATED}{''.join(LOOKALIKES)}]")
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Counts of the character n-grams of space-padded words. ``smoothing`` is the weight of a shorter context."""
+    """Counts of the character n-grams of space-padded words. Those of at most ``rare_up_to`` may be missing."""
 
     counts: Broadcast
-    smoothing: float
+    rare_up_to: int
 
     def restore(self, text: str) -> Column:
         """A whole text's restored words in lower case, without punctuation or numbers."""
         return mapped_texts(whole_text(text), lambda: Restorer(self).texts, "string")
 
 
-def fit_character_model(documents: DataFrame, text: str = "text", max_ngrams: int = 200_000) -> CharacterModel:
+def fit_character_model(
+    documents: DataFrame, text: str = "text", max_ngrams: int = 200_000, protected: DataFrame | None = None
+) -> CharacterModel:
     """Count the character n-grams of all plainly written words.
 
-    The model keeps the most frequent ones, at most ``max_ngrams``, and backs off to shorter contexts for the rest.
+    The model keeps the most frequent ones, at most ``max_ngrams``, and besides them every one that also occurs in the
+    ``protected`` documents. It backs off to shorter contexts for the rest.
     """
-    total = F.sum("total").alias("total")
-    counted = documents.select(whole_text(text).alias("text")).mapInArrow(_count_words, "word string, total long")
-    plain = counted.groupBy("word").agg(total).where(~F.col("word").rlike(rf"^.{{{_LONGEST_WORD}}}.|(.)\1\1"))
-    # The longest n-gram at each place is summed first. All shorter ones are its suffixes.
-    longest = (
-        plain.withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
-        .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
-        .groupBy(F.right(F.left("word", "end"), F.lit(_ORDER)).alias("ngram"))
-        .agg(total)
-        .withColumn("size", F.explode(F.sequence(F.lit(0), F.length("ngram"))))
-    )
-    ngrams = materialize(longest.groupBy(F.right("ngram", "size").alias("ngram")).agg(total))
+    ngrams = materialize(_count_ngrams(documents, text))
     # Fewer than sqrt(2n) different totals can add up to n, so this histogram is small.
     pruned_up_to, kept = 0, 0
     for frequency, ngram_count in sorted(ngrams.groupBy("total").count().collect(), reverse=True):
         if (kept := kept + ngram_count) > max_ngrams:
             pruned_up_to = frequency
             break
-    counts = dict(ngrams.where(F.col("total") > pruned_up_to).collect())
-    return CharacterModel(documents.sparkSession.sparkContext.broadcast(counts), max(pruned_up_to, 3))
+    is_common = F.col("total") > pruned_up_to
+    known = ngrams.where(is_common)
+    if protected is not None and pruned_up_to:
+        known = known.union(ngrams.where(~is_common).join(_count_ngrams(protected, text), "ngram", "left_semi"))
+    counts = dict(zip(*known.toArrow().to_pydict().values()))
+    return CharacterModel(documents.sparkSession.sparkContext.broadcast(counts), pruned_up_to)
 
 
 class Restorer:
     """Turns texts into lower-case words with one space between them. It remembers recent spans, so reuse it."""
 
     def __init__(self, model: CharacterModel):
-        self._counts, self._smoothing = model.counts.value, model.smoothing
+        self._counts, self._rare_up_to = model.counts.value, model.rare_up_to
         self._cost = lru_cache(2 * _CACHED)(self._cost)
         self._viterbi = lru_cache(_CACHED)(self._viterbi)
 
@@ -133,11 +131,11 @@ class Restorer:
         return list(map(self._restore_span, spans.dictionary.to_pylist())), spans.indices.to_numpy(), text_nos[starts]
 
     def _may_cut_word(self, tokens: pa.Array) -> np.ndarray:
-        """Per gap between tokens: known words do not end or do not begin like this, but hold both sides together."""
+        """Per gap between tokens: common words do not end or do not begin like this, but a known one has both sides."""
         distinct = tokens.dictionary_encode()
         padded, numbers = pc.binary_join_element_wise("", distinct.dictionary, "", " "), distinct.indices.to_numpy()
-        ends_well = self._are_known(pc.utf8_slice_codeunits(padded, -_EDGE - 1))[numbers]
-        begins_well = self._are_known(pc.utf8_slice_codeunits(padded, 0, _EDGE + 1))[numbers]
+        ends_well = self._are_known(pc.utf8_slice_codeunits(padded, -_EDGE - 1), self._rare_up_to)[numbers]
+        begins_well = self._are_known(pc.utf8_slice_codeunits(padded, 0, _EDGE + 1), self._rare_up_to)[numbers]
         is_filled = pc.binary_length(tokens).to_numpy() > 0
         cuts = ~(ends_well[:-1] & begins_well[1:]) & is_filled[:-1] & is_filled[1:]
         before = pc.utf8_slice_codeunits(tokens[:-1].filter(cuts), -_EDGE)
@@ -145,9 +143,9 @@ class Restorer:
         cuts[np.flatnonzero(cuts)] = self._are_known(pc.binary_join_element_wise(before, after, ""))
         return cuts
 
-    def _are_known(self, ngrams: pa.Array) -> np.ndarray:
+    def _are_known(self, ngrams: pa.Array, more_often_than: int = 0) -> np.ndarray:
         distinct = ngrams.dictionary_encode()
-        known = np.array([ngram in self._counts for ngram in distinct.dictionary.to_pylist()], bool)
+        known = np.array([self._counts.get(ngram, 0) for ngram in distinct.dictionary.to_pylist()]) > more_often_than
         return known[distinct.indices.to_numpy()]
 
     def _restore_span(self, span: str) -> str:
@@ -155,7 +153,7 @@ class Restorer:
         if not span.isalpha():
             return self._viterbi(span) if any(map(_is_letter, span)) else ""
         for doubt in _DOUBTFUL.finditer(padded := f" {span} "):
-            if padded[max(doubt.start() - 2, 0) : doubt.end() + 1] not in self._counts:
+            if self._counts.get(padded[max(doubt.start() - 2, 0) : doubt.end() + 1], 0) <= self._rare_up_to:
                 return self._viterbi(span)
         return span
 
@@ -186,9 +184,11 @@ class Restorer:
 
     def _cost(self, ngram: str) -> float:
         """Minus the log probability of an n-gram's last character, interpolated with that in shorter contexts."""
-        counts, smoothing = self._counts, self._smoothing
+        counts, count = self._counts, self._counts.get(ngram, 0)
+        # The heavier smoothing that stands in for pruned counts would drown a rare one that was kept.
+        smoothing = _SMOOTHING if 0 < count <= self._rare_up_to else max(self._rare_up_to, _SMOOTHING)
         shorter = math.exp(-self._cost(ngram[1:])) if len(ngram) > 1 else 1 / 32
-        return -math.log((counts.get(ngram, 0) + smoothing * shorter) / (counts.get(ngram[:-1], 0) + smoothing))
+        return -math.log((count + smoothing * shorter) / (counts.get(ngram[:-1], 0) + smoothing))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -201,6 +201,21 @@ def _joined(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), pieces), " ")
 
 
+def _count_ngrams(documents: DataFrame, text: str) -> DataFrame:
+    total = F.sum("total").alias("total")
+    counted = documents.select(whole_text(text).alias("text")).mapInArrow(_count_words, "word string, total long")
+    plain = counted.groupBy("word").agg(total).where(~F.col("word").rlike(rf"^.{{{_LONGEST_WORD}}}.|(.)\1\1"))
+    # The longest n-gram at each place is summed first. All shorter ones are its suffixes.
+    longest = (
+        plain.withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
+        .withColumn("end", F.explode(F.sequence(F.lit(2), F.length("word"))))
+        .groupBy(F.right(F.left("word", "end"), F.lit(_ORDER)).alias("ngram"))
+        .agg(total)
+        .withColumn("size", F.explode(F.sequence(F.lit(0), F.length("ngram"))))
+    )
+    return longest.groupBy(F.right("ngram", "size").alias("ngram")).agg(total)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens = pa.chunked_array([_tokens(batch["text"][rows])[0] for rows in slices_by_size(batch["text"])])

@@ -69,13 +69,14 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    The character model is counted over all documents. The classifier is fitted on at most ``max_examples`` distinct
-    labelled texts, chosen by a hash of their least id, and weighs every term that is typical of the toxic ones. Null
-    ids and labels are ignored, a label holds for every text under its id, and a text that is labelled both ways counts
-    as toxic. Without toxic examples every text scores below the threshold.
+    The character model is counted over all documents, and knows the words of the toxic examples however rare they are.
+    The classifier is fitted on at most ``max_examples`` distinct labelled texts, chosen by a hash of their least id,
+    and weighs every term that is typical of the toxic ones. Null ids and labels are ignored, a label holds for every
+    text under its id, and a text that is labelled both ways counts as toxic. Without toxic examples every text scores
+    below the threshold.
     """
-    characters = fit_character_model(documents)
-    texts = _example_texts(documents, labels, max_examples)
+    texts = materialize(_example_texts(documents, labels, max_examples))
+    characters = fit_character_model(documents, protected=texts.where("toxic"))
     examples = materialize(texts.select("example_no", "toxic", characters.restore("text").alias("restored")))
     toxic_count, clean_count = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     terms = materialize(_telling_terms(examples, toxic_count, clean_count))
