@@ -29,6 +29,13 @@ def test_signals_equal_plain_counts(spark):
     assert_rows(counted, [(number, "own", *plain_signals(text)) for number, text in enumerate(texts)])
 
 
+def test_white_space_after_a_line_does_not_change_whether_it_ends_a_sentence(spark):
+    lines = ["It ends.", 'It "ends!"', "終わり。", "It does not", "It trails off..."]
+    paddings = [*(" " * width for width in range(12)), " \t\x0b\x0c\r" * 40]
+    texts = ["\n".join(line + padding for line in lines) for padding in paddings]
+    assert_rows(quality_signals(documents(spark, texts)).select("n_lines", "n_sentence_lines"), [(5, 3)] * len(texts))
+
+
 def test_accuracies_are_recovered_from_votes_alone_whatever_a_heap_of_copies_says(spark):
     random, accuracies = Random(2), {"a": 0.95, "b": 0.85, "c": 0.8, "d": 0.7, "e": 0.6}
     rows = [(-1, 1, -1, 1, -1, 1)] * 5000

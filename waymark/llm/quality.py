@@ -8,6 +8,7 @@ The estimate covers all documents, yet needs only how often each combination of
 """
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -120,7 +121,7 @@ def quality_signals(documents: DataFrame, carry: Sequence[str] = ("doc_id",)) ->
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(tokens),
         "n_lines": F.size(lines),
-        "n_sentence_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(_SENTENCE_END))),
+        "n_sentence_lines": F.size(F.filter(lines, _ends_sentence)),
         "n_plain_words": F.size(F.filter(tokens, lambda word: word.rlike(_PLAIN_WORD))),
         "n_function_words": F.size(F.filter(tokens, lambda word: word.isin(FUNCTION_WORDS))),
         "n_distinct_words": F.size(F.array_distinct(tokens)),
@@ -153,6 +154,11 @@ def fit_label_model(signals: DataFrame, rules: Mapping[str, Rule] = RULES) -> La
     return model
 
 
+def _ends_sentence(line: Column) -> Column:
+    """Once trailing white space is gone, the last few characters hold all that the pattern can match."""
+    return F.right(F.rtrim(line, F.lit(string.whitespace)), F.lit(8)).rlike(_SENTENCE_END)
+
+
 def _repeat_words(tokens: Column) -> Column:
     """How many words lie in a window of five that the text holds more than once.
 
