@@ -15,7 +15,7 @@ from waymark.primitives.intervals import join_containing, least_covering
 from waymark.primitives.medians import middle_values
 from waymark.primitives.ordered import ordered_groups
 from waymark.primitives.slicing import SLICE, plan_slices
-from waymark.runtime import settings
+from waymark.runtime import MAX_TASK_ROWS, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -82,6 +82,15 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert_rows(connected_components(spark.createDataFrame(edges, "a LONG, b LONG")), expected)
 
 
+@pytest.mark.parametrize("length", [0, 12])
+def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch, length):
+    edges = spark.range(length).select(F.col("id").alias("a"), ((F.col("id") + 1) % 12).alias("b"))
+    for step in ("coalesce", "mapInPandas"):
+        monkeypatch.setattr(type(edges), step, lambda *_: pytest.fail("The graph was handed to a single task."))
+    with settings(spark, {MAX_TASK_ROWS.key: MAX_TASK_ROWS.default}):
+        assert_rows(connected_components(edges), [(node, 0, length) for node in range(length)])
+
+
 def test_the_quickest_route_may_leave_a_tile_and_come_back(spark):
     rows = [(0, 1, 50), (0, -100, 5), (-100, 200, 0), (200, 1, 5), (1, 2, 90), (2, 3, 1), (2, 0, 0)]
     links = spark.createDataFrame(rows, "a INT, b INT, cost_s LONG").select(

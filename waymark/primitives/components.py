@@ -1,18 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the neighbour, or itself, with the lowest hash. That shrinks any graph by a
-constant factor, so long chains take no more passes than dense clumps. What is left once it fits the task limit is
-finished with union-find.
+constant factor, so long chains take no more passes than dense clumps. The passes go on until no edge is left, so no
+task ever holds the graph.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.runtime import MAX_TASK_ROWS, materialize, splittable
-from waymark.schemas import schema_of
+from waymark.runtime import materialize, splittable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,18 +17,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The columns are ``node``, ``component`` and ``component_size``. An edge from a node to itself adds a lone node.
     """
     edges = _simplified(edges)
-    merges = []
-    while edges.count() > MAX_TASK_ROWS.get(edges.sparkSession):
+    merges = [_choose_hubs(edges, salt=0)]
+    while not (edges := _contracted(edges, merges[-1])).isEmpty():
         merges.append(_choose_hubs(edges, salt=len(merges)))
-        edges = _contracted(edges, merges[-1])
 
-    node_type = edges.schema["a"].dataType
-    roots = edges.coalesce(1).mapInPandas(_union_find, schema_of(node=node_type, root=node_type))
+    roots = merges.pop().withColumnRenamed("hub", "root")
     for hubs in reversed(merges):
-        merged = hubs.join(materialize(roots).withColumnRenamed("node", "hub"), "hub", "left")
-        roots = merged.select("node", F.coalesce("root", "hub").alias("root"))
+        merged = hubs.join(roots.withColumnRenamed("node", "hub"), "hub", "left")
+        roots = materialize(merged.select("node", F.coalesce("root", "hub").alias("root")))
 
-    roots = materialize(roots)
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return roots.join(splittable(components), "root").drop("root")
 
@@ -51,19 +44,3 @@ def _contracted(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(hubs.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("hub", end)
     return _simplified(edges.where(F.col("a") != F.col("b")))
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent = {}
-
-    def root_of(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-            parent[root_of(a)] = root_of(b)
-    if parent:
-        yield pd.DataFrame({"node": list(parent), "root": [root_of(node) for node in parent]})
