@@ -42,6 +42,10 @@ def test_joins_are_equi_joins_and_nothing_runs_in_python(plan_of, awkward_folder
     assert not re.search("CartesianProduct|NestedLoop|Python|Pandas|Arrow", plan_of(query, awkward_folder))
 
 
+def test_looking_up_moments_broadcasts_nothing_however_small_the_files(plan_of, awkward_folder):
+    assert node_count(plan_of(activities.activity_at_timestamp, awkward_folder), "BroadcastExchange") == 0
+
+
 def test_the_box_search_pushes_ranges_down_and_reads_three_columns(plan_of, sample_folder):
     plan = plan_of(questions.users_near_point, sample_folder)
     assert "GreaterThanOrEqual(lat," in plan and "LessThanOrEqual(lon," in plan

@@ -30,7 +30,9 @@ def activity_at_timestamp(probes: DataFrame, activities: DataFrame) -> DataFrame
     answers = probes
     for name, keys in (("activity_id", []), ("own_activity_id", ["user_id"])):
         running = least_covering(probes, activities, keys, "probe_time", "start_date_time", "end_date_time", "id")
-        answers = answers.join(splittable(running.withColumnRenamed("id", name)), [*keys, "probe_time"], "left")
+        # This has up to a row per probe, so it is not broadcast, however small the probes' files are.
+        found = splittable(running.withColumnRenamed("id", name)).hint("merge")
+        answers = answers.join(found, [*keys, "probe_time"], "left")
     return answers.select("probe_id", "activity_id", "own_activity_id")
 
 

@@ -67,7 +67,8 @@ def least_covering(
     )
     lookups = moments.select(*keys, moment).distinct().withColumn("second", epoch_seconds(moment))
     lookups = lookups.withColumn("level", levels).withColumn("block_no", _block_no(F.col("second")))
-    return lookups.join(blocks, block).groupBy(*keys, moment).agg(F.min(value).alias(value))
+    # Spark sizes both sides as they were before the levels multiplied them, and would broadcast millions of rows.
+    return lookups.join(blocks.hint("merge"), block).groupBy(*keys, moment).agg(F.min(value).alias(value))
 
 
 def _block_no(second: Column) -> Column:
