@@ -8,15 +8,15 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, duck, table
+from tests.support import assert_matches_sql, assert_rows, at, duck, table, write_tables
 from waymark.operators import encounters, stays
 from waymark.operators.cursor import tag_by_cursor
 from waymark.operators.encounters import companion_groups, user_encounters
 from waymark.operators.simplify import simplify_tracks
 from waymark.operators.stays import stay_points
-from waymark.plans import tracks
+from waymark.plans import spatial, spatial_sql, tracks
 from waymark.plans.shared_sql import IS_FIX
-from waymark.runtime import MAX_TASK_ROWS, materialize, settings
+from waymark.runtime import MAX_TASK_ROWS, TILE_ROWS, materialize, settings
 
 DEGREES_PER_METRE = 1 / 111195
 
@@ -107,6 +107,27 @@ def test_a_crowd_with_a_billion_pairs_is_grouped_without_listing_them(spark):
     assert_rows(groups.groupBy("group_id", "group_size").count(), [("00000", 50_000, 50_000)])
 
 
+def test_users_who_travel_together_are_grouped_without_storing_their_fixes_or_pairs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(encounters, "materialize", lambda rows: stored.append(rows.count()) or materialize(rows))
+    steps = [(user, step) for user in range(10) for step in range(100)]
+    convoy = [(str(user), 30 * step, (90 * user + 40 * step) * DEGREES_PER_METRE, 5.0) for user, step in steps]
+    assert_rows(companion_groups(points(spark, convoy)), [(str(user), "0", 10) for user in range(10)])
+    assert sum(stored) == 0
+
+
+@pytest.mark.parametrize("name", ["user_encounters", "companion_groups"])
+def test_meetings_at_the_edges_of_crowds_are_neither_lost_nor_doubled(spark, tmp_path, name):
+    draw, rows = random.Random(8), []
+    for n in range(1500):
+        lat, lon = (draw.gauss(0, 500) * DEGREES_PER_METRE for _ in range(2))
+        fix = (1, str(n // 2), lat, lon, 0, 0.0, at(round(draw.gauss(0, 500))))
+        rows += [(3 * n + copy, *fix) for copy in range(draw.choice([1, 1, 3]))]
+    folder = write_tables(tmp_path, {"trackpoints": rows})
+    with settings(spark, {TILE_ROWS.key: 50}):
+        assert_matches_sql(getattr(spatial, name)(spark, folder), folder, getattr(spatial_sql, name.upper()))
+
+
 def plain_stays(fixes, min_stay_s):
     """The stays of one user whose fixes lie on the prime meridian."""
     runs = []

@@ -1,18 +1,21 @@
 """Users who were close to each other at about the same time.
 
-Fixes are bundled into small packets in space and time, and the search for neighbours runs on the packets' bounding
-boxes, as an equi-join on a coarse grid. Fixes are compared only between two packets of different owners whose boxes
-are within reach, so a user who logs every second is never compared with themselves. Crowded cells and packets
-are cut into tiles, so that their pairs are made by many tasks.
+Space and time are cut into districts. Fixes are shuffled once, to their own district and those just beyond it, and
+are compared where they land, so no candidate pair is shuffled or stored. Each meeting belongs to exactly one district.
+
+The fixes of crowded districts are bundled into small packets instead, and the search for neighbours runs on the
+packets' bounding boxes, as an equi-join on a grid. Crowded cells and packets are cut into tiles, so that their pairs
+are made by many tasks. Either way, a user who logs every second is never compared with themselves.
 """
 
 import math
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.clock import DAY_S, epoch_seconds, from_epoch_seconds
@@ -20,12 +23,17 @@ from waymark.functions.geo import AXES, cartesian_km, chord_km, haversine_km
 from waymark.functions.readings import is_fix
 from waymark.primitives.components import connected_components
 from waymark.primitives.tiling import TILE, plan_tiles
-from waymark.runtime import broadcast_if_small, materialize
+from waymark.runtime import TILE_ROWS, broadcast_if_small, materialize, spread
 
 _DIMENSIONS = (*AXES, "second")
 _SLACK_KM = 1e-6
 # The search grid's cells are this many huddles wide. Powers of two keep the two grids exactly nested.
 _HUDDLES_PER_CELL = {"x": 8, "y": 8, "z": 8, "second": 4}
+_CELLS_PER_DISTRICT = 2
+# The bits of a district's number. Districts that share a number are too far apart for a fix to be sent to both.
+_DISTRICT_BITS = {"x": 14, "y": 14, "z": 14, "second": 21}
+# A district is crowded if its fixes would fill more tiles than this.
+_TILES_PER_DISTRICT = 4
 
 
 @dataclass(frozen=True)
@@ -47,6 +55,10 @@ class Reach:
         """The cell of the search grid that a coordinate falls in."""
         return F.floor(value / (self.huddle_side(dimension) * _HUDDLES_PER_CELL[dimension])).alias(dimension)
 
+    def district(self, value: Column, dimension: str) -> Column:
+        """The index, in one dimension, of the district that a coordinate falls in."""
+        return F.floor(self.cell(value, dimension) / _CELLS_PER_DISTRICT)
+
 
 def user_encounters(points: DataFrame, max_km: float = 0.1, max_s: int = 60) -> DataFrame:
     """The pairs of users with meeting fixes. A meeting's time is the earlier of its two times."""
@@ -55,21 +67,20 @@ def user_encounters(points: DataFrame, max_km: float = 0.1, max_s: int = 60) ->
     def own_cell(user: Column, position: Column) -> Column:
         return F.struct(user.alias("user_id"), *(reach.cell(position[name], name) for name in _DIMENSIONS))
 
+    districts = _Districts.of(points, reach)
     met_s = F.least("fix_a.second", "fix_b.second")
-    days = (
-        _Packets.of(points, own_cell)
-        .meetings(reach, "inner")
-        .groupBy(
-            F.least("owner_a", "owner_b").alias("user_a"),
-            F.greatest("owner_a", "owner_b").alias("user_b"),
-            F.floor(met_s / DAY_S).alias("day_no"),
-        )
-        .agg(
-            F.sum(F.col("fix_a.copies") * F.col("fix_b.copies")).alias("point_pairs"),
-            F.min(met_s).alias("first_s"),
-            F.max(met_s).alias("last_s"),
-        )
-    )
+    meetings = districts.meetings(own_cell).select("user_a", "user_b", met_s, F.lit(1))
+    if districts.crowds is not None:
+        in_crowds = _Packets.of(districts.crowded_fixes(), own_cell).meetings(reach, "inner")
+        in_crowds = in_crowds.where(F.array_contains("fix_a.districts", _meeting_district(reach)))
+        copies = F.col("fix_a.copies") * F.col("fix_b.copies")
+        meetings = meetings.union(in_crowds.select("owner_a", "owner_b", met_s, copies))
+    meetings = meetings.toDF("owner_a", "owner_b", "met_s", "copies")
+    days = meetings.groupBy(
+        F.least("owner_a", "owner_b").alias("user_a"),
+        F.greatest("owner_a", "owner_b").alias("user_b"),
+        F.floor(F.col("met_s") / DAY_S).alias("day_no"),
+    ).agg(F.sum("copies").alias("point_pairs"), F.min("met_s").alias("first_s"), F.max("met_s").alias("last_s"))
     return days.groupBy("user_a", "user_b").agg(
         F.sum("point_pairs").alias("point_pairs"),
         F.count("*").alias("day_count"),
@@ -89,11 +100,79 @@ def companion_groups(points: DataFrame, max_km: float = 0.1, max_s: int = 60) ->
     def huddle(_: Column, position: Column) -> Column:
         return F.struct(*(F.floor(position[name] / reach.huddle_side(name)).alias(name) for name in _DIMENSIONS))
 
-    huddles = _Packets.of(points, huddle)
-    shared = huddles.boxes.where("is_shared").select(huddle(F.col("owner"), F.col("low")).alias("packet"), "owner")
-    within = huddles.fixes.join(broadcast_if_small(shared), "packet").select("user_id", "owner")
-    between = huddles.meetings(reach, "left_semi").select("owner_a", "owner_b")
-    return connected_components(within.union(between).toDF("a", "b")).toDF("user_id", "group_id", "group_size")
+    districts = _Districts.of(points, reach)
+    chain = [F.col(name) for name in ("user_a", "fix_a.owner", "fix_b.owner", "user_b")]
+    steps = F.array(*(F.struct(a.alias("a"), b.alias("b")) for a, b in pairwise(chain)))
+    links = districts.meetings(huddle).select(F.inline(steps)).where(F.col("a") != F.col("b"))
+    if districts.crowds is not None:
+        huddles = _Packets.of(districts.crowded_fixes(), huddle)
+        shared = huddles.boxes.where("is_shared").select(huddle(F.col("owner"), F.col("low")).alias("packet"), "owner")
+        within = huddles.fixes.join(broadcast_if_small(shared), "packet").select("user_id", "owner")
+        between = huddles.meetings(reach, "left_semi").select("owner_a", "owner_b")
+        links = links.union(within).union(between)
+    return connected_components(links).toDF("user_id", "group_id", "group_size")
+
+
+@dataclass(frozen=True)
+class _Districts:
+    """Fixes filed under every ``district`` that one of their meetings may belong to.
+
+    ``crowds`` lists the districts with too many fixes to compare in one task, and is None if there are none.
+    """
+
+    reach: Reach
+    filed: DataFrame
+    crowds: DataFrame | None
+
+    @classmethod
+    def of(cls, points: DataFrame, reach: Reach) -> "_Districts":
+        fixes = points.where(is_fix()).select("user_id", "lat", "lon", epoch_seconds("date_time").alias("second"))
+        filed = fixes.withColumns(cartesian_km())
+        for name in _DIMENSIONS:
+            first, last = reach.district(F.col(name), name), reach.district(F.col(name) + reach.along(name), name)
+            filed = filed.withColumn(f"{name}_index", F.explode(F.sequence(first, last)))
+        indices = {name: F.col(f"{name}_index") for name in _DIMENSIONS}
+        filed = filed.select(_district_number(indices).alias("district"), *fixes.columns)
+
+        most_fixes = _TILES_PER_DISTRICT * TILE_ROWS.get(points.sparkSession)
+        crowds = materialize(filed.groupBy("district").count().where(F.col("count") > most_fixes).drop("count"))
+        crowd_count = crowds.count()
+        return cls(reach, filed, broadcast_if_small(crowds, crowd_count) if crowd_count else None)
+
+    def meetings(self, packet_of: Callable[[Column, Column], Column]) -> DataFrame:
+        """The meetings that belong to districts without a crowd. A fix's ``owner`` is its packet's lowest user."""
+        filed = self.filed if self.crowds is None else self.filed.join(self.crowds, "district", "left_anti")
+        district = Window.partitionBy("district")
+        packet = Window.partitionBy("district", packet_of(F.col("user_id"), F.struct(*_DIMENSIONS)))
+        # Every window and grouping includes the district, so none of them shuffles again.
+        visits = (
+            spread(filed, "district")
+            .withColumn("is_shared", F.min("user_id").over(district) != F.max("user_id").over(district))
+            .where("is_shared")
+            .withColumns(cartesian_km())
+            .withColumn("owner", F.min("user_id").over(packet))
+            .groupBy("district", "user_id")
+            .agg(*_corners(), F.collect_list(F.struct("owner", "lat", "lon", *_DIMENSIONS)).alias("fixes"))
+            .groupBy("district")
+            .agg(F.collect_list(F.struct("user_id", "low", "high", "fixes")).alias("visits"))
+        )
+        return (
+            visits.select("*", F.inline("visits").alias("user_a", "low_a", "high_a", "fixes_a"))
+            .select("*", F.inline("visits").alias("user_b", "low_b", "high_b", "fixes_b"))
+            .where(F.col("user_a") < F.col("user_b"))
+            .where(_within_reach("low_a", "high_a", "low_b", "high_b", self.reach))
+            .withColumn("fix_a", F.explode("fixes_a"))
+            .where(_within_reach("fix_a", "fix_a", "low_b", "high_b", self.reach))
+            .withColumn("fix_b", F.explode("fixes_b"))
+            .where(_fixes_meet(self.reach) & (F.col("district") == _meeting_district(self.reach)))
+            .select("user_a", "user_b", "fix_a", "fix_b")
+        )
+
+    def crowded_fixes(self) -> DataFrame:
+        """Each distinct fix of the crowds, with its number of ``copies`` and the crowded ``districts`` it is in."""
+        counted = self.filed.join(self.crowds, "district", "left_semi").groupBy(self.filed.columns).count()
+        merged = counted.groupBy("user_id", "lat", "lon", "second", F.col("count").alias("copies"))
+        return materialize(merged.agg(F.collect_list("district").alias("districts")))
 
 
 @dataclass(frozen=True)
@@ -108,29 +187,21 @@ class _Packets:
     boxes: DataFrame
 
     @classmethod
-    def of(cls, points: DataFrame, packet_of: Callable[[Column, Column], Column]) -> "_Packets":
-        fixes = (
-            points.where(is_fix())
-            .withColumns({**cartesian_km(), "second": epoch_seconds("date_time")})
-            .withColumn("packet", packet_of(F.col("user_id"), F.struct(*_DIMENSIONS)))
-        )
+    def of(cls, fixes: DataFrame, packet_of: Callable[[Column, Column], Column]) -> "_Packets":
+        fixes = fixes.withColumns(cartesian_km())
+        fixes = fixes.withColumn("packet", packet_of(F.col("user_id"), F.struct(*_DIMENSIONS)))
         boxes = fixes.groupBy("packet").agg(
-            F.min("user_id").alias("owner"),
-            (F.min("user_id") != F.max("user_id")).alias("is_shared"),
-            F.struct(*(F.min(name).alias(name) for name in _DIMENSIONS)).alias("low"),
-            F.struct(*(F.max(name).alias(name) for name in _DIMENSIONS)).alias("high"),
+            F.min("user_id").alias("owner"), (F.min("user_id") != F.max("user_id")).alias("is_shared"), *_corners()
         )
         return cls(packet_of, fixes, materialize(boxes.drop("packet")))
 
     def meetings(self, reach: Reach, how: str) -> DataFrame:
-        """Join the fixes of nearby packets that meet. Equal fixes are merged first and counted as ``copies``."""
+        """Join the fixes of nearby packets that meet."""
         nearby = materialize(self._nearby(reach))
         involved = nearby.select(F.explode(F.array("packet_a", "packet_b")).alias("packet")).distinct()
-        fields = ["lat", "lon", *_DIMENSIONS]
         merged = materialize(
             self.fixes.join(broadcast_if_small(involved), "packet", "left_semi")
-            .groupBy("user_id", *fields)
-            .agg(F.struct(*fields, F.count("*").alias("copies")).alias("fix"))
+            .withColumn("fix", F.struct("lat", "lon", *_DIMENSIONS, "copies", "districts"))
             .select(self.packet_of(F.col("user_id"), F.col("fix")).alias("packet"), "fix")
         )
         tiling = plan_tiles(merged, merged, ["packet"])
@@ -141,12 +212,7 @@ class _Packets:
             .where(_within_reach("fix_a", "fix_a", "low_b", "high_b", reach))
             .select("owner_a", "owner_b", "fix_a", F.col("packet_b").alias("packet"))
         )
-        meet = (
-            (F.col("packet") == F.col("packet_b"))
-            & (F.col(TILE) == F.col("tile_b"))
-            & _within_reach("fix_a", "fix_a", "fix_b", "fix_b", reach)
-            & (haversine_km("fix_a.lat", "fix_a.lon", "fix_b.lat", "fix_b.lon") <= reach.km)
-        )
+        meet = (F.col("packet") == F.col("packet_b")) & (F.col(TILE) == F.col("tile_b")) & _fixes_meet(reach)
         seekers = tiling.dealt(tiling.left(hopeful, "owner_a", "fix_a"))
         return seekers.join(fixes.toDF("packet_b", "fix_b", "tile_b"), meet, how)
 
@@ -180,6 +246,29 @@ class _Packets:
         )
 
 
+def _district_number(indices: Mapping[str, Column]) -> Column:
+    number = F.lit(0).cast("long")
+    for name, bits in _DISTRICT_BITS.items():
+        number = F.shiftleft(number, bits) + F.pmod(indices[name], F.lit(2**bits))
+    return number
+
+
+def _meeting_district(reach: Reach) -> Column:
+    """The district that a meeting belongs to: that of the greater of its two fixes' coordinates in each dimension."""
+    greater = {name: F.greatest(f"fix_a.{name}", f"fix_b.{name}") for name in _DIMENSIONS}
+    return _district_number({name: reach.district(value, name) for name, value in greater.items()})
+
+
+def _corners() -> list[Column]:
+    bounds = {"low": F.min, "high": F.max}
+    return [F.struct(*(bound(name).alias(name) for name in _DIMENSIONS)).alias(end) for end, bound in bounds.items()]
+
+
+def _fixes_meet(reach: Reach) -> Column:
+    is_near = haversine_km("fix_a.lat", "fix_a.lon", "fix_b.lat", "fix_b.lon") <= reach.km
+    return _within_reach("fix_a", "fix_a", "fix_b", "fix_b", reach) & is_near
+
+
 def _within_reach(low_a: str, high_a: str, low_b: str, high_b: str, reach: Reach) -> Column:
     def apart(name: str) -> Column:
         return F.greatest(F.col(low_a)[name] - F.col(high_b)[name], F.col(low_b)[name] - F.col(high_a)[name], F.lit(0))
